@@ -57,8 +57,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v))
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.astype(float)
-        elif pd.api.types.is_integer_dtype(s) or str(s.dtype) in ("Int64", "Int32"):
-            out[c] = s.astype("Int64")
+        elif pd.api.types.is_integer_dtype(s) or str(s.dtype) in ("Int64", "Int32", "Int16", "Int8"):
+            out[c] = s.astype("Int64").astype(object).where(s.notna(), None)
     return out
 
 
@@ -77,4 +77,11 @@ def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-
 
 
 def to_pandas(df) -> pd.DataFrame:
-    return df.toPandas()
+    """A Spark result as pandas, integer columns kept as nullable integers."""
+    from pyspark.sql import types as T
+
+    pdf = df.toPandas()
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            pdf[f.name] = pdf[f.name].astype("Int64")
+    return pdf

@@ -10,7 +10,7 @@ from tests.conftest import data_dir, duck, frames_equal, to_pandas
 from velocohort import reports
 from velocohort.operators.ages import TRIP_USER_AGE_SQL
 from velocohort.operators.audit import PARTITION_AUDIT_SQL
-from velocohort.operators.rates import COHORT_SIZES_SQL, retention_rates_sql
+from velocohort.operators.rates import COHORT_SIZES_SQL, RETENTION_RATES_SQL
 from velocohort.operators.registry import USERS_FIRST_SEEN_SQL
 from velocohort.operators.retention import (
     RETENTION_BACKFILL_SQL,
@@ -53,7 +53,7 @@ def test_rates_match_reference_sql(spark, scale, rule):
     fn = {"strict": reports.retention_rates, "elapsed": reports.retention_rates_elapsed,
           "calendar": reports.retention_rates_calendar}[rule]
     actual = to_pandas(fn(spark, folder))
-    expected = con.execute(retention_rates_sql(rule, as_of)).fetchdf()
+    expected = con.execute(RETENTION_RATES_SQL[rule].replace("{as_of}", as_of)).fetchdf()
     frames_equal(actual, expected)
 
 
@@ -74,3 +74,13 @@ def test_approx_within_stated_error(spark, scale):
     both = joined.dropna(subset=["retention_rate"])
     tol = (both["retention_rate"] * 0.05).clip(lower=0.01)
     assert ((both["retention_rate_est"] - both["retention_rate"]).abs() <= tol).all()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_trip_lines_parse_matches_reference_sql(spark, scale):
+    from velocohort.sources.landing import TRIP_LINES_PARSE_SQL
+
+    folder = data_dir(scale)
+    actual = to_pandas(reports.trip_lines_parse(spark, folder))
+    expected = duck(folder).execute(TRIP_LINES_PARSE_SQL).fetchdf()
+    frames_equal(actual, expected)

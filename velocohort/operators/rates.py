@@ -194,25 +194,30 @@ _RETAINED_SQL = {
     "elapsed": "a.age = h.horizon",
     "calendar": "a.start_date = c.cohort_date + h.horizon",
 }
+# The calendar rule counts any trip filed on the day, even one whose time does not parse.
+_RETAINED_FROM_SQL = {
+    "strict": "aged",
+    "elapsed": "aged",
+    "calendar": "(SELECT start_date, user_id, NULL AS age FROM trips)",
+}
 
-
-def retention_rates_sql(rule: str, as_of: str) -> str:
-    """DuckDB reference for :func:`retention_rates` under ``rule`` as of ``as_of`` (YYYY-MM-DD)."""
-    lag = "h.horizon + 1" if rule == "elapsed" else "h.horizon"
-    # The calendar rule counts any trip filed on the day, even one whose time does not parse.
-    source = (
-        "(SELECT start_date, user_id, NULL AS age FROM trips)" if rule == "calendar" else "aged"
-    )
-    return (
+# DuckDB reference for retention_rates per rule; replace ``{as_of}`` with a
+# YYYY-MM-DD date before running.
+RETENTION_RATES_SQL = {
+    rule: (
         "WITH " + TRIPS_CTE_SQL + ", cohort AS (SELECT user_id, CAST(first_seen AS DATE) AS cohort_date "
         "FROM first_seen), sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM cohort GROUP BY 1), "
         "h AS (SELECT unnest([1, 3, 7]) AS horizon), "
         "ret AS (SELECT c.cohort_date, h.horizon, count(DISTINCT c.user_id) AS n "
-        f"FROM cohort c JOIN {source} a ON a.user_id = c.user_id, h "
+        f"FROM cohort c JOIN {_RETAINED_FROM_SQL[rule]} a ON a.user_id = c.user_id, h "
         f"WHERE {_RETAINED_SQL[rule]} GROUP BY 1, 2) "
-        "SELECT s.cohort_date, CAST(h.horizon AS INTEGER) AS horizon, CAST(s.cohort_size AS BIGINT) AS cohort_size, "
+        "SELECT s.cohort_date, CAST(h.horizon AS INTEGER) AS horizon, "
+        "CAST(s.cohort_size AS BIGINT) AS cohort_size, "
         "CAST(coalesce(r.n, 0) AS BIGINT) AS retained_users, "
-        f"CASE WHEN DATE '{as_of}' >= s.cohort_date + {lag} "
-        "THEN coalesce(r.n, 0) / s.cohort_size END AS retention_rate "
+        "CASE WHEN DATE '{as_of}' >= s.cohort_date + "
+        + ("h.horizon + 1" if rule == "elapsed" else "h.horizon")
+        + " THEN coalesce(r.n, 0) / s.cohort_size END AS retention_rate "
         "FROM sizes s, h LEFT JOIN ret r ON r.cohort_date = s.cohort_date AND r.horizon = h.horizon"
     )
+    for rule in RULES
+}

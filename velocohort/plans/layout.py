@@ -28,10 +28,12 @@ from velocohort.sources.files import join
 class Warehouse:
     root: str
     fmt: str = "parquet"
+    # Another location for the trip log, when it is shared with other warehouses.
+    trip_log: str | None = None
 
     @property
     def trips(self) -> str:
-        return join(self.root, "trips")
+        return self.trip_log or join(self.root, "trips")
 
     @property
     def registry(self) -> str:
