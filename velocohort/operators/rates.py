@@ -106,7 +106,20 @@ def retention_rates(
     hs = check_horizons(horizons, allowed=sorted(set(horizons) | set(HORIZONS)))
     as_of = _resolve_as_of(trips, as_of)
     spans = rider_day_spans(trips)
-    members = cohort_members(rider_first_seen(registry, spans))
+    return rates_from_spans(spans, rider_first_seen(registry, spans), hs, rule, as_of, trips)
+
+
+def rates_from_spans(
+    spans: DataFrame,
+    first_seen: DataFrame,
+    horizons: Sequence[int],
+    rule: str,
+    as_of,
+    trips: DataFrame | None = None,
+) -> DataFrame:
+    """Cohort rates from rider-day spans and first-seen times (``trips`` needed for ``calendar``)."""
+    hs = [int(h) for h in horizons]
+    members = cohort_members(first_seen)
     sizes = members.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     retained = (
         _retained_members(trips, spans, members, hs, rule)

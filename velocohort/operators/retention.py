@@ -38,19 +38,30 @@ def check_horizons(horizons: Sequence[int], allowed: Sequence[int] = HORIZONS) -
     return hs
 
 
-def rider_day_spans(trips: DataFrame) -> DataFrame:
+def rider_day_spans(trips: DataFrame, keep_bucket: bool = False) -> DataFrame:
     """(user_id, start_date, min_t, max_t) per rider, filed day and 24-hour start bucket.
 
     Trips without a rider or without a readable time can never produce an
     age, so they are left out here (they still count in summaries).
+    ``keep_bucket`` keeps the 24-hour bucket number (``tb``) so spans computed
+    separately (per micro-batch) can later be folded with min/max.
     """
     start = F.col("start_timestamp")
     bucket = floor_div(F.unix_micros(start), DAY_MICROS)
-    return (
+    spans = (
         trips.where(F.col("user_id").isNotNull() & start.isNotNull())
-        .groupBy("user_id", PARTITION_COL, bucket.alias("bucket"))
+        .groupBy("user_id", PARTITION_COL, bucket.alias("tb"))
         .agg(F.min(start).alias("min_t"), F.max(start).alias("max_t"))
-        .drop("bucket")
+    )
+    return spans if keep_bucket else spans.drop("tb")
+
+
+def fold_spans(partials: DataFrame) -> DataFrame:
+    """Merge span pieces of the same rider, day and bucket (min of starts, max of ends)."""
+    return (
+        partials.groupBy("user_id", PARTITION_COL, "tb")
+        .agg(F.min("min_t").alias("min_t"), F.max("max_t").alias("max_t"))
+        .drop("tb")
     )
 
 
