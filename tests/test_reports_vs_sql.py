@@ -13,11 +13,13 @@ from velocohort.operators.audit import PARTITION_AUDIT_SQL
 from velocohort.operators.rates import COHORT_SIZES_SQL, RETENTION_RATES_SQL
 from velocohort.operators.registry import USERS_FIRST_SEEN_SQL
 from velocohort.operators.retention import (
+    RETENTION_AS_FILED_SQL,
     RETENTION_BACKFILL_SQL,
     RETENTION_USER_FLAGS_SQL,
     RETURNING_USERS_SQL,
 )
 from velocohort.operators.summary import DAILY_SUMMARY_SQL
+from velocohort.sources.landing import LINE_COUNTS_SQL
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(data_dir(s))]
 
@@ -32,6 +34,8 @@ CASES = {
     "daily_avg_duration_all": DAILY_SUMMARY_SQL,
     "cohort_sizes": COHORT_SIZES_SQL,
     "trip_partition_audit": PARTITION_AUDIT_SQL,
+    "retention_backfill_as_filed": RETENTION_AS_FILED_SQL,
+    "landing_line_counts": LINE_COUNTS_SQL,
 }
 
 

@@ -16,7 +16,8 @@ def trip_user_age(records: DataFrame, registry: DataFrame, hot_share: float = 0.
 
     Every trip row is kept, including riders without a first-seen time. The
     first-seen lookup is a per-rider aggregate; the row-level join spreads
-    riders holding at least ``hot_share`` of all trips over salted buckets.
+    riders holding at least ``hot_share`` of all trips (and the NULL rider) over
+    salted buckets sized to an average partition.
     """
     trips = records.select(
         "trip_id",

@@ -3,41 +3,68 @@
 A plain shuffle join sends every row of a key to one task, so a shared
 walk-up account (or the NULL rider) becomes one straggler. Here the few keys
 that hold a large share of the big side are found first (a partial-combined
-count, so cheap), their lookup rows are replicated over ``salts`` buckets and
-their big-side rows are spread over those buckets by a hash of the row. All
-other keys join as usual on bucket 0. Salts come from row content, not from
-``rand()``, so a retried task rebuilds exactly the same buckets.
+count, so cheap). Each hot key gets a number of salt buckets proportional to
+its row count, so every bucket carries about one average partition's worth of
+rows; its lookup row is replicated once per bucket and its big-side rows are
+spread over the buckets by a hash of the row. NULL keys never match, so they
+are only spread, never replicated. All other keys join as usual on bucket 0.
+Salts come from row content, not from ``rand()``, so a retried task rebuilds
+exactly the same buckets.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> list:
-    """Non-null keys holding at least ``min_share`` of the rows of ``df``.
+@dataclass(frozen=True)
+class HotKeys:
+    """Salt buckets per hot key (and for the NULL key); empty when nothing is hot."""
+
+    salts: dict = field(default_factory=dict)
+    null_salts: int = 1
+
+    def __bool__(self) -> bool:
+        return bool(self.salts) or self.null_salts > 1
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, partitions: int | None = None) -> HotKeys:
+    """Keys holding at least ``min_share`` of the rows of ``df``, with their salt counts.
 
     At most ``1 / min_share`` keys can qualify, which bounds what reaches the
-    driver and what gets replicated.
+    driver and what gets replicated. ``partitions`` (default: the session's
+    shuffle partitions) sets the target rows per salt bucket.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = df.count()
     if total == 0:
-        return []
+        return HotKeys()
+    per_bucket = max(1, total // parts)
     threshold = max(1, int(total * min_share))
     rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        df.groupBy(key)
         .count()
         .where(F.col("count") >= threshold)
-        .limit(int(1 / min_share))
+        .limit(int(1 / min_share) + 1)
         .collect()
     )
-    return [r[0] for r in rows]
+    salts, null_salts = {}, 1
+    for k, n in rows:
+        s = max(1, min(parts, math.ceil(n / per_bucket)))
+        if k is None:
+            null_salts = s
+        elif s > 1:
+            salts[k] = s
+    return HotKeys(salts, null_salts)
 
 
 def lookup_join(
@@ -45,28 +72,33 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     how: str = "left",
-    hot: list | None = None,
-    salts: int = 32,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``big`` joined to ``lookup`` (unique per ``key``) on plain equality of ``key``.
 
-    NULL keys never match. ``hot`` lists keys to spread over ``salts`` buckets.
+    NULL keys never match. ``hot`` (see :func:`hot_keys`) spreads heavy keys.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
     if not hot:
         return big.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    # NULL keys never match, so spreading them costs nothing and avoids a hot bucket.
-    spread = is_hot | F.col(key).isNull()
+    if hot.salts:
+        pairs = [F.lit(x) for kv in hot.salts.items() for x in kv]
+        n_salts = F.try_element_at(F.create_map(*pairs), F.col(key))
+    else:
+        n_salts = F.lit(None).cast("int")
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = big.withColumn(
-        _SALT, F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    salt = (
+        F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(hot.null_salts)))
+        .when(n_salts.isNotNull(), F.pmod(row_hash, n_salts))
+        .otherwise(F.lit(0))
+        .cast("int")
     )
+    big_s = big.withColumn(_SALT, salt)
     lookup_s = lookup.withColumn(
         _SALT,
         F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+            F.when(n_salts.isNotNull(), F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(F.lit(0)))
         ),
     )
     return big_s.join(lookup_s, [key, _SALT], how).drop(_SALT)

@@ -23,7 +23,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velocohort.functions.time import DAY_MICROS, TRIPS_CTE_SQL, age_days, floor_div
+from velocohort.functions.time import (
+    AGE_DAYS_SQL,
+    DAY_MICROS,
+    PARSE_INSTANT_SQL,
+    TRIPS_CTE_SQL,
+    age_days,
+    floor_div,
+)
 from velocohort.operators.summary import daily_summary
 from velocohort.sources.schemas import HORIZONS, PARTITION_COL, RETENTION
 
@@ -176,21 +183,23 @@ def user_flags(trips: DataFrame, registry: DataFrame) -> DataFrame:
     return out.select(PARTITION_COL, "user_id", *[FLAG(n) for n in HORIZONS])
 
 
-def stage_returners(day_trips: DataFrame, registry: DataFrame, horizon: int) -> DataFrame:
-    """Riders of one filed day whose age on some trip is exactly ``horizon``.
+def day_returners(day_trips: DataFrame, registry: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """(start_date, user_id, horizon) for one filed day, against a registry that already includes it.
 
-    ``registry`` must already include that day (the registry job runs first).
+    The registry job runs before the stages, so each rider's first-seen time
+    is read straight from the snapshot: the day's compact spans join it once
+    for all horizons (no regrouping of the whole registry).
     """
-    spans = rider_day_spans(day_trips)
-    aged = span_ages(spans, rider_first_seen(registry, spans))
-    return returners(aged, [horizon]).select("user_id").distinct()
+    known = registry.where(F.col("user_id").isNotNull() & F.col("first_timestamp").isNotNull()).select(
+        "user_id", F.col("first_timestamp").alias("first_seen")
+    )
+    return returners(span_ages(rider_day_spans(day_trips), known), horizons)
 
 
-def extend_stage(
-    previous: DataFrame, day_trips: DataFrame, registry: DataFrame, horizon: int
-) -> DataFrame:
+def extend_stage(previous: DataFrame, returned: DataFrame, horizon: int) -> DataFrame:
     """Stage ``horizon``: the previous stage's rows of day P - horizon, with its own flag set.
 
+    ``returned`` holds the returners of day P (see :func:`day_returners`).
     Earlier flags are kept; flags of later horizons stay 0. ``previous`` may
     be daily summary rows (no flag columns yet) for the first stage.
     """
@@ -199,13 +208,17 @@ def extend_stage(
     for n in HORIZONS:
         if FLAG(n) not in rows.columns:
             rows = rows.withColumn(FLAG(n), F.lit(0))
-    hit = stage_returners(day_trips, registry, horizon).withColumn("__hit", F.lit(1))
+    hit = (
+        returned.where(F.col("horizon") == horizon)
+        .select("user_id")
+        .distinct()
+        .withColumn("__hit", F.lit(1))
+    )
     out = rows.join(hit, "user_id", "left").withColumn(
         FLAG(horizon), F.coalesce(F.col("__hit"), F.lit(0)).cast("int")
     )
     return out.select(*RETENTION.fieldNames())
 
-
 # DuckDB reference queries (views: trips, user_registry).
 RETURNING_USERS_SQL = (
     "WITH " + TRIPS_CTE_SQL + " SELECT DISTINCT start_date, user_id, CAST(age AS INTEGER) AS horizon "
@@ -228,3 +241,26 @@ RETENTION_USER_FLAGS_SQL = (
     "WITH " + TRIPS_CTE_SQL + ", d AS (SELECT DISTINCT start_date, user_id FROM trips "
     "WHERE user_id IS NOT NULL) SELECT d.start_date, d.user_id, " + _FLAGS_SQL + " FROM d"
 )
+
+# DuckDB: ages with first-seen as known on each filing day: for a trip filed on
+# day S, the earliest time over the registry and the rider's trips filed on or
+# before S (defines the CTEs parsed, reg, daymin, cum and aged).
+_TS_SQL = PARSE_INSTANT_SQL.format(col="start_timestamp")
+_REG_TS_SQL = PARSE_INSTANT_SQL.format(col="first_timestamp")
+AS_FILED_CTE_SQL = (
+    f"parsed AS (SELECT *, {_TS_SQL} AS ts FROM trips), "
+    f"reg AS (SELECT user_id, min({_REG_TS_SQL}) AS rts FROM user_registry WHERE user_id IS NOT NULL GROUP BY 1), "
+    "daymin AS (SELECT user_id, start_date, min(ts) AS m FROM parsed WHERE user_id IS NOT NULL GROUP BY 1, 2), "
+    "cum AS (SELECT user_id, start_date, min(m) OVER (PARTITION BY user_id ORDER BY start_date "
+    "ROWS UNBOUNDED PRECEDING) AS cm FROM daymin), "
+    "aged AS (SELECT p.user_id, p.start_date, "
+    + AGE_DAYS_SQL.format(ts="p.ts", first="coalesce(least(c.cm, r.rts), c.cm, r.rts)")
+    + " AS age FROM parsed p JOIN cum c ON p.user_id = c.user_id AND p.start_date = c.start_date "
+    "LEFT JOIN reg r ON r.user_id = p.user_id)"
+)
+
+RETENTION_AS_FILED_SQL = (
+    "WITH " + AS_FILED_CTE_SQL + ", daily AS (SELECT start_date, user_id, subscriber_type, "
+    "start_station_id, end_station_id, zip_code, avg(duration_sec) AS avg_duration_sec "
+    "FROM trips GROUP BY ALL) SELECT d.*, " + _FLAGS_SQL + " FROM daily d"
+)

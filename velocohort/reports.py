@@ -24,6 +24,7 @@ from velocohort.sources import trips as trip_src
 from velocohort.sources.schemas import (
     DAILY,
     LANDED_TRIP,
+    LINE_COUNTS,
     RETENTION,
     project_column_set as _project,
 )
@@ -75,6 +76,13 @@ def trip_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_all(spark, wh.landed, LANDED_TRIP, wh.fmt)
 
 
+def landing_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and quarantined line counts per landed file, as written by the landing parser."""
+    wh = Warehouse(shared_work_dir(spark, "landing-counts"))
+    land(wh, landing_lines(spark, folder))
+    return tables.read_all(spark, wh.line_counts, LINE_COUNTS, wh.fmt)
+
+
 def trip_partition_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per filed day: rows, rows with an unreadable time, rows whose UTC date is another day."""
     return audit.partition_audit(scanned_trips(spark, folder))
@@ -128,6 +136,17 @@ def retention_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_all(spark, root, RETENTION)
 
 
+def retention_backfill_as_filed(spark: SparkSession, folder: str) -> DataFrame:
+    """The final retention table with first-seen as known on each filing day, in one plan.
+
+    This is what a day-by-day run leaves in stage 7, computed without the
+    per-day loop (a running minimum per rider replaces the daily registry).
+    """
+    return ret.retention_table(
+        scanned_trips(spark, folder), seed_registry(spark, folder), as_of_filing=True
+    )
+
+
 def daily_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Daily summaries of all days written as day partitions and read back unchanged."""
     wh = Warehouse(shared_work_dir(spark, "daily-roundtrip"))

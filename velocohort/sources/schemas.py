@@ -96,6 +96,15 @@ LANDED_TRIP = _struct(
     ]
 )
 
+LINE_COUNTS = _struct(
+    [
+        ("start_date", T.DateType()),
+        ("file_name", S),
+        ("valid_lines", B),
+        ("quarantined_lines", B),
+    ]
+)
+
 QUARANTINE = _struct(
     [
         ("start_date", T.DateType()),
@@ -112,7 +121,3 @@ def project_column_set(df: DataFrame, name: str) -> DataFrame:
         raise KeyError(f"unknown column set {name!r}; known: {sorted(COLUMN_SETS)}")
     return df.select(*COLUMN_SETS[name])
 
-
-def stored(schema: T.StructType, drop: tuple[str, ...] = (PARTITION_COL,)) -> T.StructType:
-    """The schema of a table's data files: the partition column lives in the folder name."""
-    return T.StructType([f for f in schema.fields if f.name not in drop])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocohort.sources import files
-from velocohort.sources.schemas import PARTITION_COL, stored
+from velocohort.sources.schemas import PARTITION_COL
 
 DateLike = dt.date | str
 
@@ -45,8 +45,9 @@ def read_day(
     leaf = day_folder(root, day)
     if not files.exists(spark, leaf):
         return empty(spark, schema)
-    df = _reader(spark, stored(schema), fmt).load(leaf)
-    return df.withColumn(PARTITION_COL, F.lit(as_date(day))).select(*schema.fieldNames())
+    # basePath keeps start_date as a partition column read from the folder name.
+    df = _reader(spark, schema, fmt).option("basePath", root).load(leaf)
+    return df.select(*schema.fieldNames())
 
 
 def read_all(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
