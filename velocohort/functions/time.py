@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # Accepted time text: date, 'T' or space, time, optional fraction, optional
 # 'Z' or +hh:mm / -hh:mm offset. Anything else is not a time.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 DAY_SECONDS = 86_400
 DAY_MICROS = DAY_SECONDS * 1_000_000
@@ -31,7 +30,11 @@ def parse_instant(c: Column | str) -> Column:
     ``spark.sql.session.timeZone``.
     """
     c = _col(c)
-    zoned = F.when(c.rlike(_HAS_OFFSET), c).otherwise(F.concat(c, F.lit("Z")))
+    # Once the shape matched, an offset is a trailing 'Z' or a sign six from the end.
+    has_offset = c.endswith("Z") | (
+        F.substring(c, -6, 1).isin("+", "-") & (F.substring(c, -3, 1) == F.lit(":"))
+    )
+    zoned = F.when(has_offset, c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 

@@ -55,10 +55,14 @@ def rider_day_spans(trips: DataFrame, keep_bucket: bool = False) -> DataFrame:
     """
     start = F.col("start_timestamp")
     bucket = floor_div(F.unix_micros(start), DAY_MICROS)
+    # Unreadable times fall into a NULL bucket that is dropped after the
+    # aggregate, so the time is parsed once per row (a filter on it would be
+    # pushed below the parse and evaluate it a second time).
     spans = (
-        trips.where(F.col("user_id").isNotNull() & start.isNotNull())
+        trips.where(F.col("user_id").isNotNull())
         .groupBy("user_id", PARTITION_COL, bucket.alias("tb"))
         .agg(F.min(start).alias("min_t"), F.max(start).alias("max_t"))
+        .where(F.col("tb").isNotNull())
     )
     return spans if keep_bucket else spans.drop("tb")
 

@@ -71,6 +71,16 @@ def read_range(
     )
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    Adaptive execution splits a partition larger than the advisory size and
+    merges small ones, so each task writes a few day folders of sensible
+    size instead of every task writing a small file into every day.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_day(df: DataFrame, root: str, day: DateLike, fmt: str = "parquet") -> None:
     """Replace one day's folder with ``df`` (which may be empty: the day then ends empty)."""
     (
@@ -98,7 +108,8 @@ def write_days(
         df = df.persist()
         present = {r[0] for r in df.select(PARTITION_COL).distinct().collect()}
     (
-        df.write.mode("overwrite")
+        rebalanced(df, PARTITION_COL)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COL)
         .format(fmt)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocohort.sources import files
+from velocohort.sources.tables import rebalanced
 
 BUCKET = "ubucket"
 BATCH = "batch"
@@ -35,8 +36,12 @@ def bucket_of(user_col: str = "user_id", buckets: int = 64):
 def write_partial(df: DataFrame, root: str, batch_id: int, buckets: int, fmt: str = "parquet") -> None:
     """Write one batch's partial rows under ``ubucket=B/batch=K`` (idempotent per batch)."""
     (
-        df.withColumn(BUCKET, bucket_of("user_id", buckets))
-        .withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        rebalanced(
+            df.withColumn(BUCKET, bucket_of("user_id", buckets)).withColumn(
+                BATCH, F.lit(int(batch_id)).cast("long")
+            ),
+            BUCKET,
+        )
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET, BATCH)
@@ -86,7 +91,8 @@ def upsert(
         combined = new_b
     combined = combined.checkpoint(eager=True)
     (
-        combined.write.mode("overwrite")
+        rebalanced(combined, BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .format(fmt)
