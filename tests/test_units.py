@@ -176,3 +176,41 @@ def test_registry_read_parses_text_exports(spark):
                                "user_id string, first_timestamp string")
     got = {r.user_id: r.first_timestamp for r in registry.from_text(df).collect()}
     assert got["b"] is None and got["a"] is not None and got[None] is not None
+
+
+def test_json_day_with_extra_fields_reads_the_declared_columns(spark):
+    import json
+    import os
+
+    from velocohort.sources.files import join
+
+    root = shared_work_dir(spark, "json-extra")
+    leaf = join(root, "start_date=2014-01-30")
+    os.makedirs(leaf.removeprefix("file:"), exist_ok=True)
+    # A made-up feed record with fields the scan does not declare.
+    rec = {"app": {"os": "kiosk"}, "user_id": "u1", "subscriber_type": "Customer", "duration_sec": 60,
+           "start_station_id": "1", "zip_code": "02139", "end_station_id": "2",
+           "start_timestamp": "2014-01-30T08:00:00", "note": "x"}
+    with open(os.path.join(leaf.removeprefix("file:"), "part-0.json"), "w") as fh:
+        fh.write(json.dumps(rec) + "\n")
+    day = trip_src.read_day(spark, root, "2014-01-30", fmt="json")
+    assert day.columns == [
+        "user_id", "subscriber_type", "duration_sec", "start_station_id", "zip_code",
+        "end_station_id", "start_timestamp", "start_date",
+    ]
+    row = day.first()
+    assert row.zip_code == "02139" and row.duration_sec == 60.0 and str(row.start_date) == "2014-01-30"
+
+
+def test_command_line_runs_the_daily_jobs(spark):
+    from velocohort.__main__ import build_parser, run
+    from velocohort.sources.schemas import RETENTION
+
+    wh = Warehouse(shared_work_dir(spark, "cli"))
+    trip_src.append(golden.records(spark), wh.trips)
+    for day in ["2014-01-30", "2014-01-31"]:
+        run(build_parser().parse_args(["increment", "--root", wh.root, "--date", day]), spark)
+    stage1 = tables.read_day(spark, wh.stage(1), "2014-01-30", RETENTION)
+    assert {r.user_id for r in stage1.where("retention_1 = 1").collect()} == {"u1"}
+    with pytest.raises(SystemExit):
+        run(build_parser().parse_args(["retention", "--root", wh.root, "--date", "2014-01-31"]), spark)
