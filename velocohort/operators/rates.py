@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velocohort.functions.time import TRIPS_CTE_SQL, utc_date
 from velocohort.operators.retention import (
@@ -139,6 +140,69 @@ def rates_from_spans(
     )
 
 
+COHORT_STATUS = T.StructType(
+    [T.StructField("user_id", T.StringType()), T.StructField("cohort_date", T.DateType())]
+    + [T.StructField(f"r{n}", T.IntegerType()) for n in HORIZONS]
+)
+COHORT_COUNTS = T.StructType(
+    [
+        T.StructField("cohort_date", T.DateType()),
+        T.StructField("horizon", T.IntegerType()),
+        T.StructField("cohort_size", T.LongType()),
+        T.StructField("retained_users", T.LongType()),
+    ]
+)
+
+
+def cohort_status(spans: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """Per rider with a first-seen time: cohort_date and a strict 0/1 return per horizon."""
+    members = cohort_members(first_seen)
+    aged = span_ages(spans, members.select("user_id", "first_seen")).join(
+        members.select("user_id", "cohort_date"), "user_id"
+    )
+    age = F.explode(F.array_distinct(F.array("a_lo", "a_hi"))).alias("h")
+    hits = (
+        aged.select("user_id", "cohort_date", PARTITION_COL, age)
+        .where(F.col("h").isin(list(HORIZONS)))
+        .where(F.col(PARTITION_COL) == F.date_add(F.col("cohort_date"), F.col("h").cast("int")))
+        .groupBy("user_id")
+        .agg(*[F.max(F.when(F.col("h") == n, 1).otherwise(0)).alias(f"r{n}") for n in HORIZONS])
+    )
+    out = members.select("user_id", "cohort_date").join(hits, "user_id", "left")
+    return out.select(
+        "user_id", "cohort_date", *[F.coalesce(F.col(f"r{n}"), F.lit(0)).cast("int").alias(f"r{n}") for n in HORIZONS]
+    )
+
+
+def counts_from_status(status: DataFrame) -> DataFrame:
+    """(cohort_date, horizon, cohort_size, retained_users) from per-rider cohort status."""
+    per_cohort = status.groupBy("cohort_date").agg(
+        F.count(F.lit(1)).alias("cohort_size"), *[F.sum(f"r{n}").alias(f"r{n}") for n in HORIZONS]
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(n).alias("horizon"), F.col(f"r{n}").alias("retained")) for n in HORIZONS]
+    )
+    return per_cohort.select("cohort_date", "cohort_size", F.explode(pairs).alias("p")).select(
+        "cohort_date",
+        F.col("p.horizon").cast("int").alias("horizon"),
+        F.col("cohort_size").cast("long").alias("cohort_size"),
+        F.col("p.retained").cast("long").alias("retained_users"),
+    )
+
+
+def rates_from_counts(counts: DataFrame, rule: str, as_of) -> DataFrame:
+    """Add ``retention_rate`` to stored counts: NULL until ``as_of`` reaches the horizon."""
+    return counts.select(
+        "cohort_date",
+        "horizon",
+        "cohort_size",
+        "retained_users",
+        F.when(_ready(rule, as_of), F.col("retained_users") / F.col("cohort_size"))
+        .cast("double")
+        .alias("retention_rate"),
+    )
+
+
 # HyperLogLog sketch size (log2 of buckets): 2^16 buckets give ~0.4% relative
 # standard error, so a 5% bound holds with a wide margin, and small cohorts
 # are counted almost exactly.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from velocohort.functions.time import utc_date
 from velocohort.operators import rates as rate_ops
 from velocohort.operators.retention import (
     attach_flags,
@@ -54,6 +55,7 @@ DAILY_PARTIAL = T.StructType(
     + [T.StructField(k, T.StringType()) for k in KEYS]
     + [T.StructField("dur_sum", T.DoubleType()), T.StructField("dur_n", T.LongType())]
 )
+SEEN = T.StructType([T.StructField("last_day", T.DateType())])
 RATES = T.StructType(
     [
         T.StructField("cohort_date", T.DateType()),
@@ -88,6 +90,14 @@ class StreamTables:
     def daily_partials(self) -> str:
         return self._p("state", "daily")
 
+    @property
+    def seen_days(self) -> str:
+        return self._p("state", "seen")
+
+    @property
+    def cohort_status(self) -> str:
+        return self._p("state", "cohort_status")
+
     @property
     def trips(self) -> str:
         return self._p("trips")
@@ -199,14 +209,30 @@ def seed_registry(st: StreamTables, registry: DataFrame) -> None:
     spark = registry.sparkSession
     seed = registry.select("user_id", F.col("first_timestamp").alias("first_seen"))
     state.write_partial(seed, st.first_partials, -1, st.buckets, st.fmt)
-    folded = _first_seen_of(spark, st, None, None).withColumnRenamed("first_seen", "first_timestamp")
+    folded = _first_seen_of(spark, st, None, None)
     state.upsert(
-        spark, st.output("registry"), folded, ["user_id"], list(range(st.buckets)), st.buckets, st.fmt
+        spark,
+        st.output("registry"),
+        folded.withColumnRenamed("first_seen", "first_timestamp"),
+        ["user_id"],
+        list(range(st.buckets)),
+        st.buckets,
+        st.fmt,
     )
+    if not files.exists(spark, st.cohort_status):
+        month = F.trunc("cohort_date", "month").alias(COHORT_MONTH)
+        status = rate_ops.cohort_status(_spans_of(spark, st, None, None), _known(folded))
+        status = status.select("*", month).checkpoint(eager=True)
+        state.replace_partitions(status, st.cohort_status, COHORT_MONTH, [], st.fmt)
+        counts = rate_ops.counts_from_status(status.drop(COHORT_MONTH)).select("*", month)
+        state.replace_partitions(counts, st.output("cohort_counts"), COHORT_MONTH, [], st.fmt)
 
 
-def _first_seen_of(spark, st, users: DataFrame | None, touched) -> DataFrame:
+def _first_seen_of(spark, st, users: DataFrame | None, touched, before: int | None = None) -> DataFrame:
+    """Folded first-seen of ``users`` (all riders when None); ``before`` keeps batches below it."""
     parts = state.read_partials(spark, st.first_partials, FIRST_PARTIAL, st.fmt, touched)
+    if before is not None:
+        parts = parts.where(F.col(state.BATCH) < F.lit(int(before)))
     if users is not None:
         parts = state.null_safe_match(parts, users, ["user_id"], "left_semi")
     return parts.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
@@ -277,7 +303,7 @@ class TripBatchMaintainer:
                     ["user_id"], touched, st.buckets, st.fmt,
                 )
             if "rates" in self.outputs:
-                self._update_rates(spark)
+                self._update_rates(spark, trips, users, touched, batch_id)
         finally:
             trips.unpersist()
 
@@ -299,34 +325,94 @@ class TripBatchMaintainer:
         daily = _daily_of(spark, st, users, ["user_id"], touched)
         return attach_flags(daily, flags(returners(aged))).select(*RETENTION.fieldNames())
 
-    def _update_rates(self, spark) -> None:
-        """Recompute strict cohort rates; rewrite only cohorts whose row changed."""
+    def _update_rates(self, spark, trips: DataFrame, users: DataFrame, touched, batch_id: int) -> None:
+        """Refresh cohort status of the riders this batch can change, then recount their cohorts.
+
+        A rider's strict status changes only when their first-seen time moves
+        (or becomes known), or when a batch trip is filed exactly 1, 3 or 7 days
+        after their cohort date. Only those riders are recomputed, and only the
+        cohort months they leave or join are rewritten. Old first-seen times come
+        from partials of earlier batches, so a replayed batch does the same work.
+        Counts do not depend on the latest day; the rate is derived when read.
+        """
         st = self.st
-        as_of = state.read_partials(spark, st.daily_partials, DAILY_PARTIAL, st.fmt).agg(
-            F.max(PARTITION_COL)
-        ).first()[0]
-        new = rate_ops.rates_from_spans(
-            _spans_of(spark, st, None, None), _known(_first_seen_of(spark, st, None, None)),
-            HORIZONS, "strict", as_of,
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        seen = trips.agg(F.max(PARTITION_COL).alias("last_day"))
+        _write_batch_table(seen, st.seen_days, batch_id, st.fmt)
+
+        new = _known(_first_seen_of(spark, st, users, touched))
+        old = _known(_first_seen_of(spark, st, users, touched, before=batch_id)).withColumnRenamed(
+            "first_seen", "old_first"
+        )
+        rider_days = trips.where(F.col("user_id").isNotNull()).select("user_id", PARTITION_COL).distinct()
+        lag = F.datediff(F.col(PARTITION_COL), utc_date("first_seen"))
+        changed = (
+            new.join(old, "user_id", "left")
+            .join(rider_days, "user_id")
+            .where(
+                F.col("old_first").isNull()
+                | (F.col("old_first") != F.col("first_seen"))
+                | lag.isin(list(HORIZONS))
+            )
+            .select("user_id", "first_seen", "old_first")
+            .distinct()
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
-            root = st.output("rates")
-            old = read_rates(spark, st)
-            changed = [
+            months = sorted(
                 r[0]
-                for r in new.exceptAll(old).unionByName(old.exceptAll(new)).select("cohort_date").distinct().collect()
-            ]
-            if changed:
-                (
-                    new.where(F.col("cohort_date").isin(changed))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("cohort_date")
-                    .format(st.fmt)
-                    .save(root)
-                )
+                for r in changed.select(F.trunc(utc_date("first_seen"), "month").alias("m"))
+                .unionByName(changed.select(F.trunc(utc_date("old_first"), "month").alias("m")))
+                .where(F.col("m").isNotNull())
+                .distinct()
+                .collect()
+            )
+            if not months:
+                return
+            riders = changed.select("user_id")
+            status = rate_ops.cohort_status(
+                _spans_of(spark, st, riders, touched), changed.select("user_id", "first_seen")
+            )
+            current = _read_status(spark, st).where(F.col(COHORT_MONTH).isin(months))
+            combined = (
+                current.drop(COHORT_MONTH)
+                .join(riders, "user_id", "left_anti")
+                .unionByName(status)
+                .withColumn(COHORT_MONTH, F.trunc("cohort_date", "month"))
+                .checkpoint(eager=True)
+            )
+            state.replace_partitions(combined, st.cohort_status, COHORT_MONTH, months, st.fmt)
+            counts = rate_ops.counts_from_status(combined.drop(COHORT_MONTH)).withColumn(
+                COHORT_MONTH, F.trunc("cohort_date", "month")
+            )
+            state.replace_partitions(counts, st.output("cohort_counts"), COHORT_MONTH, months, st.fmt)
         finally:
-            new.unpersist()
+            changed.unpersist()
+
+
+def _write_batch_table(df: DataFrame, root: str, batch_id: int, fmt: str) -> None:
+    (
+        df.withColumn(state.BATCH, F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(state.BATCH)
+        .format(fmt)
+        .save(root)
+    )
+
+
+STATUS_STORED = T.StructType(
+    rate_ops.COHORT_STATUS.fields + [T.StructField("cohort_month", T.DateType())]
+)
+COHORT_MONTH = "cohort_month"
+
+
+def _read_status(spark: SparkSession, st: StreamTables) -> DataFrame:
+    """Stored cohort status (with its ``cohort_month`` partition column)."""
+    if not files.exists(spark, st.cohort_status):
+        return spark.createDataFrame([], STATUS_STORED)
+    return spark.read.schema(STATUS_STORED).format(st.fmt).load(st.cohort_status).select(
+        *STATUS_STORED.fieldNames()
+    )
 
 
 def start_trip_maintenance(
@@ -356,7 +442,12 @@ def read_retention(spark: SparkSession, st: StreamTables) -> DataFrame:
 
 
 def read_rates(spark: SparkSession, st: StreamTables) -> DataFrame:
-    root = st.output("rates")
+    """Strict cohort rates as of the latest filed day the stream has seen."""
+    root = st.output("cohort_counts")
     if not files.exists(spark, root):
         return spark.createDataFrame([], RATES)
-    return spark.read.schema(RATES).format(st.fmt).load(root).select(*RATES.fieldNames())
+    counts = spark.read.schema(rate_ops.COHORT_COUNTS).format(st.fmt).load(root).select(
+        *rate_ops.COHORT_COUNTS.fieldNames()
+    )
+    as_of = read_batch_table(spark, st.seen_days, SEEN, st.fmt).agg(F.max("last_day")).first()[0]
+    return rate_ops.rates_from_counts(counts, "strict", as_of).select(*RATES.fieldNames())

@@ -111,3 +111,26 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType, fmt: str =
 def touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
     """Buckets of the riders in a batch (at most ``buckets`` values reach the driver)."""
     return [r[0] for r in batch.select(bucket_of("user_id", buckets).alias("b")).distinct().collect()]
+
+
+def replace_partitions(df: DataFrame, root: str, col: str, values: list, fmt: str = "parquet") -> None:
+    """Make partitions ``col=v`` (v in ``values``) hold exactly the rows of ``df``.
+
+    Values with no rows are rewritten empty, so a cohort that lost its last
+    member disappears instead of keeping stale rows.
+    """
+    spark = df.sparkSession
+    present = {r[0] for r in df.select(col).distinct().collect()}
+    (
+        rebalanced(df, col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(col)
+        .format(fmt)
+        .save(root)
+    )
+    blank = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != col]))
+    for v in values:
+        leaf = files.join(root, f"{col}={v.isoformat() if hasattr(v, 'isoformat') else v}")
+        if v not in present and files.exists(spark, leaf):
+            blank.write.mode("overwrite").format(fmt).save(leaf)
