@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from tests import golden
 from tests.conftest import frames_equal, to_pandas
@@ -15,14 +16,15 @@ from velocohort.sources.schemas import REGISTRY
 from velocohort.streaming import jobs as sj
 
 
-def test_replayed_batches_are_idempotent(spark):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_replayed_batches_are_idempotent(spark, compact_every):
     st = sj.StreamTables(shared_work_dir(spark, "stream-golden"), buckets=4)
     empty = tables.empty(spark, REGISTRY)
     sj.seed_registry(st, empty)
     records = golden.records(spark)
     first = records.where("start_date <= '2014-01-31'")
     rest = records.where("start_date > '2014-01-31'")
-    maintain = sj.TripBatchMaintainer(st)
+    maintain = sj.TripBatchMaintainer(st, compact_every=compact_every)
     maintain(first, 0)
     maintain(first, 0)  # Spark replays a batch whose commit did not finish
     maintain(rest, 1)

@@ -230,9 +230,7 @@ def seed_registry(st: StreamTables, registry: DataFrame) -> None:
 
 def _first_seen_of(spark, st, users: DataFrame | None, touched, before: int | None = None) -> DataFrame:
     """Folded first-seen of ``users`` (all riders when None); ``before`` keeps batches below it."""
-    parts = state.read_partials(spark, st.first_partials, FIRST_PARTIAL, st.fmt, touched)
-    if before is not None:
-        parts = parts.where(F.col(state.BATCH) < F.lit(int(before)))
+    parts = state.read_partials(spark, st.first_partials, FIRST_PARTIAL, st.fmt, touched, before)
     if users is not None:
         parts = state.null_safe_match(parts, users, ["user_id"], "left_semi")
     return parts.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
@@ -261,15 +259,43 @@ def _known(first_seen: DataFrame) -> DataFrame:
     return first_seen.where(F.col("user_id").isNotNull() & F.col("first_seen").isNotNull())
 
 
+def _fold_first(df: DataFrame) -> DataFrame:
+    return df.groupBy(state.BUCKET, "user_id").agg(F.min("first_seen").alias("first_seen"))
+
+
+def _fold_spans(df: DataFrame) -> DataFrame:
+    return df.groupBy(state.BUCKET, "user_id", PARTITION_COL, "tb").agg(
+        F.min("min_t").alias("min_t"), F.max("max_t").alias("max_t")
+    )
+
+
+def _fold_daily(df: DataFrame) -> DataFrame:
+    return df.groupBy(state.BUCKET, PARTITION_COL, *KEYS).agg(
+        F.sum("dur_sum").alias("dur_sum"), F.sum("dur_n").alias("dur_n")
+    )
+
+
+def compact_state(spark: SparkSession, st: StreamTables, upto: int) -> None:
+    """Fold every partial table up to batch ``upto`` so later reads skip the folded batches."""
+    state.compact(spark, st.first_partials, FIRST_PARTIAL, _fold_first, upto, st.fmt)
+    state.compact(spark, st.span_partials, SPAN_PARTIAL, _fold_spans, upto, st.fmt)
+    state.compact(spark, st.daily_partials, DAILY_PARTIAL, _fold_daily, upto, st.fmt)
+
+
 class TripBatchMaintainer:
-    """``foreachBatch`` body: write the batch's partials, then upsert the chosen outputs."""
+    """``foreachBatch`` body: write the batch's partials, then upsert the chosen outputs.
+
+    Every ``compact_every`` batches the partial tables are folded into a new
+    compacted version, so per-batch reads stay bounded by the live state.
+    """
 
-    def __init__(self, st: StreamTables, outputs=OUTPUTS):
+    def __init__(self, st: StreamTables, outputs=OUTPUTS, compact_every: int = 50):
         bad = set(outputs) - set(OUTPUTS)
         if bad:
             raise ValueError(f"unknown outputs {sorted(bad)}; known: {OUTPUTS}")
         self.st = st
         self.outputs = tuple(outputs)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         st, spark = self.st, batch.sparkSession
@@ -304,6 +330,8 @@ class TripBatchMaintainer:
                 )
             if "rates" in self.outputs:
                 self._update_rates(spark, trips, users, touched, batch_id)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                compact_state(spark, st, batch_id)
         finally:
             trips.unpersist()
 
@@ -421,9 +449,10 @@ def start_trip_maintenance(
     outputs=OUTPUTS,
     trigger: dict | None = None,
     name: str = "trip-maintenance",
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Run :class:`TripBatchMaintainer` over a trip record stream."""
-    writer = records.writeStream.foreachBatch(TripBatchMaintainer(st, outputs)).option(
+    writer = records.writeStream.foreachBatch(TripBatchMaintainer(st, outputs, compact_every)).option(
         "checkpointLocation", st.checkpoint(name)
     )
     return _trigger(writer, trigger).start()

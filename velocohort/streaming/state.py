@@ -50,19 +50,87 @@ def write_partial(df: DataFrame, root: str, batch_id: int, buckets: int, fmt: st
     )
 
 
-def read_partials(
-    spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet", touched: list[int] | None = None
-) -> DataFrame:
-    """All partial rows, or only those of the ``touched`` buckets (pruned by partition)."""
-    full = T.StructType(
+def _full(schema: T.StructType) -> T.StructType:
+    return T.StructType(
         schema.fields + [T.StructField(BUCKET, T.IntegerType()), T.StructField(BATCH, T.LongType())]
     )
-    if not files.exists(spark, root):
+
+
+def compacted_root(root: str) -> str:
+    return root.rstrip("/") + "-compacted"
+
+
+def compacted_versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch numbers ``K`` of complete compactions (``upto=K`` folders with ``_SUCCESS``)."""
+    base = compacted_root(root)
+    out = []
+    for name in files.child_dirs(spark, base):
+        if name.startswith("upto=") and files.exists(spark, files.join(base, name, "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_partials(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    touched: list[int] | None = None,
+    before: int | None = None,
+) -> DataFrame:
+    """Partial rows of every batch (or of batches below ``before``), optionally of some buckets only.
+
+    The newest complete compaction that covers only batches in range replaces
+    the batch partials it folded; later batches are read as they are.
+    """
+    full = _full(schema)
+    bases = [k for k in compacted_versions(spark, root) if before is None or k < before]
+    parts = []
+    upto = None
+    if bases:
+        upto = bases[-1]
+        parts.append(
+            spark.read.schema(full).format(fmt).load(files.join(compacted_root(root), f"upto={upto}"))
+            .select(*full.fieldNames())
+        )
+    if files.exists(spark, root):
+        df = spark.read.schema(full).format(fmt).load(root).select(*full.fieldNames())
+        if upto is not None:
+            df = df.where(F.col(BATCH) > F.lit(upto))
+        if before is not None:
+            df = df.where(F.col(BATCH) < F.lit(int(before)))
+        parts.append(df)
+    if not parts:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).format(fmt).load(root)
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if touched is not None:
-        df = df.where(F.col(BUCKET).isin(touched))
-    return df
+        out = out.where(F.col(BUCKET).isin(touched))
+    return out
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    fold,
+    upto: int,
+    fmt: str = "parquet",
+) -> None:
+    """Fold all partials of batches up to ``upto`` into a new complete version ``upto=K``.
+
+    ``fold`` aggregates a partial frame (which keeps its bucket column) by the
+    table's key. Nothing is removed: readers simply stop reading the folded
+    batch partials, and rewriting the same version after a replay is harmless.
+    """
+    folded = fold(read_partials(spark, root, schema, fmt, before=upto + 1))
+    (
+        rebalanced(folded.withColumn(BATCH, F.lit(int(upto)).cast("long")), BUCKET)
+        .select(*_full(schema).fieldNames())
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .format(fmt)
+        .save(files.join(compacted_root(root), f"upto={upto}"))
+    )
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
