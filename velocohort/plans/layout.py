@@ -78,3 +78,20 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
     return join(base, "velocohort", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared ``spark.checkpoint.dir``.
+
+    Used where a job overwrites files its own plan reads: the checkpoint
+    materialises the rows on shared storage first, so the write no longer
+    depends on the files it replaces, and a lost executor recomputes nothing.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints")
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)

@@ -31,6 +31,7 @@ from velocohort.operators.retention import (
     rider_day_spans,
     span_ages,
 )
+from velocohort.plans.layout import checkpointed
 from velocohort.sources import files, landing
 from velocohort.sources import trips as trip_src
 from velocohort.sources.schemas import DAILY, HORIZONS, KEYS, PARTITION_COL, REGISTRY, RETENTION, TRIP_RECORD
@@ -222,7 +223,7 @@ def seed_registry(st: StreamTables, registry: DataFrame) -> None:
     if not files.exists(spark, st.cohort_status):
         month = F.trunc("cohort_date", "month").alias(COHORT_MONTH)
         status = rate_ops.cohort_status(_spans_of(spark, st, None, None), _known(folded))
-        status = status.select("*", month).checkpoint(eager=True)
+        status = checkpointed(status.select("*", month))
         state.replace_partitions(status, st.cohort_status, COHORT_MONTH, [], st.fmt)
         counts = rate_ops.counts_from_status(status.drop(COHORT_MONTH)).select("*", month)
         state.replace_partitions(counts, st.output("cohort_counts"), COHORT_MONTH, [], st.fmt)
@@ -401,12 +402,11 @@ class TripBatchMaintainer:
                 _spans_of(spark, st, riders, touched), changed.select("user_id", "first_seen")
             )
             current = _read_status(spark, st).where(F.col(COHORT_MONTH).isin(months))
-            combined = (
+            combined = checkpointed(
                 current.drop(COHORT_MONTH)
                 .join(riders, "user_id", "left_anti")
                 .unionByName(status)
                 .withColumn(COHORT_MONTH, F.trunc("cohort_date", "month"))
-                .checkpoint(eager=True)
             )
             state.replace_partitions(combined, st.cohort_status, COHORT_MONTH, months, st.fmt)
             counts = rate_ops.counts_from_status(combined.drop(COHORT_MONTH)).withColumn(

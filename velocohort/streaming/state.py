@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velocohort.plans.layout import checkpointed
 from velocohort.sources import files
 from velocohort.sources.tables import rebalanced
 
@@ -157,7 +158,7 @@ def upsert(
         combined = null_safe_match(old, new_rows, match_cols, "left_anti").unionByName(new_b)
     else:
         combined = new_b
-    combined = combined.checkpoint(eager=True)
+    combined = checkpointed(combined)
     (
         rebalanced(combined, BUCKET)
         .write.mode("overwrite")
