@@ -53,7 +53,7 @@ def read_range(spark: SparkSession, root: str, first, last, fmt: str = "parquet"
 def append(records: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Append raw records to the trip log under each row's ``start_date`` folder."""
     (
-        records.select(*TRIP_RECORD.fieldNames())
+        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames()), PARTITION_COL)
         .write.mode("append")
         .partitionBy(PARTITION_COL)
         .format(fmt)
