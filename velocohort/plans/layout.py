@@ -43,8 +43,13 @@ class Warehouse:
     def daily(self) -> str:
         return join(self.root, "daily")
 
+    @property
+    def stages(self) -> str:
+        """Root of all stages; stage N is its ``horizon=N`` folder."""
+        return join(self.root, "retention")
+
     def stage(self, horizon: int) -> str:
-        return join(self.root, "retention", f"horizon={int(horizon)}")
+        return join(self.stages, f"horizon={int(horizon)}")
 
     @property
     def final(self) -> str:

@@ -91,22 +91,31 @@ def write_day(df: DataFrame, root: str, day: DateLike, fmt: str = "parquet") ->
     )
 
 
+def date_range(first: DateLike, last: DateLike) -> list[dt.date]:
+    a, b = as_date(first), as_date(last)
+    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+
+
 def write_days(
     df: DataFrame,
     root: str,
     fmt: str = "parquet",
     days: list[DateLike] | None = None,
+    fill_gaps: bool = False,
 ) -> None:
     """Replace the day partitions present in ``df``; other days stay as they are.
 
     ``days`` lists the range the caller recomputed. A day in it for which
     ``df`` has no rows is rewritten empty, so stale rows from an earlier run do
     not survive (a dynamic partition overwrite alone would leave them).
+    ``fill_gaps`` adds every day between the first and last day present.
     """
     spark = df.sparkSession
-    if days is not None:
+    if days is not None or fill_gaps:
         df = df.persist()
         present = {r[0] for r in df.select(PARTITION_COL).distinct().collect()}
+        if fill_gaps and present:
+            days = list(days or []) + date_range(min(present), max(present))
     (
         rebalanced(df, PARTITION_COL)
         .write.mode("overwrite")
