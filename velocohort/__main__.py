@@ -23,6 +23,7 @@ COMMANDS = ("registry", "daily", "retention", "increment", "run-days", "bootstra
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser of the command line."""
     p = argparse.ArgumentParser(prog="velocohort", description="Bike-share cohort retention jobs")
     p.add_argument("command", choices=COMMANDS)
     p.add_argument("--root", required=True, help="warehouse folder holding every table")
@@ -45,6 +46,7 @@ def _need(args, *names: str) -> None:
 
 
 def run(args, spark) -> None:
+    """Run one parsed command against ``spark``."""
     from velocohort.plans import backfill, increment, landing, repair
     from velocohort.plans.layout import Warehouse
     from velocohort.sources import registry, tables
@@ -89,6 +91,7 @@ def run(args, spark) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse ``argv``, start or reuse a Spark session and run the command."""
     args = build_parser().parse_args(argv)
     from pyspark.sql import SparkSession
 

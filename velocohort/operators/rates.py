@@ -40,6 +40,7 @@ def cohort_members(first_seen: DataFrame) -> DataFrame:
 
 
 def cohort_sizes(trips: DataFrame, registry: DataFrame) -> DataFrame:
+    """(cohort_date, cohort_size): riders first seen on each UTC date."""
     members = cohort_members(rider_first_seen(registry, rider_day_spans(trips)))
     return members.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
 

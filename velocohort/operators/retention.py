@@ -38,6 +38,7 @@ FLAG = "retention_{}".format
 
 
 def check_horizons(horizons: Sequence[int], allowed: Sequence[int] = HORIZONS) -> list[int]:
+    """The horizons as ints; raises ``ValueError`` for any not in ``allowed``."""
     hs = [int(h) for h in horizons]
     bad = [h for h in hs if h not in allowed]
     if bad or not hs:

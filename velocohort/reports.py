@@ -34,22 +34,27 @@ LINE_SCHEMA = "start_date date, file_name string, received_at timestamp, line st
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in a folder of Parquet tables."""
     return join(folder, f"{name}.parquet")
 
 
 def trip_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw trip records of ``folder`` with the declared record schema."""
     return trip_src.read_records(spark, table_path(folder, "trips"))
 
 
 def scanned_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of ``folder`` as scanned: seven columns, parsed start time, start_date."""
     return trip_src.scan(trip_records(spark, folder))
 
 
 def seed_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry snapshot taken before the trip log starts, with parsed times."""
     return registry.read_text_table(spark, table_path(folder, "user_registry"))
 
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw JSON Lines landing rows of ``folder``."""
     return spark.read.schema(LINE_SCHEMA).parquet(table_path(folder, "trip_lines"))
 
 
@@ -166,10 +171,12 @@ def retention_stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Riders first seen on each UTC date (registry riders who never ride again included)."""
     return rates.cohort_sizes(scanned_trips(spark, folder), seed_registry(spark, folder))
 
 
 def _rates(spark: SparkSession, folder: str, rule: str) -> DataFrame:
+    """Cohort rates under ``rule``, as of the latest filed day."""
     return rates.retention_rates(
         scanned_trips(spark, folder), seed_registry(spark, folder), rule=rule
     )
@@ -181,17 +188,21 @@ def retention_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retention_rates_elapsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort rates counting a ride at an age of exactly N days, on whatever day it was filed."""
     return _rates(spark, folder, "elapsed")
 
 
 def retention_rates_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort rates counting any ride filed on cohort_date + N, whatever its elapsed age."""
     return _rates(spark, folder, "calendar")
 
 
 def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort sizes estimated from HLL sketches (well within 5% of the exact size)."""
     return rates.approx_cohort_sizes(scanned_trips(spark, folder), seed_registry(spark, folder))
 
 
 def approx_retention_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict cohort rates estimated as a ratio of HLL sketch counts; NULL where the exact rate is."""
     return rates.approx_retention_rates(scanned_trips(spark, folder), seed_registry(spark, folder))
 

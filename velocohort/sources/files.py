@@ -18,6 +18,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -37,4 +38,5 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def join(root: str, *parts: str) -> str:
+    """Join path parts with ``/`` (works for any URI scheme)."""
     return "/".join([root.rstrip("/"), *parts])

@@ -32,10 +32,12 @@ def versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of snapshot ``version`` under ``root``."""
     return files.join(root, f"version={version}")
 
 
 def latest_complete(spark: SparkSession, root: str) -> int | None:
+    """Highest version whose ``_SUCCESS`` marker exists, or None."""
     for v in reversed(versions(spark, root)):
         if files.exists(spark, files.join(version_path(root, v), SUCCESS)):
             return v

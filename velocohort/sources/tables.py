@@ -22,10 +22,12 @@ DateLike = dt.date | str
 
 
 def as_date(d: DateLike) -> dt.date:
+    """A date from a ``date`` or a YYYY-MM-DD string."""
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
 def day_folder(root: str, day: DateLike) -> str:
+    """The leaf folder of one day under a partitioned table."""
     return files.join(root, f"{PARTITION_COL}={as_date(day).isoformat()}")
 
 
@@ -92,6 +94,7 @@ def write_day(df: DataFrame, root: str, day: DateLike, fmt: str = "parquet") ->
 
 
 def date_range(first: DateLike, last: DateLike) -> list[dt.date]:
+    """Every date from ``first`` to ``last`` inclusive."""
     a, b = as_date(first), as_date(last)
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 

@@ -67,4 +67,5 @@ def read_stations(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 
 def empty_scan(spark: SparkSession) -> DataFrame:
+    """Zero scanned trips with the declared types."""
     return tables.empty(spark, TRIP)

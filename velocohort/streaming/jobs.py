@@ -459,14 +459,17 @@ def start_trip_maintenance(
 
 
 def read_registry(spark: SparkSession, st: StreamTables) -> DataFrame:
+    """The streamed first-seen registry table."""
     return state.read_table(spark, st.output("registry"), REGISTRY, st.fmt)
 
 
 def read_daily(spark: SparkSession, st: StreamTables) -> DataFrame:
+    """The streamed daily summary table."""
     return state.read_table(spark, st.output("daily"), DAILY, st.fmt)
 
 
 def read_retention(spark: SparkSession, st: StreamTables) -> DataFrame:
+    """The streamed final retention table."""
     return state.read_table(spark, st.output("retention"), RETENTION, st.fmt)
 
 

@@ -58,6 +58,7 @@ def _full(schema: T.StructType) -> T.StructType:
 
 
 def compacted_root(root: str) -> str:
+    """Folder holding the compacted versions of a partial table."""
     return root.rstrip("/") + "-compacted"
 
 
