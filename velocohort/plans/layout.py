@@ -72,6 +72,14 @@ class Warehouse:
         return join(self.root, "progress")
 
 
+def shared_base(spark: SparkSession) -> str:
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
+    return base
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run under the cluster's shared ``spark.checkpoint.dir``.
 
@@ -79,10 +87,7 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     that cut lineage or stage intermediate tables write there, never to a
     machine-local temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
-    return join(base, "velocohort", f"{name}-{uuid.uuid4().hex[:12]}")
+    return join(shared_base(spark), "velocohort", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def checkpointed(df):
@@ -95,8 +100,5 @@ def checkpointed(df):
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints")
-        sc.setCheckpointDir(base)
+        sc.setCheckpointDir(shared_base(spark))
     return df.checkpoint(eager=True)
