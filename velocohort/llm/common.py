@@ -50,16 +50,39 @@ def documents(docs: DataFrame, *extra: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *extra)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated rows of one ``doc_id``; rows without an id all stay.
+#: Size of the bitmaps of :func:`marked`: 4 MB at most, in rows of 4 KB.
+BITS = 1 << 25
 
-    Only ids are shuffled unless some do repeat.
+
+def marked(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a column ``__maybe``: false where ``key`` is surely not among those of ``chosen``.
+
+    Reads a bitmap of hashed keys whose size is fixed, so it is always small enough
+    to broadcast. Only the rows that may match need a join, and so a shuffle.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(BITS)) + 1
+    bits = chosen.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("__bucket"))
+    bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("__bits"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    joined = rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("__bucket"), "left")
+    return joined.select(*rows.columns, found.alias("__maybe"))
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``dropped``, and with one row for each repeated doc_id.
+
+    Rows without an id all stay.
     """
+    dropped = staged(dropped.select("doc_id"), "dropped")
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return docs
-    single = docs.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    repeated = staged(repeated, "repeated")
+    rows = marked(docs, dropped.union(repeated), "doc_id")
+    rest = rows.where("__maybe").select(docs.columns).join(dropped, "doc_id", "left_anti")
+    single = rest.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    first = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return rows.where("not __maybe").select(docs.columns).unionByName(single).unionByName(first)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocohort.llm.common import documents, map_batches, one_row_per_id, staged
+from velocohort.llm.common import documents, map_batches, marked, staged
 from velocohort.operators.joins import hot_keys, lookup_join
 
 #: Pattern, group that holds the secret, and the least length of that group.
@@ -58,6 +58,17 @@ def find(text: str) -> list[dict]:
     return [s for *_, s in sorted(spans, key=lambda s: s[:2])]
 
 
+def merged(spans) -> list[list[int]]:
+    """Spans (start, end) in order, those that overlap joined into one."""
+    out: list[list[int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
+
+
 def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
     """doc_id, owner and the array of finds for every row of ``docs``."""
 
@@ -121,33 +132,32 @@ def masked(docs: DataFrame, owner: str = "source", mask: str = "[secret]") -> Da
     """``docs`` with every exposed secret replaced by ``mask``; copied examples stay as they are.
 
     Only the secret itself is replaced, not the name it is given to. All rows and
-    all other columns stay, but rows that repeat an id are reduced to one.
+    all other columns stay. Rows without an id are not changed; in rows that repeat
+    an id, only a span that holds a secret in that row's own text is replaced.
     """
     scanned = staged(scan(docs, owner), "secrets")
     exposed = (
         judged(scanned)
         .where("exposed and doc_id is not null")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("from", "end")).alias("__masks"))
+        .agg(F.collect_set("secret").alias("__secrets"))
     )
+    exposed = staged(exposed, "exposed")
 
     def replace(batches):
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = []
-            for text, masks in zip(batch["text"].to_pylist(), batch["__masks"].to_pylist(), strict=True):
-                end = len(text or "")
-                parts = []
-                for span in sorted(masks or [], key=lambda s: (-s["end"], s["from"])):
-                    if span["end"] <= end:
-                        parts += [text[span["end"] : end], mask]
-                        end = span["from"]
-                    else:
-                        end = min(end, span["from"])
-                texts.append(text if text is None else text[:end] + "".join(reversed(parts)))
+            at, texts = batch.schema.get_field_index("text"), []
+            for text, secrets in zip(batch["text"].to_pylist(), batch["__secrets"].to_pylist(), strict=True):
+                parts, end = [], 0
+                for start, stop in merged((s["from"], s["end"]) for s in find(text or "") if s["secret"] in secrets):
+                    parts += [text[end:start], mask]
+                    end = stop
+                texts.append(text if text is None else "".join(parts) + text[end:])
             done = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-            yield done.drop_columns(["__masks"])
+            yield done.drop_columns(["__secrets"])
 
-    kept = one_row_per_id(docs)
-    changed = kept.join(exposed, "doc_id").select(*docs.columns, "__masks").mapInArrow(replace, docs.schema)
-    return kept.join(exposed, "doc_id", "left_anti").select(docs.columns).unionByName(changed)
+    rows = marked(docs, exposed, "doc_id")
+    rest = rows.where("__maybe").select(docs.columns)
+    changed = rest.join(exposed, "doc_id").select(*docs.columns, "__secrets").mapInArrow(replace, docs.schema)
+    same = rest.join(exposed, "doc_id", "left_anti").select(docs.columns)
+    return rows.where("not __maybe").select(docs.columns).unionByName(same).unionByName(changed)

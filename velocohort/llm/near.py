@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocohort.llm.common import components, documents, map_batches, one_row_per_id, staged
+from velocohort.llm.common import components, documents, map_batches, marked, staged, without_ids
 
 BANDS, ROWS = 16, 4
 WORDS = 5
@@ -200,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, block: int = 4096) -> DataFrame:
         .select("bucket.*", F.ceil(F.col("n") / block).cast("int").alias("parts"))
     )
     members = staged(banded.join(buckets, ["band", "hash"]), "members")
-    texts = documents(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = marked(documents(docs), members, "doc_id").where("__maybe").drop("__maybe")
     part, other = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = (
         members.withColumn("other", other)
@@ -216,5 +216,4 @@ def near_duplicate_groups(docs: DataFrame, block: int = 4096) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns unchanged; rows without an id stay."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return one_row_per_id(docs.join(dropped, "doc_id", "left_anti").select(docs.columns))
+    return without_ids(docs, near_duplicate_groups(docs).where("not kept"))

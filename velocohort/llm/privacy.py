@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velocohort.llm.common import documents, staged
+from velocohort.llm.common import documents, marked, staged
 from velocohort.operators.joins import hot_keys, lookup_join
 
 #: Titles by gender; a name is one or two capitalised words after one of them.
@@ -146,10 +146,10 @@ def replaced(docs: DataFrame, key: str) -> DataFrame:
     found = staged(found.select("digest", F.posexplode("found").alias("at", "value")).distinct(), "found")
     pairs = lookup_join(found, surrogates(found, key), "value", hot=hot_keys(found, "value", 0.01))
     by_text = pairs.groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
+    rows = marked(rows, found, "digest")
     between = F.split("text", ANY, -1)
-    filled = F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b.surrogate, F.lit(""))))
-    return rows.join(by_text, "digest", "left").select(
-        "doc_id",
-        F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(filled, "")).alias("text"),
-        F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced"),
+    filled = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b.surrogate, F.lit("")))), "")
+    changed = rows.where("__maybe").join(by_text, "digest", "left").select(
+        "doc_id", F.coalesce(filled, "text").alias("text"), F.greatest(F.size("new"), F.lit(0)).alias("n_replaced")
     )
+    return rows.where("not __maybe").select("doc_id", "text", F.lit(0).alias("n_replaced")).unionByName(changed)
