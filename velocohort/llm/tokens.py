@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,19 +66,19 @@ def frequent_words(docs: DataFrame, share: float = FREQUENT) -> list[str]:
     each task reports only its own frequent words, 1 / ``share`` at most.
     """
 
-    def frequent(frames):
+    def frequent(batches):
         seen, total = Counter(), 0
-        for frame in frames:
-            for text in frame["text"]:
-                parts = words(text) or ()
+        for batch in batches:
+            for text in batch["text"]:
+                parts = words(text.as_py()) or ()
                 seen.update(parts)
                 total += len(parts)
             if len(seen) > 20 / share:
                 seen = Counter({w: n for w, n in seen.items() if n >= share * total / 2})
         found = [(w, n) for w, n in seen.items() if n >= share * total]
-        yield pd.DataFrame({"word": [w for w, _ in found], "n": [n for _, n in found], "total": total})
+        yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in found], pa.string()), "n": pa.array([n for _, n in found], pa.int64())})
 
-    found = documents(docs).select("text").mapInPandas(frequent, "word string, n long, total long")
+    found = documents(docs).select("text").mapInArrow(frequent, "word string, n long")
     counts = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(int(1 / share))
     return [r.word for r in counts.collect()]
 
