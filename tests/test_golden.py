@@ -98,9 +98,9 @@ def test_strict_never_exceeds_the_other_rules(spark):
 
 def test_registry_snapshots_are_versioned(spark, wh):
     day = trip_src.read_day(spark, wh.trips, "2014-01-30")
-    v1 = increment.merge_registry_day(spark, wh, day)
+    v1 = increment.merge_registry_day(spark, wh, day, "2014-01-30")
     first = sorted(map(tuple, registry.read(spark, wh.registry).collect()), key=str)
-    v2 = increment.merge_registry_day(spark, wh, day)
+    v2 = increment.merge_registry_day(spark, wh, day, "2014-01-30")
     assert v2 == v1 + 1
     assert sorted(map(tuple, registry.read(spark, wh.registry).collect()), key=str) == first
     older = spark.read.schema(REGISTRY).parquet(registry.version_path(wh.registry, v1))
@@ -109,7 +109,7 @@ def test_registry_snapshots_are_versioned(spark, wh):
 
 def test_incomplete_newest_snapshot_is_skipped(spark, wh):
     day = trip_src.read_day(spark, wh.trips, "2014-01-30")
-    v = increment.merge_registry_day(spark, wh, day)
+    v = increment.merge_registry_day(spark, wh, day, "2014-01-30")
     # A later version folder without its completion marker, as a crashed write leaves it.
     (spark.createDataFrame([("ghost", None)], REGISTRY).write
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -59,7 +59,7 @@ def run(args, spark) -> None:
     c = args.command
     if c == "registry":
         _need(args, "date")
-        increment.merge_registry_day(spark, wh, trip_log.read_day(spark, wh.trips, args.date, wh.fmt))
+        increment.merge_registry_day(spark, wh, trip_log.read_day(spark, wh.trips, args.date, wh.fmt), args.date)
     elif c == "daily":
         _need(args, "date")
         from velocohort.operators.summary import daily_summary

@@ -49,14 +49,8 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, partitions: int
     if total == 0:
         return HotKeys()
     per_bucket = max(1, total // parts)
-    threshold = max(1, int(total * min_share))
-    rows = (
-        df.groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .limit(int(1 / min_share) + 1)
-        .collect()
-    )
+    threshold = max(1, math.ceil(total * min_share))
+    rows = df.groupBy(key).count().where(F.col("count") >= threshold).collect()
     salts, null_salts = {}, 1
     for k, n in rows:
         s = max(1, min(parts, math.ceil(n / per_bucket)))

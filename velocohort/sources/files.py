@@ -31,6 +31,20 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; empty when ``path`` does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Full path, size and time of the newest file of ``path``, in any store that Spark can open."""
+    fs, p = _fs_path(spark, path)
+    status, size = fs.getFileStatus(p), fs.getContentSummary(p).getLength()
+    newest = max([status.getModificationTime(), *(s.getModificationTime() for s in fs.listStatus(p))])
+    return f"{status.getPath()}|{size}|{newest}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, p = _fs_path(spark, path)

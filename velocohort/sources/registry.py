@@ -4,11 +4,14 @@ Each write goes to a fresh ``version=K`` folder and is complete only once
 Spark has written its ``_SUCCESS`` marker. Readers take the highest complete
 version, so a job that dies mid-write never leaves a half registry behind, a
 rerun never overwrites the table it is reading, and every earlier version
-stays readable.
+stays readable. A snapshot can carry the process date it was made for, in a marker beside
+the versions; so a rerun of an older day starts from the registry as it stood before
+that day, and the newest date, not the last write, is what readers get by default.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,17 +39,31 @@ def version_path(root: str, version: int) -> str:
     return files.join(root, f"version={version}")
 
 
-def latest_complete(spark: SparkSession, root: str) -> int | None:
-    """Highest version whose ``_SUCCESS`` marker exists, or None."""
-    for v in reversed(versions(spark, root)):
+def dates(spark: SparkSession, root: str) -> dict[int, dt.date]:
+    """Process date of each version that has one."""
+    marks = (name.split("@") for name in files.child_names(spark, files.join(root, "_as_of")) if "@" in name)
+    return {int(v): dt.date.fromisoformat(d) for v, d in marks}
+
+
+def latest_complete(spark: SparkSession, root: str, through: dt.date | None = None) -> int | None:
+    """Version with the newest process date, the last written of these; None when none is complete.
+
+    Versions without a date (a seed) come before all dated ones. ``through`` leaves
+    out versions made for later dates.
+    """
+    made_for = dates(spark, root)
+    order = sorted((made_for.get(v, dt.date.min), v) for v in versions(spark, root))
+    for day, v in reversed(order):
+        if through is not None and day > through:
+            continue
         if files.exists(spark, files.join(version_path(root, v), SUCCESS)):
             return v
     return None
 
 
-def read(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """The newest complete snapshot; zero typed rows when there is none yet."""
-    v = latest_complete(spark, root)
+def read(spark: SparkSession, root: str, fmt: str = "parquet", through: dt.date | None = None) -> DataFrame:
+    """The newest complete snapshot (see :func:`latest_complete`); zero typed rows when there is none yet."""
+    v = latest_complete(spark, root, through)
     if v is None:
         return tables.empty(spark, REGISTRY)
     return spark.read.schema(REGISTRY).format(fmt).load(version_path(root, v)).select(
@@ -54,11 +71,13 @@ def read(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     )
 
 
-def write(df: DataFrame, root: str, fmt: str = "parquet") -> int:
-    """Write ``df`` as the next version and return its number."""
+def write(df: DataFrame, root: str, fmt: str = "parquet", as_of: dt.date | None = None) -> int:
+    """Write ``df`` as the next version, made for process date ``as_of``, and return its number."""
     spark = df.sparkSession
     existing = versions(spark, root)
     v = (existing[-1] + 1) if existing else 1
+    if as_of is not None:
+        files.touch(spark, files.join(root, "_as_of", f"{v}@{as_of.isoformat()}"))
     df.select(*REGISTRY.fieldNames()).write.mode("errorifexists").format(fmt).save(
         version_path(root, v)
     )

@@ -10,6 +10,7 @@ read error propagates.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,37 +100,45 @@ def date_range(first: DateLike, last: DateLike) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
+def stored_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Days that have a folder under ``root``."""
+    prefix = f"{PARTITION_COL}="
+    return sorted(as_date(n.removeprefix(prefix)) for n in files.child_dirs(spark, root) if re.match(rf"{prefix}\d{{4}}-\d\d-\d\d$", n))
+
+
 def write_days(
     df: DataFrame,
     root: str,
     fmt: str = "parquet",
     days: list[DateLike] | None = None,
-    fill_gaps: bool = False,
+    present: set[dt.date] | None = None,
 ) -> None:
     """Replace the day partitions present in ``df``; other days stay as they are.
 
     ``days`` lists the range the caller recomputed. A day in it for which
     ``df`` has no rows is rewritten empty, so stale rows from an earlier run do
     not survive (a dynamic partition overwrite alone would leave them).
-    ``fill_gaps`` adds every day between the first and last day present.
+    ``present`` are the days in ``df`` where the caller knows them; otherwise
+    ``df`` is kept while they are looked up.
     """
-    spark = df.sparkSession
-    if days is not None or fill_gaps:
+    spark, kept = df.sparkSession, days is not None and present is None
+    if kept:
         df = df.persist()
-        present = {r[0] for r in df.select(PARTITION_COL).distinct().collect()}
-        if fill_gaps and present:
-            days = list(days or []) + date_range(min(present), max(present))
-    (
-        rebalanced(df, PARTITION_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COL)
-        .format(fmt)
-        .save(root)
-    )
-    if days is not None:
+    try:
+        if kept:
+            present = {r[0] for r in df.select(PARTITION_COL).distinct().collect()}
+        (
+            rebalanced(df, PARTITION_COL)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COL)
+            .format(fmt)
+            .save(root)
+        )
         blank = empty(spark, df.schema)
-        for d in sorted({as_date(x) for x in days} - present):
+        for d in sorted({as_date(x) for x in days or []} - (present or set())):
             if files.exists(spark, day_folder(root, d)):
                 write_day(blank, root, d, fmt)
-        df.unpersist()
+    finally:
+        if kept:
+            df.unpersist()

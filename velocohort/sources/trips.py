@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocohort.functions.time import parse_instant
-from velocohort.sources import tables
+from velocohort.sources import files, tables
 from velocohort.sources.schemas import (
     COLUMN_SETS,
     PARTITION_COL,
@@ -35,19 +35,47 @@ def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.schema(TRIP_RECORD).format(fmt).load(path)
 
 
+def late_root(root: str) -> str:
+    """Records that landed later, beside the trip log ``root`` and part of it for every reader.
+
+    They are stored by day and landed file, so landing a file again replaces its own
+    records and no others.
+    """
+    return root.rstrip("/") + "-late"
+
+
+def add_late(records: DataFrame, root: str, fmt: str = "parquet") -> None:
+    """Add raw ``records`` (with their ``file_name``) to the trip log ``root``."""
+    (
+        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames(), "file_name"), PARTITION_COL)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COL, "file_name")
+        .format(fmt)
+        .save(late_root(root))
+    )
+
+
 def read_log(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Every raw record of a day-partitioned trip log."""
-    return tables.read_all(spark, root, TRIP_RECORD, fmt)
+    """Every raw record of a day-partitioned trip log, late ones included."""
+    log = tables.read_all(spark, root, TRIP_RECORD, fmt)
+    if not files.exists(spark, late_root(root)):
+        return log
+    return log.unionByName(tables.read_all(spark, late_root(root), TRIP_RECORD, fmt))
 
 
 def read_day(spark: SparkSession, root: str, day, fmt: str = "parquet") -> DataFrame:
     """Scanned trips filed under one day; a missing day folder gives zero typed rows."""
-    return scan(tables.read_day(spark, root, day, TRIP_RECORD, fmt))
+    records = tables.read_day(spark, root, day, TRIP_RECORD, fmt)
+    if files.exists(spark, tables.day_folder(late_root(root), day)):
+        records = records.unionByName(tables.read_day(spark, late_root(root), day, TRIP_RECORD, fmt))
+    return scan(records)
 
 
 def read_range(spark: SparkSession, root: str, first, last, fmt: str = "parquet") -> DataFrame:
     """Scanned trips filed under ``first``..``last``; only those day folders are read."""
-    return scan(tables.read_range(spark, root, first, last, TRIP_RECORD, fmt))
+    days = F.col(PARTITION_COL).between(F.lit(tables.as_date(first)), F.lit(tables.as_date(last)))
+    return scan(read_log(spark, root, fmt).where(days))
 
 
 def append(records: DataFrame, root: str, fmt: str = "parquet") -> None:

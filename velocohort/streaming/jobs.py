@@ -3,17 +3,18 @@
 * :func:`start_trip_ingest`  file stream -> day-partitioned trip log (Spark's exactly-once file sink)
 * :func:`start_line_parse`   landing lines -> typed rows, quarantine, per-file counts
 * :func:`start_trip_maintenance` trip stream -> any of: first-seen registry, daily summary,
-  final retention table, strict cohort rates, each upserted per micro-batch
+  final retention table, strict cohort rates; a batch writes only the rows it changes
 
 Late rows are never dropped: there is no watermark, because a trip filed days
 late must still update its day's groups and may lower its rider's first-seen
 time, which revises flags on earlier days. Per-batch work stays proportional to
-the riders in the batch: only their hash buckets of state are read and rewritten.
+the riders in the batch: only their hash buckets of state are read, and only their rows are written.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,12 @@ from velocohort.operators.retention import (
     rider_day_spans,
     span_ages,
 )
-from velocohort.plans.layout import checkpointed
 from velocohort.sources import files, landing
 from velocohort.sources import trips as trip_src
 from velocohort.sources.schemas import DAILY, HORIZONS, KEYS, PARTITION_COL, REGISTRY, RETENTION, TRIP_RECORD
 from velocohort.streaming import state
 
+DAILY_KEY = [PARTITION_COL, *KEYS]
 OUTPUTS = ("registry", "daily", "retention", "rates")
 
 FIRST_PARTIAL = T.StructType(
@@ -210,23 +211,11 @@ def seed_registry(st: StreamTables, registry: DataFrame) -> None:
     spark = registry.sparkSession
     seed = registry.select("user_id", F.col("first_timestamp").alias("first_seen"))
     state.write_partial(seed, st.first_partials, -1, st.buckets, st.fmt)
-    folded = _first_seen_of(spark, st, None, None)
-    state.upsert(
-        spark,
-        st.output("registry"),
-        folded.withColumnRenamed("first_seen", "first_timestamp"),
-        ["user_id"],
-        list(range(st.buckets)),
-        st.buckets,
-        st.fmt,
-    )
-    if not files.exists(spark, st.cohort_status):
-        month = F.trunc("cohort_date", "month").alias(COHORT_MONTH)
-        status = rate_ops.cohort_status(_spans_of(spark, st, None, None), _known(folded))
-        status = checkpointed(status.select("*", month))
-        state.replace_partitions(status, st.cohort_status, COHORT_MONTH, [], st.fmt)
-        counts = rate_ops.counts_from_status(status.drop(COHORT_MONTH)).select("*", month)
-        state.replace_partitions(counts, st.output("cohort_counts"), COHORT_MONTH, [], st.fmt)
+    folded = _first_seen_of(spark, st, None, None, before=0)
+    named = folded.withColumnRenamed("first_seen", "first_timestamp")
+    state.write_partial(named, st.output("registry"), -1, st.buckets, st.fmt)
+    no_trips = spark.createDataFrame([], SPAN_PARTIAL)
+    state.write_partial(rate_ops.cohort_status(fold_spans(no_trips), _known(folded)), st.cohort_status, -1, st.buckets, st.fmt)
 
 
 def _first_seen_of(spark, st, users: DataFrame | None, touched, before: int | None = None) -> DataFrame:
@@ -281,10 +270,18 @@ def compact_state(spark: SparkSession, st: StreamTables, upto: int) -> None:
     state.compact(spark, st.first_partials, FIRST_PARTIAL, _fold_first, upto, st.fmt)
     state.compact(spark, st.span_partials, SPAN_PARTIAL, _fold_spans, upto, st.fmt)
     state.compact(spark, st.daily_partials, DAILY_PARTIAL, _fold_daily, upto, st.fmt)
+    for root, schema, key in (
+        (st.output("registry"), REGISTRY, ["user_id"]),
+        (st.output("daily"), DAILY, DAILY_KEY),
+        (st.output("retention"), RETENTION, ["user_id"]),
+        (st.cohort_status, rate_ops.COHORT_STATUS, ["user_id"]),
+    ):
+        if files.exists(spark, root):
+            state.compact(spark, root, schema, partial(state.newest, key=key), upto, st.fmt)
 
 
 class TripBatchMaintainer:
-    """``foreachBatch`` body: write the batch's partials, then upsert the chosen outputs.
+    """``foreachBatch`` body: write the batch's partials, then the changed rows of the chosen outputs.
 
     Every ``compact_every`` batches the partial tables are folded into a new
     compacted version, so per-batch reads stay bounded by the live state.
@@ -308,27 +305,15 @@ class TripBatchMaintainer:
             touched = state.touched_buckets(trips, st.buckets)
             users = trips.select("user_id").distinct()
             if "registry" in self.outputs:
-                state.upsert(
-                    spark,
-                    st.output("registry"),
-                    _first_seen_of(spark, st, users, touched).withColumnRenamed("first_seen", "first_timestamp"),
-                    ["user_id"],
-                    touched,
-                    st.buckets,
-                    st.fmt,
-                )
+                seen = _first_seen_of(spark, st, users, touched).withColumnRenamed("first_seen", "first_timestamp")
+                state.write_partial(seen, st.output("registry"), batch_id, st.buckets, st.fmt)
             if "daily" in self.outputs:
-                groups = trips.select(PARTITION_COL, *KEYS).distinct()
-                match = [PARTITION_COL, *KEYS]
-                state.upsert(
-                    spark, st.output("daily"), _daily_of(spark, st, groups, match, touched),
-                    match, touched, st.buckets, st.fmt,
-                )
+                groups = trips.select(*DAILY_KEY).distinct()
+                daily = _daily_of(spark, st, groups, DAILY_KEY, touched)
+                state.write_partial(daily, st.output("daily"), batch_id, st.buckets, st.fmt)
             if "retention" in self.outputs:
-                state.upsert(
-                    spark, st.output("retention"), self._retention_rows(spark, users, touched),
-                    ["user_id"], touched, st.buckets, st.fmt,
-                )
+                rows = self._retention_rows(spark, users, touched)
+                state.write_partial(rows, st.output("retention"), batch_id, st.buckets, st.fmt)
             if "rates" in self.outputs:
                 self._update_rates(spark, trips, users, touched, batch_id)
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
@@ -355,12 +340,11 @@ class TripBatchMaintainer:
         return attach_flags(daily, flags(returners(aged))).select(*RETENTION.fieldNames())
 
     def _update_rates(self, spark, trips: DataFrame, users: DataFrame, touched, batch_id: int) -> None:
-        """Refresh cohort status of the riders this batch can change, then recount their cohorts.
+        """Refresh cohort status of the riders this batch can change, as rows of this batch.
 
         A rider's strict status changes only when their first-seen time moves
         (or becomes known), or when a batch trip is filed exactly 1, 3 or 7 days
-        after their cohort date. Only those riders are recomputed, and only the
-        cohort months they leave or join are rewritten. Old first-seen times come
+        after their cohort date. Only those riders are recomputed and written. Old first-seen times come
         from partials of earlier batches, so a replayed batch does the same work.
         Counts do not depend on the latest day; the rate is derived when read.
         """
@@ -387,32 +371,11 @@ class TripBatchMaintainer:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         try:
-            months = sorted(
-                r[0]
-                for r in changed.select(F.trunc(utc_date("first_seen"), "month").alias("m"))
-                .unionByName(changed.select(F.trunc(utc_date("old_first"), "month").alias("m")))
-                .where(F.col("m").isNotNull())
-                .distinct()
-                .collect()
-            )
-            if not months:
-                return
             riders = changed.select("user_id")
             status = rate_ops.cohort_status(
                 _spans_of(spark, st, riders, touched), changed.select("user_id", "first_seen")
             )
-            current = _read_status(spark, st).where(F.col(COHORT_MONTH).isin(months))
-            combined = checkpointed(
-                current.drop(COHORT_MONTH)
-                .join(riders, "user_id", "left_anti")
-                .unionByName(status)
-                .withColumn(COHORT_MONTH, F.trunc("cohort_date", "month"))
-            )
-            state.replace_partitions(combined, st.cohort_status, COHORT_MONTH, months, st.fmt)
-            counts = rate_ops.counts_from_status(combined.drop(COHORT_MONTH)).withColumn(
-                COHORT_MONTH, F.trunc("cohort_date", "month")
-            )
-            state.replace_partitions(counts, st.output("cohort_counts"), COHORT_MONTH, months, st.fmt)
+            state.write_partial(status, st.cohort_status, batch_id, st.buckets, st.fmt)
         finally:
             changed.unpersist()
 
@@ -428,21 +391,6 @@ def _write_batch_table(df: DataFrame, root: str, batch_id: int, fmt: str) -> Non
     )
 
 
-STATUS_STORED = T.StructType(
-    rate_ops.COHORT_STATUS.fields + [T.StructField("cohort_month", T.DateType())]
-)
-COHORT_MONTH = "cohort_month"
-
-
-def _read_status(spark: SparkSession, st: StreamTables) -> DataFrame:
-    """Stored cohort status (with its ``cohort_month`` partition column)."""
-    if not files.exists(spark, st.cohort_status):
-        return spark.createDataFrame([], STATUS_STORED)
-    return spark.read.schema(STATUS_STORED).format(st.fmt).load(st.cohort_status).select(
-        *STATUS_STORED.fieldNames()
-    )
-
-
 def start_trip_maintenance(
     records: DataFrame,
     st: StreamTables,
@@ -460,26 +408,22 @@ def start_trip_maintenance(
 
 def read_registry(spark: SparkSession, st: StreamTables) -> DataFrame:
     """The streamed first-seen registry table."""
-    return state.read_table(spark, st.output("registry"), REGISTRY, st.fmt)
+    return state.read_table(spark, st.output("registry"), REGISTRY, ["user_id"], st.fmt)
 
 
 def read_daily(spark: SparkSession, st: StreamTables) -> DataFrame:
     """The streamed daily summary table."""
-    return state.read_table(spark, st.output("daily"), DAILY, st.fmt)
+    return state.read_table(spark, st.output("daily"), DAILY, DAILY_KEY, st.fmt)
 
 
 def read_retention(spark: SparkSession, st: StreamTables) -> DataFrame:
     """The streamed final retention table."""
-    return state.read_table(spark, st.output("retention"), RETENTION, st.fmt)
+    return state.read_table(spark, st.output("retention"), RETENTION, ["user_id"], st.fmt)
 
 
 def read_rates(spark: SparkSession, st: StreamTables) -> DataFrame:
     """Strict cohort rates as of the latest filed day the stream has seen."""
-    root = st.output("cohort_counts")
-    if not files.exists(spark, root):
-        return spark.createDataFrame([], RATES)
-    counts = spark.read.schema(rate_ops.COHORT_COUNTS).format(st.fmt).load(root).select(
-        *rate_ops.COHORT_COUNTS.fieldNames()
-    )
+    status = state.read_table(spark, st.cohort_status, rate_ops.COHORT_STATUS, ["user_id"], st.fmt)
+    counts = rate_ops.counts_from_status(status)
     as_of = read_batch_table(spark, st.seen_days, SEEN, st.fmt).agg(F.max("last_day")).first()[0]
     return rate_ops.rates_from_counts(counts, "strict", as_of).select(*RATES.fieldNames())

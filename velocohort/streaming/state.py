@@ -1,4 +1,4 @@
-"""Batch-keyed partial tables and bucketed upserts: the state behind the streaming jobs.
+"""Batch-keyed partial tables and outputs: the state behind the streaming jobs.
 
 Partials: each micro-batch writes its own compact aggregates (per rider
 first-seen minimum, rider-day spans, duration sums and counts per daily
@@ -6,11 +6,10 @@ group) under ``ubucket=B/batch=K``. A replayed batch overwrites exactly the
 same partitions, so nothing is counted twice; readers fold the partials of
 the buckets they need (min/max/sum are associative).
 
-Output tables are partitioned by the same rider bucket. An upsert rewrites
-only the buckets holding changed riders: old rows minus the replaced keys,
-plus the new rows. The combined frame is checkpointed (to the shared
-checkpoint folder) before the overwrite, because the write replaces files
-its own plan reads.
+Output tables are stored in the same way: a batch writes only the rows it
+changed, all rows of a key together, and readers take each key's rows from the last
+batch that wrote it. No stored file is ever replaced but by a replay of its own
+batch, so a stop at any point loses nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocohort.plans.layout import checkpointed
 from velocohort.sources import files
 from velocohort.sources.tables import rebalanced
 
@@ -143,64 +141,18 @@ def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return out if how in ("left_anti", "left_semi") else out.drop(*[f"__k_{c}" for c in cols])
 
 
-def upsert(
-    spark: SparkSession,
-    root: str,
-    new_rows: DataFrame,
-    match_cols: list[str],
-    touched: list[int],
-    buckets: int,
-    fmt: str = "parquet",
-) -> None:
-    """Replace rows of ``root`` whose ``match_cols`` appear in ``new_rows`` with ``new_rows``."""
-    new_b = new_rows.withColumn(BUCKET, bucket_of("user_id", buckets))
-    if files.exists(spark, root):
-        old = spark.read.schema(new_b.schema).format(fmt).load(root).where(F.col(BUCKET).isin(touched))
-        combined = null_safe_match(old, new_rows, match_cols, "left_anti").unionByName(new_b)
-    else:
-        combined = new_b
-    combined = checkpointed(combined)
-    (
-        rebalanced(combined, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .format(fmt)
-        .save(root)
-    )
+def newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Of the ``rows`` of an output table, those that the last batch wrote for each ``key`` (NULL equals NULL)."""
+    last = rows.groupBy(*[F.col(c).alias(f"__k_{c}") for c in key]).agg(F.max(BATCH).alias("__last"))
+    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in key])
+    return rows.join(last, match & (F.col(BATCH) == F.col("__last")), "left_semi")
 
 
-def read_table(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """An upserted output table without its bucket column."""
-    if not files.exists(spark, root):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(full).format(fmt).load(root).select(*schema.fieldNames())
+def read_table(spark: SparkSession, root: str, schema: T.StructType, key: list[str], fmt: str = "parquet") -> DataFrame:
+    """An output table as it stands after its last batch."""
+    return newest(read_partials(spark, root, schema, fmt), key).select(*schema.fieldNames())
 
 
 def touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
     """Buckets of the riders in a batch (at most ``buckets`` values reach the driver)."""
     return [r[0] for r in batch.select(bucket_of("user_id", buckets).alias("b")).distinct().collect()]
-
-
-def replace_partitions(df: DataFrame, root: str, col: str, values: list, fmt: str = "parquet") -> None:
-    """Make partitions ``col=v`` (v in ``values``) hold exactly the rows of ``df``.
-
-    Values with no rows are rewritten empty, so a cohort that lost its last
-    member disappears instead of keeping stale rows.
-    """
-    spark = df.sparkSession
-    present = {r[0] for r in df.select(col).distinct().collect()}
-    (
-        rebalanced(df, col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(col)
-        .format(fmt)
-        .save(root)
-    )
-    blank = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != col]))
-    for v in values:
-        leaf = files.join(root, f"{col}={v.isoformat() if hasattr(v, 'isoformat') else v}")
-        if v not in present and files.exists(spark, leaf):
-            blank.write.mode("overwrite").format(fmt).save(leaf)
