@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocohort.operators import ages, audit, rates
+from velocohort.operators import ages, audit, growth, rates
 from velocohort.operators import registry as reg_ops
 from velocohort.operators import retention as ret
 from velocohort.operators.summary import daily_summary
@@ -206,3 +206,36 @@ def approx_retention_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Strict cohort rates estimated as a ratio of HLL sketch counts; NULL where the exact rate is."""
     return rates.approx_retention_rates(scanned_trips(spark, folder), seed_registry(spark, folder))
 
+
+# --- growth -----------------------------------------------------------------
+
+
+def registry_changes(
+    spark: SparkSession, folder: str, old: str = "user_registry", new: str = "user_registry_repaired"
+) -> DataFrame:
+    """Riders whose first-seen time moved between two registry snapshots."""
+    snapshots = [registry.read_text_table(spark, table_path(folder, name)) for name in (old, new)]
+    return growth.registry_changes(*snapshots)
+
+
+def retention_rates_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict cohort rates of subscribers and walk-up customers, as first seen."""
+    return growth.retention_rates_by_type(scanned_trips(spark, folder), seed_registry(spark, folder))
+
+
+def station_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """New riders of each station and the share that came back."""
+    stations = spark.read.parquet(table_path(folder, "stations"))
+    return growth.station_retention(scanned_trips(spark, folder), seed_registry(spark, folder), stations)
+
+
+def weekly_rider_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """New, kept, returned and lost riders of each week."""
+    return growth.weekly_rider_growth(scanned_trips(spark, folder), seed_registry(spark, folder))
+
+
+def trip_log_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip log with one record per trip, written by day apart from the raw log and read back."""
+    root = shared_work_dir(spark, "clean-trips")
+    trip_src.append(growth.deduplicated(trip_records(spark, folder)), root)
+    return trip_src.read_log(spark, root)
