@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -63,3 +64,11 @@ def test_trip_scans_read_only_needed_columns(spark):
     text = plan(reports.returning_users(spark, data_dir("sf0.001")))
     assert "IsNotNull(user_id)" in text
     assert "bike_id" not in text and "end_timestamp" not in text
+
+
+@pytest.mark.parametrize("name", ["retention_rates", "retention_rates_elapsed", "retention_rates_calendar", "approx_retention_rates"])
+def test_rates_join_riders_once(spark, name):
+    """One join of riders to their first-seen times and one of cohorts to their counts."""
+    tree = plan(getattr(reports, name)(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    assert len(re.findall(r"(SortMerge|BroadcastHash|ShuffledHash)Join", tree)) == 2
+    assert tree.count("Scan parquet") <= 5

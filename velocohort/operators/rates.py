@@ -45,34 +45,34 @@ def cohort_sizes(trips: DataFrame, registry: DataFrame) -> DataFrame:
     return members.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
 
 
+def _exact_age_returns(
+    spans: DataFrame, first_seen: DataFrame, horizons: Sequence[int], on_cohort_day: bool = True
+) -> DataFrame:
+    """(cohort_date, horizon, user_id) per ride at an age of exactly a horizon; riders may repeat.
+
+    ``on_cohort_day`` keeps only rides filed on cohort_date + horizon. The cohort date follows
+    from the first-seen time that the ages need anyway, so riders are joined once.
+    """
+    age = F.explode(F.array_distinct(F.array("a_lo", "a_hi"))).alias("horizon")
+    aged = span_ages(spans, first_seen.select("user_id", "first_seen")).select(
+        "user_id", PARTITION_COL, utc_date("first_seen").alias("cohort_date"), age
+    )
+    hits = aged.where(F.col("horizon").isin(list(horizons))).withColumn("horizon", F.col("horizon").cast("int"))
+    if on_cohort_day:
+        hits = hits.where(F.col(PARTITION_COL) == F.date_add("cohort_date", F.col("horizon")))
+    return hits.select("cohort_date", "horizon", "user_id")
+
+
 def _retained_members(
     trips: DataFrame, spans: DataFrame, members: DataFrame, horizons: list[int], rule: str
 ) -> DataFrame:
     """Distinct (cohort_date, horizon, user_id) of retained riders under ``rule``."""
-    if rule == "calendar":
-        rider_days = (
-            trips.where(F.col("user_id").isNotNull()).select("user_id", PARTITION_COL).distinct()
-        )
-        hits = rider_days.join(members, "user_id").select(
-            "cohort_date",
-            F.datediff(F.col(PARTITION_COL), F.col("cohort_date")).alias("horizon"),
-            "user_id",
-        )
-    else:
-        aged = span_ages(spans, members.select("user_id", "first_seen"))
-        aged = aged.join(members.select("user_id", "cohort_date"), "user_id")
-        age = F.explode(F.array_distinct(F.array("a_lo", "a_hi"))).alias("horizon")
-        hits = aged.select("cohort_date", PARTITION_COL, "user_id", age)
-        if rule == "strict":
-            hits = hits.where(
-                F.col(PARTITION_COL) == F.date_add(F.col("cohort_date"), F.col("horizon").cast("int"))
-            )
-        hits = hits.select("cohort_date", "horizon", "user_id")
-    return (
-        hits.where(F.col("horizon").isin(horizons))
-        .select("cohort_date", F.col("horizon").cast("int").alias("horizon"), "user_id")
-        .distinct()
-    )
+    if rule != "calendar":
+        return _exact_age_returns(spans, members, horizons, rule == "strict").distinct()
+    rider_days = trips.where(F.col("user_id").isNotNull()).select("user_id", PARTITION_COL).distinct()
+    horizon = F.datediff(F.col(PARTITION_COL), F.col("cohort_date")).alias("horizon")
+    # Rider-days are distinct, so each rider meets each horizon once.
+    return rider_days.join(members, "user_id").select("cohort_date", horizon, "user_id").where(F.col("horizon").isin(horizons))
 
 
 def _ready(rule: str, as_of) -> F.Column:
@@ -158,16 +158,10 @@ COHORT_COUNTS = T.StructType(
 def cohort_status(spans: DataFrame, first_seen: DataFrame) -> DataFrame:
     """Per rider with a first-seen time: cohort_date and a strict 0/1 return per horizon."""
     members = cohort_members(first_seen)
-    aged = span_ages(spans, members.select("user_id", "first_seen")).join(
-        members.select("user_id", "cohort_date"), "user_id"
-    )
-    age = F.explode(F.array_distinct(F.array("a_lo", "a_hi"))).alias("h")
     hits = (
-        aged.select("user_id", "cohort_date", PARTITION_COL, age)
-        .where(F.col("h").isin(list(HORIZONS)))
-        .where(F.col(PARTITION_COL) == F.date_add(F.col("cohort_date"), F.col("h").cast("int")))
+        _exact_age_returns(spans, members, HORIZONS)
         .groupBy("user_id")
-        .agg(*[F.max(F.when(F.col("h") == n, 1).otherwise(0)).alias(f"r{n}") for n in HORIZONS])
+        .agg(*[F.max(F.when(F.col("horizon") == n, 1).otherwise(0)).alias(f"r{n}") for n in HORIZONS])
     )
     out = members.select("user_id", "cohort_date").join(hits, "user_id", "left")
     return out.select(
@@ -229,31 +223,23 @@ def approx_retention_rates(
     as_of=None,
     lg_k: int = SKETCH_LG_K,
 ) -> DataFrame:
-    """(cohort_date, horizon, retention_rate_est): strict rates as a ratio of two sketch estimates.
+    """(cohort_date, horizon, retention_rate_est): strict rates with estimated returners.
 
     No distinct step runs over retained riders; each (cohort, horizon) keeps
-    one bounded sketch. The rate is NULL exactly where the exact rate is.
+    one bounded sketch. Cohort sizes are plain counts: their riders are unique already. The rate is NULL exactly where the exact rate is.
     """
     hs = check_horizons(horizons)
     as_of = _resolve_as_of(trips, as_of)
     spans = rider_day_spans(trips)
     members = cohort_members(rider_first_seen(registry, spans))
-    sizes = members.groupBy("cohort_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("size_est")
-    )
-    aged = span_ages(spans, members.select("user_id", "first_seen")).join(
-        members.select("user_id", "cohort_date"), "user_id"
-    )
-    age = F.explode(F.array_distinct(F.array("a_lo", "a_hi"))).alias("horizon")
+    sizes = members.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     hits = (
-        aged.select("cohort_date", PARTITION_COL, "user_id", age)
-        .where(F.col("horizon").isin(hs))
-        .where(F.col(PARTITION_COL) == F.date_add(F.col("cohort_date"), F.col("horizon").cast("int")))
-        .groupBy("cohort_date", F.col("horizon").cast("int").alias("horizon"))
+        _exact_age_returns(spans, members, hs)
+        .groupBy("cohort_date", "horizon")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("retained_est"))
     )
     out = _cohort_horizons(sizes, hs).join(hits, ["cohort_date", "horizon"], "left")
-    est = F.coalesce(F.col("retained_est"), F.lit(0)) / F.col("size_est")
+    est = F.least(F.coalesce(F.col("retained_est"), F.lit(0)) / F.col("cohort_size"), F.lit(1.0))
     return out.select(
         "cohort_date",
         F.col("horizon").cast("int").alias("horizon"),
