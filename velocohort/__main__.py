@@ -11,7 +11,8 @@
     repair     --seed S --lines L     add landed lines as late data and fix changed days
 
 Common options: ``--root`` (warehouse folder), ``--trips`` (trip log folder, default
-``<root>/trips``), ``--format`` (parquet or json).
+``<root>/trips``), ``--format`` (parquet or json), ``--partition-col`` (name of the
+day folders, default ``start_date``).
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ def build_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="velocohort", description="Bike-share cohort retention jobs")
     p.add_argument("command", choices=COMMANDS)
     p.add_argument("--root", required=True, help="warehouse folder holding every table")
-    p.add_argument("--trips", help="trip log folder partitioned by start_date (default <root>/trips)")
+    p.add_argument("--trips", help="trip log folder partitioned by day (default <root>/trips)")
     p.add_argument("--format", default="parquet", choices=("parquet", "json"))
+    p.add_argument("--partition-col", default="start_date", help="name of the day folders")
     p.add_argument("--date", help="process date YYYY-MM-DD")
     p.add_argument("--horizon", type=int, help="retention horizon: 1, 3 or 7")
     p.add_argument("--first", help="first day of a range")
@@ -53,19 +55,19 @@ def run(args, spark) -> None:
     from velocohort.sources import trips as trip_log
     from velocohort.streaming.sources import LINE_SCHEMA
 
-    wh = Warehouse(args.root, fmt=args.format, trip_log=args.trips)
+    wh = Warehouse(args.root, fmt=args.format, trip_log=args.trips, partition_col=args.partition_col)
     seed = (lambda: registry.read_text_table(spark, args.seed, args.format)) if args.seed else None
     lines = (lambda: spark.read.schema(LINE_SCHEMA).format(args.format).load(args.lines)) if args.lines else None
     c = args.command
     if c == "registry":
         _need(args, "date")
-        increment.merge_registry_day(spark, wh, trip_log.read_day(spark, wh.trips, args.date, wh.fmt), args.date)
+        increment.merge_registry_day(spark, wh, trip_log.read_day(spark, wh.trips, args.date, wh.fmt, by=wh.partition_col), args.date)
     elif c == "daily":
         _need(args, "date")
         from velocohort.operators.summary import daily_summary
 
-        day = trip_log.read_day(spark, wh.trips, args.date, wh.fmt)
-        tables.write_day(daily_summary(day), wh.daily, args.date, wh.fmt)
+        day = trip_log.read_day(spark, wh.trips, args.date, wh.fmt, by=wh.partition_col)
+        tables.write_day(daily_summary(day), wh.daily, args.date, wh.fmt, by=wh.partition_col)
     elif c == "retention":
         _need(args, "date", "horizon")
         increment.run_stage(spark, wh, args.date, args.horizon)
@@ -80,8 +82,8 @@ def run(args, spark) -> None:
         backfill.bootstrap(spark, wh, seed(), args.through)
     elif c == "backfill":
         _need(args, "seed")
-        trips = trip_log.scan(trip_log.read_log(spark, wh.trips, wh.fmt))
-        backfill.backfill(trips, seed(), wh.final, wh.fmt)
+        trips = trip_log.scan(trip_log.read_log(spark, wh.trips, wh.fmt, by=wh.partition_col))
+        backfill.backfill(trips, seed(), wh.final, wh.fmt, by=wh.partition_col)
     elif c == "land":
         _need(args, "date", "lines")
         landing.apply_landing_day(spark, wh, lines(), args.date)

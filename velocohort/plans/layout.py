@@ -3,7 +3,7 @@
 One root holds every table of the retention application, each in its own
 folder so no reader of one table ever sees another's rows:
 
-    trips/        the trip log, partitioned by start_date (raw records)
+    trips/        the trip log, partitioned by filed day (raw records)
     registry/     first-seen registry snapshots, version=K/
     daily/        daily summary, partitioned by start_date
     retention/horizon=N/   retention stage N, partitioned by start_date
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from velocohort.sources.files import join
+from velocohort.sources.schemas import PARTITION_COL
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,8 @@ class Warehouse:
     fmt: str = "parquet"
     # Another location for the trip log, when it is shared with other warehouses.
     trip_log: str | None = None
+    # Name of the day folders (``<name>=YYYY-MM-DD``); rows read back always call the day start_date.
+    partition_col: str = PARTITION_COL
 
     @property
     def trips(self) -> str:

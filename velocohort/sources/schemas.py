@@ -6,6 +6,8 @@ column that happens to be NULL for a whole day keeps its type.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -115,9 +117,9 @@ QUARANTINE = _struct(
 )
 
 
-def project_column_set(df: DataFrame, name: str) -> DataFrame:
-    """Select the named column list, in the list's order. An unknown name raises ``KeyError``."""
-    if name not in COLUMN_SETS:
-        raise KeyError(f"unknown column set {name!r}; known: {sorted(COLUMN_SETS)}")
-    return df.select(*COLUMN_SETS[name])
+def project_column_set(df: DataFrame, name: str, sets: Mapping[str, Sequence[str]] = COLUMN_SETS) -> DataFrame:
+    """Select the list ``name`` of ``sets``, in the list's order. An unknown name raises ``KeyError``."""
+    if name not in sets:
+        raise KeyError(f"unknown column set {name!r}; known: {sorted(sets)}")
+    return df.select(*sets[name])
 

@@ -5,6 +5,9 @@ leaf folder (no listing of the whole root); a range is read from the root with
 a ``start_date`` predicate, which Spark turns into partition pruning. A day
 that was never written reads as zero rows with the declared types; any other
 read error propagates.
+
+``by`` names the day folders where a deployment calls them something else than
+``start_date``. It concerns the folders only: rows always carry ``start_date``.
 """
 
 from __future__ import annotations
@@ -27,9 +30,9 @@ def as_date(d: DateLike) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
 
 
-def day_folder(root: str, day: DateLike) -> str:
+def day_folder(root: str, day: DateLike, by: str = PARTITION_COL) -> str:
     """The leaf folder of one day under a partitioned table."""
-    return files.join(root, f"{PARTITION_COL}={as_date(day).isoformat()}")
+    return files.join(root, f"{by}={as_date(day).isoformat()}")
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -37,27 +40,30 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
-    return spark.read.schema(schema).format(fmt)
+def _load(spark: SparkSession, root: str, path: str, schema: T.StructType, fmt: str, by: str) -> DataFrame:
+    """Rows of ``path``, a part of the table ``root``, with the day from the folder names as ``start_date``."""
+    stored = T.StructType([T.StructField(by, f.dataType) if f.name == PARTITION_COL else f for f in schema.fields])
+    df = spark.read.schema(stored).format(fmt).option("basePath", root).load(path)
+    return df.select(*[F.col(by if c == PARTITION_COL else c).alias(c) for c in schema.fieldNames()])
 
 
 def read_day(
-    spark: SparkSession, root: str, day: DateLike, schema: T.StructType, fmt: str = "parquet"
+    spark: SparkSession, root: str, day: DateLike, schema: T.StructType, fmt: str = "parquet", by: str = PARTITION_COL
 ) -> DataFrame:
     """One day of a partitioned table; ``schema`` includes ``start_date``."""
-    leaf = day_folder(root, day)
+    leaf = day_folder(root, day, by)
     if not files.exists(spark, leaf):
         return empty(spark, schema)
-    # basePath keeps start_date as a partition column read from the folder name.
-    df = _reader(spark, schema, fmt).option("basePath", root).load(leaf)
-    return df.select(*schema.fieldNames())
+    return _load(spark, root, leaf, schema, fmt, by)
 
 
-def read_all(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_all(
+    spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet", by: str = PARTITION_COL
+) -> DataFrame:
     """Every day of a partitioned table; a missing root gives zero typed rows."""
     if not files.exists(spark, root):
         return empty(spark, schema)
-    return _reader(spark, schema, fmt).load(root).select(*schema.fieldNames())
+    return _load(spark, root, root, schema, fmt, by)
 
 
 def read_range(
@@ -67,9 +73,10 @@ def read_range(
     last: DateLike,
     schema: T.StructType,
     fmt: str = "parquet",
+    by: str = PARTITION_COL,
 ) -> DataFrame:
     """Days ``first`` to ``last`` inclusive, pruned to those folders by the partition filter."""
-    return read_all(spark, root, schema, fmt).where(
+    return read_all(spark, root, schema, fmt, by).where(
         F.col(PARTITION_COL).between(F.lit(as_date(first)), F.lit(as_date(last)))
     )
 
@@ -84,13 +91,13 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def write_day(df: DataFrame, root: str, day: DateLike, fmt: str = "parquet") -> None:
+def write_day(df: DataFrame, root: str, day: DateLike, fmt: str = "parquet", by: str = PARTITION_COL) -> None:
     """Replace one day's folder with ``df`` (which may be empty: the day then ends empty)."""
     (
         df.drop(PARTITION_COL)
         .write.mode("overwrite")
         .format(fmt)
-        .save(day_folder(root, day))
+        .save(day_folder(root, day, by))
     )
 
 
@@ -100,10 +107,10 @@ def date_range(first: DateLike, last: DateLike) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def stored_days(spark: SparkSession, root: str) -> list[dt.date]:
+def stored_days(spark: SparkSession, root: str, by: str = PARTITION_COL) -> list[dt.date]:
     """Days that have a folder under ``root``."""
-    prefix = f"{PARTITION_COL}="
-    return sorted(as_date(n.removeprefix(prefix)) for n in files.child_dirs(spark, root) if re.match(rf"{prefix}\d{{4}}-\d\d-\d\d$", n))
+    prefix = f"{by}="
+    return sorted(as_date(n.removeprefix(prefix)) for n in files.child_dirs(spark, root) if re.match(rf"{re.escape(prefix)}\d{{4}}-\d\d-\d\d$", n))
 
 
 def write_days(
@@ -112,6 +119,7 @@ def write_days(
     fmt: str = "parquet",
     days: list[DateLike] | None = None,
     present: set[dt.date] | None = None,
+    by: str = PARTITION_COL,
 ) -> None:
     """Replace the day partitions present in ``df``; other days stay as they are.
 
@@ -128,17 +136,17 @@ def write_days(
         if kept:
             present = {r[0] for r in df.select(PARTITION_COL).distinct().collect()}
         (
-            rebalanced(df, PARTITION_COL)
+            rebalanced(df.withColumnRenamed(PARTITION_COL, by), by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COL)
+            .partitionBy(by)
             .format(fmt)
             .save(root)
         )
         blank = empty(spark, df.schema)
         for d in sorted({as_date(x) for x in days or []} - (present or set())):
-            if files.exists(spark, day_folder(root, d)):
-                write_day(blank, root, d, fmt)
+            if files.exists(spark, day_folder(root, d, by)):
+                write_day(blank, root, d, fmt, by)
     finally:
         if kept:
             df.unpersist()

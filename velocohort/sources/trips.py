@@ -44,46 +44,46 @@ def late_root(root: str) -> str:
     return root.rstrip("/") + "-late"
 
 
-def add_late(records: DataFrame, root: str, fmt: str = "parquet") -> None:
+def add_late(records: DataFrame, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> None:
     """Add raw ``records`` (with their ``file_name``) to the trip log ``root``."""
     (
-        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames(), "file_name"), PARTITION_COL)
+        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames(), "file_name").withColumnRenamed(PARTITION_COL, by), by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COL, "file_name")
+        .partitionBy(by, "file_name")
         .format(fmt)
         .save(late_root(root))
     )
 
 
-def read_log(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_log(spark: SparkSession, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
     """Every raw record of a day-partitioned trip log, late ones included."""
-    log = tables.read_all(spark, root, TRIP_RECORD, fmt)
+    log = tables.read_all(spark, root, TRIP_RECORD, fmt, by)
     if not files.exists(spark, late_root(root)):
         return log
-    return log.unionByName(tables.read_all(spark, late_root(root), TRIP_RECORD, fmt))
+    return log.unionByName(tables.read_all(spark, late_root(root), TRIP_RECORD, fmt, by))
 
 
-def read_day(spark: SparkSession, root: str, day, fmt: str = "parquet") -> DataFrame:
+def read_day(spark: SparkSession, root: str, day, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
     """Scanned trips filed under one day; a missing day folder gives zero typed rows."""
-    records = tables.read_day(spark, root, day, TRIP_RECORD, fmt)
-    if files.exists(spark, tables.day_folder(late_root(root), day)):
-        records = records.unionByName(tables.read_day(spark, late_root(root), day, TRIP_RECORD, fmt))
+    records = tables.read_day(spark, root, day, TRIP_RECORD, fmt, by)
+    if files.exists(spark, tables.day_folder(late_root(root), day, by)):
+        records = records.unionByName(tables.read_day(spark, late_root(root), day, TRIP_RECORD, fmt, by))
     return scan(records)
 
 
-def read_range(spark: SparkSession, root: str, first, last, fmt: str = "parquet") -> DataFrame:
+def read_range(spark: SparkSession, root: str, first, last, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
     """Scanned trips filed under ``first``..``last``; only those day folders are read."""
     days = F.col(PARTITION_COL).between(F.lit(tables.as_date(first)), F.lit(tables.as_date(last)))
-    return scan(read_log(spark, root, fmt).where(days))
+    return scan(read_log(spark, root, fmt, by).where(days))
 
 
-def append(records: DataFrame, root: str, fmt: str = "parquet") -> None:
+def append(records: DataFrame, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> None:
     """Append raw records to the trip log under each row's ``start_date`` folder."""
     (
-        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames()), PARTITION_COL)
+        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames()).withColumnRenamed(PARTITION_COL, by), by)
         .write.mode("append")
-        .partitionBy(PARTITION_COL)
+        .partitionBy(by)
         .format(fmt)
         .save(root)
     )
