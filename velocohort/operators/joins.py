@@ -17,10 +17,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SALT = "__salt"
+_SALT, _BUCKETS = "__salt", "__buckets"
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,11 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, partitions: int
     return HotKeys(salts, null_salts)
 
 
+def spread_nulls(spark: SparkSession) -> HotKeys:
+    """Only rows without a key are spread, over all shuffle partitions; needs no look at the data."""
+    return HotKeys(null_salts=int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def lookup_join(
     big: DataFrame,
     lookup: DataFrame,
@@ -76,23 +81,17 @@ def lookup_join(
         raise ValueError("lookup_join supports 'left' and 'inner'")
     if not hot:
         return big.join(lookup, key, how)
-    if hot.salts:
-        pairs = [F.lit(x) for kv in hot.salts.items() for x in kv]
-        n_salts = F.try_element_at(F.create_map(*pairs), F.col(key))
-    else:
-        n_salts = F.lit(None).cast("int")
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salt = (
-        F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(hot.null_salts)))
-        .when(n_salts.isNotNull(), F.pmod(row_hash, n_salts))
-        .otherwise(F.lit(0))
-        .cast("int")
-    )
-    big_s = big.withColumn(_SALT, salt)
-    lookup_s = lookup.withColumn(
-        _SALT,
-        F.explode(
-            F.when(n_salts.isNotNull(), F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(F.lit(0)))
-        ),
-    )
-    return big_s.join(lookup_s, [key, _SALT], how).drop(_SALT)
+    buckets = F.when(F.col(key).isNull(), F.lit(hot.null_salts)).otherwise(F.col(_BUCKETS))
+    big_s = _with_buckets(big, key, hot).withColumn(_SALT, F.pmod(row_hash, buckets).cast("int"))
+    lookup_s = _with_buckets(lookup, key, hot).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_BUCKETS) - 1)))
+    return big_s.drop(_BUCKETS).join(lookup_s.drop(_BUCKETS), [key, _SALT], how).drop(_SALT)
+
+
+def _with_buckets(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """``df`` with the number of salt buckets of its key; the table of hot keys is small by definition."""
+    if not hot.salts:
+        return df.withColumn(_BUCKETS, F.lit(1))
+    pairs = F.create_map(*[F.lit(x) for kv in hot.salts.items() for x in kv])
+    table = df.sparkSession.range(1).select(F.explode(pairs).alias(key, _BUCKETS))
+    return df.join(F.broadcast(table), key, "left").withColumn(_BUCKETS, F.coalesce(_BUCKETS, F.lit(1)))

@@ -31,6 +31,7 @@ from velocohort.functions.time import (
     age_days,
     floor_div,
 )
+from velocohort.operators.joins import lookup_join, spread_nulls
 from velocohort.operators.summary import daily_summary
 from velocohort.sources.schemas import HORIZONS, PARTITION_COL, RETENTION
 
@@ -219,7 +220,7 @@ def extend_stage(previous: DataFrame, returned: DataFrame, horizon: int) -> Data
         .distinct()
         .withColumn("__hit", F.lit(1))
     )
-    out = rows.join(hit, "user_id", "left").withColumn(
+    out = lookup_join(rows, hit, "user_id", hot=spread_nulls(rows.sparkSession)).withColumn(
         FLAG(horizon), F.coalesce(F.col("__hit"), F.lit(0)).cast("int")
     )
     return out.select(*RETENTION.fieldNames())
