@@ -88,18 +88,26 @@ class Sampler:
     def __call__(self, keys: np.ndarray, weights: np.ndarray, step: int = 1024) -> np.ndarray:
         """One 64-bit sample per seed from a non-empty weighted set."""
         best, found = np.full(len(self.seeds), np.inf, np.float32), np.zeros(len(self.seeds), np.uint64)
-        low, at = np.uint64(0xFFFF), np.arange(len(self.seeds))
+        at = np.arange(len(self.seeds))
         for i in range(0, len(keys), step):
             k, log_weight = keys[i : i + step], np.log(weights[i : i + step])
-            h = (k ^ self.seeds) * _MIX2
+            h = k ^ self.seeds
+            h *= _MIX2
             h ^= h >> np.uint64(31)
-            r = self.gamma[h & low]
-            shift = (h >> np.uint64(32) & low).astype(np.float32) / 65536
-            t = np.floor(log_weight / r + shift)
-            value = self.log_gamma[h >> np.uint64(16) & low] - r * (t - shift + 1)
+            draws = h.view(np.uint16).reshape(*h.shape, 4)
+            r, shift = self.gamma.take(draws[..., 0]), draws[..., 2] * np.float32(1 / 65536)
+            t = log_weight / r
+            t += shift
+            np.floor(t, out=t)
+            rest = t - shift
+            rest += 1
+            rest *= r
+            value = self.log_gamma.take(draws[..., 1])
+            value -= rest
             j = value.argmin(axis=1)
-            better = value[at, j] < best
-            best = np.where(better, value[at, j], best)
+            least = value[at, j]
+            better = least < best
+            best = np.where(better, least, best)
             found = np.where(better, (k[j] + t[at, j].astype(np.int64).view(np.uint64) * _MIX) * _MIX2, found)
         return found
 
