@@ -178,6 +178,86 @@ def test_license_rules_need_their_sentences_in_order(spark):
     assert found == {0: ["MIT"], 1: [], 2: ["Apache-2.0"], 3: [], 4: [], 5: []}
 
 
+GPL_HEADER = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+def test_official_license_texts_and_common_notices(spark):
+    expected = {
+        GPL_HEADER.format(":", ",", 3): "GPL-3.0-or-later",
+        GPL_HEADER.format(";", ";", 3): "GPL-3.0-or-later",
+        GPL_HEADER.format(";", ";", 2): "GPL-2.0-or-later",
+        GPL_HEADER.format(",", ",", 3): "GPL-3.0-or-later",
+        f"MIT License\n\nCopyright (c) 2020 A. Author\n\n{MIT_TEXT}": "MIT",
+        BSD_TEXT: "BSD-2-Clause",
+        BSD_TEXT + BSD_NAMES: "BSD-3-Clause",
+        ISC_TEXT: "ISC",
+        APACHE_HEADER: "Apache-2.0",
+        MPL_HEADER: "MPL-2.0",
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": "MIT",
+        "Released under the [MIT licence](https://opensource.org/licenses/MIT).": "MIT",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "The code is licensed under GPLv3+.": "GPL-3.0-or-later",
+        "# SPDX-License-Identifier: BSD-3-Clause\nimport os": "BSD-3-Clause",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0\nInternational License.": "CC-BY-4.0",
+        "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "It is free.\n\nDedicated to the public domain under CC0 1.0.": "CC0-1.0",
+    }
+    found = {r.doc_id: r.licenses for r in licenses.found_licenses(frame(spark, list(expected))).collect()}
+    assert found == {i: [name] for i, name in enumerate(expected.values())}
+    assert set(expected.values()) == {name for name, _ in licenses.RULES}
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [prose(40) + "." for _ in range(150)]
     bad = [" !! ".join(prose(20).upper().split()) for _ in range(150)]

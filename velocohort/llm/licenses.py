@@ -14,51 +14,68 @@ from pyspark.sql import functions as F
 
 from velocohort.llm.common import documents
 
-#: Identifier of each known sentence, as it reads after normalisation.
+#: Identifier of each known sentence of a licence or header, as :data:`SENTENCE_END` cuts it and as it reads after normalisation.
 SENTENCES = {
-    "mit-notice": "released under the mit license",
-    "mit-notice-2": "licensed under the mit license",
     "mit-title": "the mit license",
     "mit-title-2": "mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-keep": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-notice-2": "licensed under the apache license version 2 0 the license",
-    "apache-comply": "you may not use this file except in compliance with the license",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl3-notice-2": "licensed under the gnu general public license version 3",
-    "gpl2-notice": "this work is licensed under the gnu general public license version 2",
-    "gpl-redistribute": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "isc-grant-2": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "gpl3-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3-or-later": "either version 3 of the license or at your option any later version",
+    "gpl2-or-later": "either version 2 of the license or at your option any later version",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
-    "cc0-notice": "dedicated to the public domain under cc0 1 0",
+}
+
+#: How one-line notices name a licence, after "licensed under" or words to that effect.
+NOTICES = {
+    "mit-notice": ["mit license", "mit"],
+    "isc-notice": ["isc license", "isc"],
+    "apache-notice": ["apache license version 2 0", "apache license version 2 0 the license", "apache license 2 0", "apache license v2 0", "apache 2 0 license", "apache 2 0"],
+    "gpl3-notice": ["gnu general public license version 3", "gnu general public license v3 0", "gnu general public license v3", "gnu gpl version 3", "gnu gplv3", "gpl version 3", "gplv3", "gpl 3 0", "gpl 3 0 only"],
+    "gpl3-later-notice": ["gnu general public license version 3 or later", "gnu general public license v3 0 or later", "gnu gplv3 or later", "gplv3 or later", "gpl 3 0 or later"],
+    "gpl2-notice": ["gnu general public license version 2", "gnu general public license v2 0", "gnu general public license v2", "gnu gpl version 2", "gnu gplv2", "gpl version 2", "gplv2", "gpl 2 0", "gpl 2 0 only"],
+    "gpl2-later-notice": ["gnu general public license version 2 or later", "gnu general public license v2 0 or later", "gnu gplv2 or later", "gplv2 or later", "gpl 2 0 or later"],
+    "mpl-notice-2": ["mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0", "mpl 2 0"],
+    "bsd3-notice": ["bsd 3 clause license", "bsd 3 clause", "3 clause bsd license"],
+    "bsd2-notice": ["bsd 2 clause license", "bsd 2 clause", "2 clause bsd license"],
+    "cc-by-nc-notice": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
+    "cc-by-notice": ["cc by 4 0", "creative commons attribution 4 0 international license"],
+    "cc-by-sa-notice": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
+    "cc0-notice": ["cc0 1 0", "cc0 1 0 universal"],
 }
 
 #: Sentence identifiers that, in this order, make up each licence; several rules may name one licence.
 RULES = [
     ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-2"]),
     ("MIT", ["mit-grant", "mit-keep", "as-is"]),
     ("MIT", ["mit-title", "mit-grant"]),
     ("MIT", ["mit-title-2", "mit-grant"]),
+    ("ISC", ["isc-notice"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-2"]),
     ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-notice-2", "apache-comply"]),
     ("GPL-3.0", ["gpl3-notice"]),
-    ("GPL-3.0", ["gpl3-notice-2"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-hope"]),
+    ("GPL-3.0-or-later", ["gpl3-later-notice"]),
+    ("GPL-3.0-or-later", ["gpl3-redistribute"]),
+    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl3-or-later"]),
     ("GPL-2.0", ["gpl2-notice"]),
+    ("GPL-2.0-or-later", ["gpl2-later-notice"]),
+    ("GPL-2.0-or-later", ["gpl2-redistribute"]),
+    ("GPL-2.0-or-later", ["gpl-redistribute", "gpl2-or-later"]),
     ("MPL-2.0", ["mpl-notice"]),
+    ("MPL-2.0", ["mpl-notice-2"]),
+    ("BSD-3-Clause", ["bsd3-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["bsd2-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
@@ -68,14 +85,25 @@ RULES = [
 #: Rules that a longer one contains and replaces.
 REPLACED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 
-#: Sentences end at a mark before white space, and at blank or list lines; "2.0" and wrapped lines stay whole.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*(?:\n|[-*•]|\d+[.)]|\(\w\))\s*"
+#: Sentences end at a mark before white space, and at blank or list lines; "2.0", "v. 2.0" and wrapped lines stay whole.
+SENTENCE_END = r"(?<=[.!?:;])(?<!\b[Vv]\.)\s+|\n\s*(?:\n|[-*•]|\d+[.)]|\(\w\))\s*"
+
+
+#: What may stand before and after the name of a licence in a notice, normalised.
+NOTICE_START = (
+    r"^(?:spdx license identifier|(?:(?:this|the|all|our)(?: \w+){1,3} (?:is|are) )?"
+    r"(?:licensed|released|distributed|published|available|made available|dedicated to the public domain|marked)"
+    r" (?:under|with)(?: the terms of)?)(?: the| an?)? "
+)
+NOTICE_REST = r" see (?:the )?(?:\w+ )?(?:license|copying)\b.*$"
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case, American spelling, words only, one space between them."""
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")
-    return F.trim(F.regexp_replace(words, "licence", "license"))
+    """Lower case, American spelling, words only, one space between them; notices all start with "licensed under"."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(sentence), r"https?://\S+", " "), r"(?<=\d)\+", " or later ")
+    words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    words = F.regexp_replace(F.regexp_replace(words, "licence", "license"), r"^(?:\w+ ){1,6}is free software (?=you can )", "")
+    return F.regexp_replace(F.regexp_replace(words, NOTICE_START, "licensed under "), NOTICE_REST, "")
 
 
 def recognised(text: Column) -> Column:
@@ -84,7 +112,9 @@ def recognised(text: Column) -> Column:
     Lines are looked up as well as sentences, for notices between lines without
     full stops; only parts that hold a word of every licence sentence are normalised.
     """
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
+    sentences = {sentence: name for name, sentence in SENTENCES.items()}
+    sentences |= {f"licensed under {title}": name for name, titles in NOTICES.items() for title in titles}
+    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
     telling = r"(?i)licen[sc]e|permi|warrant|software|redistribut|public domain|contributors"
 
     def names(parts: Column) -> Column:
