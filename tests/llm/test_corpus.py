@@ -258,6 +258,20 @@ def test_official_license_texts_and_common_notices(spark):
     assert set(expected.values()) == {name for name, _ in licenses.RULES}
 
 
+def test_licenses_in_sentences_and_on_lines_are_united(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    comment = "/*\n" + "\n".join(f" * {line}" for line in GPL_HEADER.format(":", ",", 3).splitlines()) + "\n */"
+    texts = {
+        f"A story. Released under the MIT License. More.\n{notice}\nEnd": ["Apache-2.0", "MIT"],
+        f"{MIT_TEXT}\nParts\n{notice}\nEnd": ["Apache-2.0", "MIT"],
+        "A story. Dedicated to the public\ndomain under CC0 1.0. More.": ["CC0-1.0"],
+        "Released under CC BY 4.0.": ["CC-BY-4.0"],
+        comment: ["GPL-3.0-or-later"],
+    }
+    found = {r.doc_id: r.licenses for r in licenses.found_licenses(frame(spark, list(texts))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [prose(40) + "." for _ in range(150)]
     bad = [" !! ".join(prose(20).upper().split()) for _ in range(150)]

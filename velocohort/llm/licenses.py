@@ -106,34 +106,42 @@ def normalised(sentence: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(words, NOTICE_START, "licensed under "), NOTICE_REST, "")
 
 
+#: Texts and parts without any of these words hold no licence sentence.
+TELLING = r"(?i)licen[sc]|redistribut|permission|public\s+domain|cc0|\bunder\s+(?:the\s+terms\s+of\s+)?(?:the\s+)?(?:mit|isc|apache|gnu|gpl|mpl|bsd|cc)"
+#: Marks that open the lines of a comment.
+COMMENT = r"(?m)^[ \t]*(?:/?\*+/?|#+|//+|--+|;+|%+|>+)[ \t]?"
+
+
 def recognised(text: Column) -> Column:
-    """Identifiers of the licence sentences of a text, in order.
+    """Identifiers of the licence sentences of a text, in order, for each way to cut it.
 
-    Lines are looked up as well as sentences, for notices between lines without
-    full stops; only parts that hold a word of every licence sentence are normalised.
+    Texts are cut into sentences, into sentences without the marks of comments around
+    them, and into lines, for notices between lines without full stops. Only parts
+    that may hold a licence sentence are normalised.
     """
     sentences = {sentence: name for name, sentence in SENTENCES.items()}
     sentences |= {f"licensed under {title}": name for name, titles in NOTICES.items() for title in titles}
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    telling = r"(?i)licen[sc]e|permi|warrant|software|redistribut|public domain|contributors"
 
     def names(parts: Column) -> Column:
-        likely = F.filter(parts, lambda p: p.rlike(telling))
+        likely = F.filter(parts, lambda p: p.rlike(f"{TELLING}|warrant"))
         return F.filter(F.transform(likely, lambda p: F.try_element_at(known, normalised(p))), lambda n: n.isNotNull())
 
-    lines, sentences = names(F.split(text, r"\n")), names(F.split(text, SENTENCE_END))
-    return F.when(F.size(sentences) >= F.size(lines), sentences).otherwise(lines)
+    cuts = F.array(F.split(text, SENTENCE_END), F.split(F.regexp_replace(text, COMMENT, ""), SENTENCE_END), F.split(text, r"\n"))
+    return F.transform(cuts, names)
 
 
 def found_licenses(docs: DataFrame) -> DataFrame:
-    """doc_id, licenses (sorted, distinct) and sentences (identifiers in order) for every row of ``docs``.
+    """doc_id, licenses (sorted, distinct) and sentences (distinct identifiers) for every row of ``docs``.
 
-    Both lists are empty for texts without licence sentences, and for missing texts.
+    A licence is found where any way to cut the text shows its sentences in order. Both
+    lists are empty for texts without licence sentences, and for missing texts.
     """
-    rows = documents(docs).select("doc_id", F.when(F.col("text").rlike("(?i)licen[sc]|redistribut|permission|public domain"), recognised(F.col("text"))).alias("names"))
-    rows = rows.select("doc_id", F.coalesce("names", F.array().cast("array<string>")).alias("sentences"))
-    order = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    matched = F.array_compact(F.array(*[F.when(order.contains(f" {' '.join(names)} "), F.lit(name)) for name, names in RULES]))
+    rows = documents(docs).select("doc_id", F.when(F.col("text").rlike(TELLING), recognised(F.col("text"))).alias("cuts"))
+    rows = rows.select("doc_id", F.coalesce("cuts", F.array().cast("array<array<string>>")).alias("cuts"))
+    order = F.array_join(F.transform("cuts", lambda names: F.concat(F.lit(" "), F.array_join(names, " "), F.lit(" "))), "|")
+    rows = rows.select("doc_id", F.array_distinct(F.flatten("cuts")).alias("sentences"), order.alias("order"))
+    matched = F.array_compact(F.array(*[F.when(F.col("order").contains(f" {' '.join(names)} "), F.lit(name)) for name, names in RULES]))
     for part, whole in REPLACED_BY.items():
         matched = F.when(F.array_contains(matched, whole), F.array_remove(matched, part)).otherwise(matched)
     return rows.select("doc_id", F.array_sort(F.array_distinct(matched)).alias("licenses"), "sentences")
