@@ -178,6 +178,19 @@ def test_license_rules_need_their_sentences_in_order(spark):
     assert found == {0: ["MIT"], 1: [], 2: ["Apache-2.0"], 3: [], 4: [], 5: []}
 
 
+def test_account_and_card_numbers_of_every_length_are_replaced(spark):
+    # Numbers made up for the test.
+    whole = [f"{countries[:2]}12{'ABCD' + '7305918264' * 3:.{length - 4}}" for length, countries in privacy.ACCOUNT_LENGTHS.items()]
+    whole += ["DE89370400440532013000", "ZZ12ABCD73059182647"]
+    grouped = [" ".join(n[i : i + 4] for i in range(0, len(n), 4)) for n in whole]
+    numbers = [*whole, *grouped, "378282246310005", "3782 822463 10005", "3782-822463-10005", "3056 930902 5904"]
+    found = {r.doc_id: r for r in privacy.replaced(frame(spark, [f"Pay {n} OK, now" for n in numbers]), "key").collect()}
+    for i, number in enumerate(numbers):
+        new = re.fullmatch("Pay (.*) OK, now", found[i].text)[1]
+        assert found[i].n_replaced == 1 and len(new) == len(number) and number[-5:] != new[-5:], (number, new)
+        assert re.sub(r"\w", "x", new) == re.sub(r"\w", "x", number)
+
+
 GPL_HEADER = """    This program is free software{} you can redistribute it and/or modify
     it under the terms of the GNU General Public License as published by
     the Free Software Foundation{} either version {} of the License, or
