@@ -131,6 +131,16 @@ def test_near_groups_equal_brute_force(spark):
     assert near.without_near_copies(docs).count() == len(set(root))
 
 
+def test_texts_under_a_repeated_id_are_judged_one_by_one(spark):
+    copied, near_copy, *alone = prose(60), prose(100), prose(60), prose(60), prose(60)
+    rows = [(1, copied), (2, copied), (2, alone[0]), (3, alone[1]), (3, alone[2]), (3, alone[2]), (4, near_copy), (None, "x")]
+    docs = frame(spark, [t for _, t in rows], [i for i, _ in rows])
+    assert sorted((r.doc_id or 0, r.text) for r in exact.without_copies(docs).collect()) == sorted({(i or 0, t) for i, t in rows} - {(2, copied)})
+    close = frame(spark, [*(t for _, t in rows), near_copy + " end"], [*(i for i, _ in rows), 3])
+    left = sorted((r.doc_id or 0, r.text) for r in near.without_near_copies(close).collect())
+    assert left == sorted({(i or 0, t) for i, t in rows} - {(2, copied), (4, near_copy)} | {(3, near_copy + " end")})
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     rng, sampler = np.random.default_rng(1), near.Sampler(2048)
     keys = rng.integers(0, 1 << 63, 300, np.uint64)

@@ -70,19 +70,40 @@ def marked(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     return joined.select(*rows.columns, found.alias("__maybe"))
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``, and with one row for each repeated doc_id.
+def _told_apart(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` with a column ``__row`` that differs for all rows with an id, and one row of those equal in id and text.
 
-    Rows without an id all stay.
+    It is a hash of id and text for the ids in ``repeated``, and else the doc_id.
+    """
+    rows = marked(docs, repeated, "doc_id")
+    maybe = rows.where("__maybe").select(docs.columns)
+    single = rows.where("not __maybe").select(docs.columns).unionByName(maybe.join(repeated, "doc_id", "left_anti").select(docs.columns))
+    several = maybe.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return single.withColumn("__row", F.col("doc_id")).unionByName(several.withColumn("__row", F.xxhash64("doc_id", "text")))
+
+
+def one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """``docs`` with the row of the smallest doc_id of each group, all columns unchanged; rows without an id all stay.
+
+    ``groups`` maps documents to rows of doc_id, kept and the column ``group``. Where
+    an id repeats, each of its texts is passed under a number of its own, so that
+    every row is judged by its own text.
     """
-    dropped = staged(dropped.select("doc_id"), "dropped")
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = staged(repeated, "repeated")
-    rows = marked(docs, dropped.union(repeated), "doc_id")
-    rest = rows.where("__maybe").select(docs.columns).join(dropped, "doc_id", "left_anti")
-    single = rest.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    first = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return rows.where("not __maybe").select(docs.columns).unionByName(single).unionByName(first)
+    if repeated.isEmpty():
+        rows = docs.withColumn("__row", F.col("doc_id"))
+        dropped = groups(docs).where("not kept and doc_id is not null").select(F.col("doc_id").alias("__row"))
+    else:
+        rows = _told_apart(docs, repeated)
+        found = groups(rows.select(F.col("__row").alias("doc_id"), "text")).where("doc_id is not null")
+        found = staged(found.select(F.col("doc_id").alias("__row"), F.col(group).alias("group")), "groups")
+        least = found.join(rows.select("__row", "doc_id"), "__row").groupBy("group").agg(F.min(F.struct("doc_id", "__row")).alias("least"))
+        dropped = found.join(least.select("least.__row"), "__row", "left_anti").select("__row")
+    dropped = staged(dropped, "dropped")
+    rows = marked(rows, dropped, "__row")
+    rest = rows.where("__maybe").join(dropped, "__row", "left_anti").select(docs.columns)
+    return rows.where("not __maybe").select(docs.columns).unionByName(rest)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocohort.llm.common import documents, without_ids
+from velocohort.llm.common import documents, one_of_each
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -44,6 +44,4 @@ def duplicate_groups(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of equal texts, all columns unchanged."""
-    groups = duplicate_groups(docs)
-    # Of an id that repeats with different texts, any text that stays keeps the id.
-    return without_ids(docs, groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept"))
+    return one_of_each(docs, duplicate_groups, "keep_id")

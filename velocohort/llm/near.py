@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocohort.llm.common import components, documents, map_batches, marked, staged, without_ids
+from velocohort.llm.common import components, documents, map_batches, marked, one_of_each, staged
 
 BANDS, ROWS = 16, 4
 WORDS = 5
@@ -224,4 +224,4 @@ def near_duplicate_groups(docs: DataFrame, block: int = 4096) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns unchanged; rows without an id stay."""
-    return without_ids(docs, near_duplicate_groups(docs).where("not kept"))
+    return one_of_each(docs, near_duplicate_groups, "group_id")
