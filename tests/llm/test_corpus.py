@@ -163,6 +163,13 @@ def test_secrets_are_exposed_or_shared(spark):
     assert masked == dict(enumerate(texts)) | {0: 'Password: "[secret]" x', 6: "é [secret] [secret]"}
 
 
+def test_secrets_of_rows_without_an_id_are_masked(spark):
+    # Credentials made up for the test.
+    texts = ['password: "s3cr3tValue99" x', "token=otherValue77 y", "no secret", None]
+    masked = credentials.masked(frame(spark, texts, [None, None, None, None]))
+    assert {r.text for r in masked.collect()} == {'password: "[secret]" x', "token=[secret] y", "no secret", None}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # People and numbers made up for the test.
     texts = ["Mail ann.lee@corp.example or +1 (427) 555-5262.", "ann.lee@corp.example again; Mrs. Ann Lee, г-н Иванов", "10.20.30.40 4111 1111 1111 1111", "no data 12", None, ""]

@@ -132,14 +132,15 @@ def masked(docs: DataFrame, owner: str = "source", mask: str = "[secret]") -> Da
     """``docs`` with every exposed secret replaced by ``mask``; copied examples stay as they are.
 
     Only the secret itself is replaced, not the name it is given to. All rows and
-    all other columns stay. Rows without an id are not changed; in rows that repeat
-    an id, only a span that holds a secret in that row's own text is replaced.
+    all other columns stay. Rows without an id are told apart by a hash of their text;
+    only a span that holds a secret in a row's own text is replaced.
     """
-    scanned = staged(scan(docs, owner), "secrets")
+    keyed = docs.withColumn("__key", F.coalesce("doc_id", F.xxhash64("text")))
+    scanned = staged(scan(keyed.withColumn("doc_id", F.col("__key")), owner), "secrets")
     exposed = (
         judged(scanned)
-        .where("exposed and doc_id is not null")
-        .groupBy("doc_id")
+        .where("exposed")
+        .groupBy(F.col("doc_id").alias("__key"))
         .agg(F.collect_set("secret").alias("__secrets"))
     )
     exposed = staged(exposed, "exposed")
@@ -156,8 +157,8 @@ def masked(docs: DataFrame, owner: str = "source", mask: str = "[secret]") -> Da
             done = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
             yield done.drop_columns(["__secrets"])
 
-    rows = marked(docs, exposed, "doc_id")
-    rest = rows.where("__maybe").select(docs.columns)
-    changed = rest.join(exposed, "doc_id").select(*docs.columns, "__secrets").mapInArrow(replace, docs.schema)
-    same = rest.join(exposed, "doc_id", "left_anti").select(docs.columns)
+    rows = marked(keyed, exposed, "__key")
+    rest = rows.where("__maybe").select(keyed.columns)
+    changed = rest.join(exposed, "__key").select(*docs.columns, "__secrets").mapInArrow(replace, docs.schema)
+    same = rest.join(exposed, "__key", "left_anti").select(docs.columns)
     return rows.where("not __maybe").select(docs.columns).unionByName(same).unionByName(changed)
