@@ -195,6 +195,20 @@ def test_license_rules_need_their_sentences_in_order(spark):
     assert found == {0: ["MIT"], 1: [], 2: ["Apache-2.0"], 3: [], 4: [], 5: []}
 
 
+def test_mentions_of_one_entity_share_a_surrogate(spark):
+    # People and numbers made up for the test.
+    texts = ["Mrs. Ann Lee", "Mrs. Lee", "Miss Ann Lee", "Mr. Lee", "Mrs. Cara Lee", "4111 1111 1111 1111", "4111111111111111",
+             "Ann.Lee@Corp.example", "ann.lee@corp.example", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "427-555-5262", "(427) 555 5262"]
+    new = [r.text for r in privacy.replaced(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    title, given, family = new[0].split(" ")
+    assert new[1:4] == [f"{title} {family}", f"Miss {given} {family}", f"Mr. {family}"]
+    assert new[4].split(" ")[2] == family and new[4] != new[0]
+    assert new[5].replace(" ", "") == new[6] and new[7] == new[8] and new[9].replace(" ", "") == new[10]
+    assert re.sub(r"\D", "", new[11]) == re.sub(r"\D", "", new[12]) and re.fullmatch(r"\(\d{3}\) \d{3} \d{4}", new[12])
+    people = spark.range(300).selectExpr("concat('Mrs. N', translate(id, '0123456789', 'abcdefghij'), ' Lee') as value")
+    assert privacy.surrogates(people, "key").select("surrogate").distinct().count() == 300
+
+
 def test_account_and_card_numbers_of_every_length_are_replaced(spark):
     # Numbers made up for the test.
     whole = [f"{countries[:2]}12{'ABCD' + '7305918264' * 3:.{length - 4}}" for length, countries in privacy.ACCOUNT_LENGTHS.items()]

@@ -2,10 +2,12 @@
 
 E-mail addresses, network addresses, phone, payment card, social security and bank
 account numbers, and names after a title are found in every text and replaced.
-A surrogate depends on a secret key and on the value, so one value gets the same
-surrogate in every document; it keeps the value's kind, length and punctuation, and
-for names the title, gender and script. Surrogates are checked over the whole
-corpus: two values never share one, and none is a value that occurs itself.
+A surrogate depends on a secret key and on the entity that a value names, so it is
+the same in every document and however the value is written: numbers with or without
+spaces, addresses in any case, a person with or without the given name. It keeps the
+value's kind, length and punctuation, and for names the title, gender and script.
+Surrogates are checked over the whole corpus: two entities never share one, and none
+is an entity that occurs itself.
 """
 
 from __future__ import annotations
@@ -101,55 +103,97 @@ def _card(value: Column, noise: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(value: Column, noise: Column, attempt: int) -> Column:
-    """Title, then a given name of the same gender where there was one, then an invented family name."""
+def _entities(value: Column) -> tuple[Column, Column]:
+    """What a value names in plain form, and for a full name also the person.
+
+    Names give "family:" and the family name, and "male:" or "female:" and the full
+    name, in lower case; numbers lose their punctuation, addresses their capitals.
+    """
     words = F.split(value, " ")
-    male = F.regexp_replace(words[0], r"\.$", "").isin(*MALE)
+    is_name = value.rlike(f"^{PATTERNS['name']}$")
+    gender = F.when(F.regexp_replace(words[0], r"\.$", "").isin(*MALE), "male:").otherwise("female:")
+    entity = (
+        F.when(value.contains("@"), F.lower(value))
+        .when(is_name, F.concat(F.lit("family:"), F.lower(F.element_at(words, -1))))
+        .when(value.rlike(f"^{PATTERNS['address']}$"), value)
+        .otherwise(F.regexp_replace(value, r"[^\p{L}\p{N}+]", ""))
+    )
+    return entity, F.when(is_name & (F.size(words) > 2), F.concat(gender, F.lower(F.concat_ws(" ", words[1], F.element_at(words, -1)))))
+
+
+def _named(entity: Column, noise: Column, attempt: int) -> Column:
+    """An invented family name, or a given name of the same gender before the family name it belongs to."""
+
+    def invented(script: str, first: int, syllables: int) -> Column:
+        return F.concat(F.lit(""), *[_picked(SYLLABLES[script], F.substring(noise, i, 1)) for i in range(first, first + syllables)])
 
     def named(script: str) -> Column:
-        given = F.when(male, _picked(GIVEN["male", script], F.substring(noise, 1, 1))).otherwise(
+        given = F.when(entity.startswith("male:"), _picked(GIVEN["male", script], F.substring(noise, 1, 1))).otherwise(
             _picked(GIVEN["female", script], F.substring(noise, 1, 1))
         )
-        family = F.initcap(F.concat(*[_picked(SYLLABLES[script], F.substring(noise, i, 1)) for i in range(2, 6 + attempt)]))
-        return F.when(F.size(words) > 2, F.concat_ws(" ", words[0], given, family)).otherwise(F.concat_ws(" ", words[0], family))
+        # Given names are few: where a family has more, syllables are added.
+        person = F.concat(F.substring_index(entity, ":", 1), F.lit(":"), F.lower(given), invented(script, 2, attempt and attempt + 1), F.lit(" "), F.substring_index(entity, " ", -1))
+        return F.when(entity.startswith("family:"), F.concat(F.lit("family:"), invented(script, 2, 4 + attempt))).otherwise(person)
 
-    return F.when(value.rlike(r" .*\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
+    return F.when(entity.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
 
-def surrogate(value: Column, key: str, attempt: int = 0) -> Column:
-    """The surrogate of one value; another ``attempt`` gives another surrogate."""
-    seed = F.concat(F.lit(f"{key}:{attempt}:"), value)
+def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
+    """The surrogate of one entity, in plain form too; another ``attempt`` gives another surrogate."""
+    seed = F.concat(F.lit(f"{key}:{attempt}:"), entity)
     noise = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit(":")), 256))
     octets = [(F.conv(F.substring(noise, 1 + 4 * i, 4), 16, 10).cast("int") % 223 + 1).cast("string") for i in range(4)]
-    user = F.concat(_kept_format(F.substring_index(value, "@", 1), noise), F.translate(F.substring(noise, 120, 6), "0123456789abcdef", LETTERS["latin"]))
+    user = F.concat(_kept_format(F.substring_index(entity, "@", 1), noise), F.translate(F.substring(noise, 120, 6), "0123456789abcdef", LETTERS["latin"]))
+    return (
+        F.when(entity.contains("@"), F.concat(user, F.lit("@example."), F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), F.length(entity) % 3 + 1)))
+        .when(entity.contains(":"), _named(entity, noise, attempt))
+        .when(entity.rlike(f"^{PATTERNS['address']}$"), F.concat_ws(".", *octets))
+        .when(entity.rlike(f"^{PATTERNS['card']}$"), _card(entity, noise))
+        .when(entity.rlike(r"^(\+\d|[A-Z]{2}\d)"), F.concat(F.substring(entity, 1, 2), _kept_format(F.substring(entity, F.lit(3), F.length(entity)), noise)))
+        .otherwise(_kept_format(entity, noise))
+    )
+
+
+def _written_like(value: Column, new: Column, person: Column) -> Column:
+    """The plain surrogate ``new`` (and that of the ``person``) in the format of ``value``."""
+    chars = F.split(F.regexp_replace(new, r"\+", ""), "")
+
+    def laid(char: Column, i: Column) -> Column:
+        before = F.length(F.regexp_replace(F.substring(value, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
+        return F.when(char.rlike(r"[\p{L}\p{N}]"), F.get(chars, before)).otherwise(char)
+
+    given = F.initcap(F.substring_index(F.substring_index(person, ":", -1), " ", 1))
     return (
-        F.when(value.contains("@"), F.concat(user, F.lit("@example."), F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), F.length(value) % 3 + 1)))
-        .when(value.rlike(f"^{PATTERNS['address']}$"), F.concat_ws(".", *octets))
-        .when(value.rlike(f"^{PATTERNS['card']}$"), _card(value, noise))
-        .when(value.rlike(f"^{PATTERNS['name']}$"), _name(value, noise, attempt))
-        .when(value.rlike(r"^(\+\d|[A-Z]{2}\d)"), F.concat(F.substring(value, 1, 2), _kept_format(F.substring(value, F.lit(3), F.length(value)), noise)))
-        .otherwise(_kept_format(value, noise))
+        F.when(new.contains("@"), F.when(value == F.upper(value), F.upper(new)).otherwise(new))
+        .when(new.startswith("family:"), F.concat_ws(" ", F.substring_index(value, " ", 1), given, F.initcap(F.substring_index(new, ":", -1))))
+        .when(value.rlike(f"^{PATTERNS['address']}$"), new)
+        .otherwise(F.array_join(F.transform(F.split(value, ""), laid), ""))
     )
 
 
 def surrogates(values: DataFrame, key: str, attempts: int = 40) -> DataFrame:
-    """A distinct surrogate for each distinct ``value``: rows (value, surrogate).
+    """A surrogate for each distinct ``value``: rows (value, surrogate), alike for values that name one entity.
 
-    Of values that draw one surrogate, the smallest gets it and the others draw
-    again; so do values that draw a value of the corpus.
+    Of entities that draw one surrogate, the smallest gets it and the others draw
+    again; so do entities that draw an entity of the corpus.
     """
-    values = staged(values.select("value").distinct(), "values")
-    taken, left = None, values
+    entity, person = _entities(F.col("value"))
+    values = staged(values.select("value").distinct().select("value", entity.alias("entity"), person.alias("person")), "values")
+    entities = values.select(F.explode(F.array_compact(F.array("entity", "person"))).alias("entity")).distinct()
+    entities = staged(entities, "entities")
+    taken, left = None, entities
     for attempt in range(attempts):
-        drawn = left.select("value", surrogate(F.col("value"), key, attempt).alias("surrogate"))
-        won = drawn.groupBy("surrogate").agg(F.min("value").alias("value"))
-        won = won.join(values.withColumnRenamed("value", "surrogate"), "surrogate", "left_anti")
+        drawn = left.select("entity", surrogate(F.col("entity"), key, attempt).alias("surrogate"))
+        won = drawn.groupBy("surrogate").agg(F.min("entity").alias("entity"))
+        won = won.join(entities.withColumnRenamed("entity", "surrogate"), "surrogate", "left_anti")
         if taken is not None:
             won = won.join(taken, "surrogate", "left_anti").unionByName(taken)
-        taken = staged(won.select("value", "surrogate"), "surrogates")
-        left = values.join(taken, "value", "left_anti")
+        taken = staged(won.select("entity", "surrogate"), "surrogates")
+        left = entities.join(taken, "entity", "left_anti")
         if left.isEmpty():
-            return taken
+            people = taken.select(F.col("entity").alias("person"), F.col("surrogate").alias("new_person"))
+            found = values.join(taken, "entity").join(people, "person", "left")
+            return found.select("value", _written_like(F.col("value"), F.col("surrogate"), F.col("new_person")).alias("surrogate"))
     raise ValueError(f"no free surrogates left after {attempts} attempts")
 
 
