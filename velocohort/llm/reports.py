@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, folder)``, reads whole tables and returns a
 DataFrame. Folders hold ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding, label).
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and ``embeddings``
+(vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -12,7 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocohort.llm import credentials, exact, lattice, licenses, near, packing, privacy, quality, tokens, vectors
+from velocohort.llm import (
+    clusters,
+    credentials,
+    exact,
+    fingerprints,
+    lattice,
+    licenses,
+    near,
+    packing,
+    privacy,
+    quality,
+    resampling,
+    tokens,
+    vectors,
+)
 from velocohort.sources.files import join
 
 
@@ -92,3 +107,18 @@ def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and connected component of every embedding vector."""
     return vectors.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited text and to the next document."""
+    return fingerprints.edit_likeness(table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's resemblance to the benchmark's texts, and the tenth drawn by it."""
+    return resampling.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding vector, its distance to the centroid, and the clusters' figures."""
+    return clusters.clustered(table(spark, folder, "embeddings"))
