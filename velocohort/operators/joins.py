@@ -3,7 +3,7 @@
 A plain shuffle join sends every row of a key to one task, so a shared
 walk-up account (or the NULL rider) becomes one straggler. Here the few keys
 that hold a large share of the big side are found first (a partial-combined
-count, so cheap). Each hot key gets a number of salt buckets proportional to
+count, so cheap; or counts that an earlier aggregate took along). Each hot key gets a number of salt buckets proportional to
 its row count, so every bucket carries about one average partition's worth of
 rows; its lookup row is replicated once per bucket and its big-side rows are
 spread over the buckets by a hash of the row. NULL keys never match, so they
@@ -35,7 +35,12 @@ class HotKeys:
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, partitions: int | None = None) -> HotKeys:
-    """Keys holding at least ``min_share`` of the rows of ``df``, with their salt counts.
+    """Keys holding at least ``min_share`` of the rows of ``df``, with their salt counts."""
+    return hot_counts(df.groupBy(key).count(), key, "count", min_share, partitions)
+
+
+def hot_counts(counts: DataFrame, key: str, n: str, min_share: float = 0.001, partitions: int | None = None) -> HotKeys:
+    """As :func:`hot_keys`, from the number of rows ``n`` of every key, where an aggregate took it along.
 
     At most ``1 / min_share`` keys can qualify, which bounds what reaches the
     driver and what gets replicated. ``partitions`` (default: the session's
@@ -43,22 +48,12 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.001, partitions: int
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = df.count()
-    if total == 0:
-        return HotKeys()
+    parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = counts.agg(F.sum(n)).first()[0] or 0
     per_bucket = max(1, total // parts)
-    threshold = max(1, math.ceil(total * min_share))
-    rows = df.groupBy(key).count().where(F.col("count") >= threshold).collect()
-    salts, null_salts = {}, 1
-    for k, n in rows:
-        s = max(1, min(parts, math.ceil(n / per_bucket)))
-        if k is None:
-            null_salts = s
-        elif s > 1:
-            salts[k] = s
-    return HotKeys(salts, null_salts)
+    rows = counts.where(F.col(n) >= max(1, math.ceil(total * min_share))).select(key, n).collect()
+    salts = {k: min(parts, math.ceil(size / per_bucket)) for k, size in rows}
+    return HotKeys({k: s for k, s in salts.items() if k is not None and s > 1}, salts.get(None, 1))
 
 
 def spread_nulls(spark: SparkSession) -> HotKeys:

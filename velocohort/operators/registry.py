@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocohort.functions.time import PARSE_INSTANT_SQL
+from velocohort.sources.schemas import PARTITION_COL
 
 
 def first_seen_from_trips(trips: DataFrame) -> DataFrame:
@@ -16,6 +19,17 @@ def first_seen_from_trips(trips: DataFrame) -> DataFrame:
     return trips.groupBy("user_id").agg(F.min("start_timestamp").alias("first_timestamp"))
 
 
+def first_seen_by_day(trips: DataFrame) -> DataFrame:
+    """As :func:`first_seen_from_trips` for each filed day (start_date) on its own."""
+    return trips.groupBy(PARTITION_COL, "user_id").agg(F.min("start_timestamp").alias("first_timestamp"))
+
+
+def earliest(*registries: DataFrame) -> DataFrame:
+    """One row per rider over all ``registries`` (user_id, first_timestamp): the earliest instant wins."""
+    rows = reduce(DataFrame.unionByName, [r.select("user_id", "first_timestamp") for r in registries])
+    return rows.groupBy("user_id").agg(F.min("first_timestamp").alias("first_timestamp"))
+
+
 def merge(registry: DataFrame, trips: DataFrame) -> DataFrame:
     """Fold trips into a registry: one row per rider, the earliest instant wins.
 
@@ -23,13 +37,7 @@ def merge(registry: DataFrame, trips: DataFrame) -> DataFrame:
     day, or merging days in any order, gives the same rows; no rider's time
     ever rises and no rider disappears.
     """
-    candidates = trips.select("user_id", F.col("start_timestamp").alias("first_timestamp"))
-    return (
-        registry.select("user_id", "first_timestamp")
-        .unionByName(candidates)
-        .groupBy("user_id")
-        .agg(F.min("first_timestamp").alias("first_timestamp"))
-    )
+    return earliest(registry, trips.select("user_id", F.col("start_timestamp").alias("first_timestamp")))
 
 
 # DuckDB reference: each rider's earliest parsed start over all trips.

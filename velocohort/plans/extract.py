@@ -25,10 +25,9 @@ def publish_trips(
     """
     log = trips.read_log(spark, wh.trips, wh.fmt, by=wh.partition_col)
     columns = [c for c in project_column_set(log, name, sets).columns if c != PARTITION_COL]
-    filed = {r[0] for r in log.select(PARTITION_COL).distinct().collect()}
     stale = tables.stored_days(spark, out_root, wh.partition_col)
     rows = log.select(*columns, PARTITION_COL)
-    tables.write_days(rows, out_root, wh.fmt, days=stale, present=filed, by=wh.partition_col)
+    tables.write_days(rows, out_root, wh.fmt, days=stale, by=wh.partition_col)
     schema = T.StructType([TRIP_RECORD[c] for c in [*columns, PARTITION_COL]])
     found = tables.read_all(spark, out_root, schema, wh.fmt, by=wh.partition_col)
     return found.select(*columns, F.col(PARTITION_COL).alias(wh.partition_col))

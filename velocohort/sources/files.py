@@ -51,6 +51,24 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; an existing one raises."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
 def join(root: str, *parts: str) -> str:
     """Join path parts with ``/`` (works for any URI scheme)."""
     return "/".join([root.rstrip("/"), *parts])

@@ -72,6 +72,7 @@ STATION = _struct([("station_id", S), ("name", S)])
 # Stored registry rows keep the time as text; readers parse it.
 REGISTRY_TEXT = _struct([("user_id", S), ("first_timestamp", S)])
 REGISTRY = _struct([("user_id", S), ("first_timestamp", T.TimestampType())])
+REGISTRY_DAY = T.StructType([T.StructField(PARTITION_COL, T.DateType()), *REGISTRY.fields])
 
 DAILY = _struct(
     [("start_date", T.DateType())] + [(k, S) for k in KEYS] + [("avg_duration_sec", D)]
@@ -81,6 +82,9 @@ RETENTION = T.StructType(
     DAILY.fields + [T.StructField(f"retention_{n}", I, True) for n in HORIZONS]
 )
 
+# A trip-log record that landed as a JSON line, with its file.
+LANDED_RECORD = T.StructType([*TRIP_RECORD.fields, T.StructField("file_name", S)])
+
 # A parsed landing line.
 LANDED_TRIP = _struct(
     [

@@ -1,10 +1,14 @@
 """Day-partitioned tables: the trip log, the daily summary and the retention stages.
 
-Layout: ``<root>/start_date=YYYY-MM-DD/part-*``. A single day is read from its
-leaf folder (no listing of the whole root); a range is read from the root with
-a ``start_date`` predicate, which Spark turns into partition pruning. A day
-that was never written reads as zero rows with the declared types; any other
-read error propagates.
+A table that this library writes keeps a day in ``<root>/start_date=YYYY-MM-DD/commit=<id>``.
+New days are written beside the old ones. Then one small file in ``<root>/_commits`` names
+the valid folder of every day, and so switches all days of the write at once. A job that
+stops at any point leaves the table as it was before or as it is after, and readers never
+see half a write. Replaced folders stay until the deployment removes them (see :func:`replaced`).
+
+A table without commits, such as a trip log filed by other systems, holds its files
+directly in the day folders. A day that was never written reads as zero rows with the
+declared types; any other read error propagates.
 
 ``by`` names the day folders where a deployment calls them something else than
 ``start_date``. It concerns the folders only: rows always carry ``start_date``.
@@ -13,9 +17,14 @@ read error propagates.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
+import uuid
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +32,9 @@ from velocohort.sources import files
 from velocohort.sources.schemas import PARTITION_COL
 
 DateLike = dt.date | str
+COMMIT, COMMITS = "commit", "_commits"
+#: The files of a day written before the table had commits.
+PLAIN = "part-*"
 
 
 def as_date(d: DateLike) -> dt.date:
@@ -40,30 +52,90 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _load(spark: SparkSession, root: str, path: str, schema: T.StructType, fmt: str, by: str) -> DataFrame:
-    """Rows of ``path``, a part of the table ``root``, with the day from the folder names as ``start_date``."""
+def valid_folders(spark: SparkSession, root: str) -> dict[dt.date, str] | None:
+    """The valid folder of each day by the newest commit ("" for an empty day); None for a table without commits.
+
+    A commit file that was cut off while it was written does not count.
+    """
+    for name in sorted(files.child_names(spark, files.join(root, COMMITS)), reverse=True):
+        try:
+            return {as_date(d): f for d, f in json.loads(files.read_text(spark, files.join(root, COMMITS, name))).items()}
+        except json.JSONDecodeError:
+            continue
+    return None
+
+
+def commit(spark: SparkSession, root: str, changes: dict[dt.date, str | None]) -> None:
+    """Switch days to new folders in one step; a day given as None leaves the table."""
+    folders = {**(valid_folders(spark, root) or {}), **changes}
+    names = files.child_names(spark, files.join(root, COMMITS))
+    number = max((int(n) for n in names if n.isdigit()), default=0) + 1
+    text = json.dumps({d.isoformat(): f for d, f in sorted(folders.items()) if f is not None})
+    files.write_text(spark, files.join(root, COMMITS, f"{number:010d}"), text)
+
+
+def _open(spark: SparkSession, root: str, by: str) -> None:
+    """Make ``root`` a table with commits, before anything new is written to it."""
+    if valid_folders(spark, root) is None:
+        commit(spark, root, dict.fromkeys(_day_folders(spark, root, by), PLAIN))
+
+
+def _new_id() -> str:
+    return f"c{uuid.uuid4().hex[:12]}"
+
+
+def replaced(spark: SparkSession, root: str, by: str = PARTITION_COL) -> list[str]:
+    """Folders of ``root`` that no day uses any more, for the deployment's own clean-up while no job runs."""
+    valid = valid_folders(spark, root) or {}
+    days = _day_folders(spark, root, by) if valid else []
+    return [
+        files.join(day_folder(root, d, by), name)
+        for d in days
+        for name in files.child_dirs(spark, day_folder(root, d, by))
+        if name.startswith(f"{COMMIT}=") and valid.get(d) != name
+    ]
+
+
+def _load(spark: SparkSession, root: str, paths: str | list[str], schema: T.StructType, fmt: str, by: str) -> DataFrame:
+    """Rows of ``paths``, parts of the table ``root``, with the day from the folder names as ``start_date``."""
     stored = T.StructType([T.StructField(by, f.dataType) if f.name == PARTITION_COL else f for f in schema.fields])
-    df = spark.read.schema(stored).format(fmt).option("basePath", root).load(path)
+    df = spark.read.schema(stored).format(fmt).option("basePath", root).load(paths)
     return df.select(*[F.col(by if c == PARTITION_COL else c).alias(c) for c in schema.fieldNames()])
 
 
+def _read(spark: SparkSession, root: str, schema: T.StructType, fmt: str, by: str, days: Iterable[dt.date] | None) -> DataFrame:
+    """Rows of ``days`` (None: of all days)."""
+    valid = valid_folders(spark, root)
+    if valid is not None:
+        chosen = valid if days is None else [d for d in days if d in valid]
+        paths = [files.join(day_folder(root, d, by), valid[d]) for d in chosen if valid[d]]
+    else:
+        paths = [p for p in ([root] if days is None else [day_folder(root, d, by) for d in days]) if files.exists(spark, p)]
+    # Days from before the first commit lie one level higher, which one scan cannot mix.
+    older = [p for p in paths if p.endswith(PLAIN)]
+    parts = [_load(spark, root, p, schema, fmt, by) for p in (older, [p for p in paths if p not in set(older)]) if p]
+    return reduce(DataFrame.unionByName, parts) if parts else empty(spark, schema)
+
+
 def read_day(
     spark: SparkSession, root: str, day: DateLike, schema: T.StructType, fmt: str = "parquet", by: str = PARTITION_COL
 ) -> DataFrame:
-    """One day of a partitioned table; ``schema`` includes ``start_date``."""
-    leaf = day_folder(root, day, by)
-    if not files.exists(spark, leaf):
-        return empty(spark, schema)
-    return _load(spark, root, leaf, schema, fmt, by)
+    """One day of a partitioned table, from its own folder; ``schema`` includes ``start_date``."""
+    return _read(spark, root, schema, fmt, by, [as_date(day)])
 
 
 def read_all(
     spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet", by: str = PARTITION_COL
 ) -> DataFrame:
     """Every day of a partitioned table; a missing root gives zero typed rows."""
-    if not files.exists(spark, root):
-        return empty(spark, schema)
-    return _load(spark, root, root, schema, fmt, by)
+    return _read(spark, root, schema, fmt, by, None)
+
+
+def read_days(
+    spark: SparkSession, root: str, days: Iterable[dt.date], schema: T.StructType, fmt: str = "parquet", by: str = PARTITION_COL
+) -> DataFrame:
+    """Some days of a partitioned table; no other folder is listed."""
+    return _read(spark, root, schema, fmt, by, days)
 
 
 def read_range(
@@ -92,13 +164,12 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def write_day(df: DataFrame, root: str, day: DateLike, fmt: str = "parquet", by: str = PARTITION_COL) -> None:
-    """Replace one day's folder with ``df`` (which may be empty: the day then ends empty)."""
-    (
-        df.drop(PARTITION_COL)
-        .write.mode("overwrite")
-        .format(fmt)
-        .save(day_folder(root, day, by))
-    )
+    """Replace one day with ``df`` (which may be empty: the day then ends empty)."""
+    spark, d = df.sparkSession, as_date(day)
+    _open(spark, root, by)
+    folder = f"{COMMIT}={_new_id()}"
+    df.drop(PARTITION_COL).write.format(fmt).save(files.join(day_folder(root, d, by), folder))
+    commit(spark, root, {d: folder})
 
 
 def date_range(first: DateLike, last: DateLike) -> list[dt.date]:
@@ -107,46 +178,85 @@ def date_range(first: DateLike, last: DateLike) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def stored_days(spark: SparkSession, root: str, by: str = PARTITION_COL) -> list[dt.date]:
-    """Days that have a folder under ``root``."""
+def _day_folders(spark: SparkSession, root: str, by: str) -> list[dt.date]:
     prefix = f"{by}="
-    return sorted(as_date(n.removeprefix(prefix)) for n in files.child_dirs(spark, root) if re.match(rf"{re.escape(prefix)}\d{{4}}-\d\d-\d\d$", n))
+    names = (n.removeprefix(prefix) for n in files.child_dirs(spark, root) if n.startswith(prefix))
+    return sorted(as_date(n) for n in names if re.fullmatch(r"\d{4}-\d\d-\d\d", n))
+
+
+def stored_days(spark: SparkSession, root: str, by: str = PARTITION_COL) -> list[dt.date]:
+    """Days that have been written to ``root``, empty ones included."""
+    valid = valid_folders(spark, root)
+    return _day_folders(spark, root, by) if valid is None else sorted(valid)
 
 
 def write_days(
     df: DataFrame,
     root: str,
     fmt: str = "parquet",
-    days: list[DateLike] | None = None,
-    present: set[dt.date] | None = None,
+    days: Iterable[DateLike] | None = None,
     by: str = PARTITION_COL,
+    span: bool = False,
 ) -> None:
-    """Replace the day partitions present in ``df``; other days stay as they are.
+    """Replace the days present in ``df``, all in one step; other days stay as they are.
 
-    ``days`` lists the range the caller recomputed. A day in it for which
-    ``df`` has no rows is rewritten empty, so stale rows from an earlier run do
-    not survive (a dynamic partition overwrite alone would leave them).
-    ``present`` are the days in ``df`` where the caller knows them; otherwise
-    ``df`` is kept while they are looked up.
+    ``days`` lists the days the caller recomputed: those without rows in ``df`` end
+    empty. ``span`` does the same for stored days between the first and last written.
     """
-    spark, kept = df.sparkSession, days is not None and present is None
-    if kept:
-        df = df.persist()
+    write_tables(df, {None: root}, None, root, fmt, days, by, span)
+
+
+def write_tables(
+    df: DataFrame,
+    roots: dict,
+    column: str | None,
+    parent: str,
+    fmt: str = "parquet",
+    days: Iterable[DateLike] | None = None,
+    by: str = PARTITION_COL,
+    span: bool = False,
+) -> None:
+    """As :func:`write_days` for several tables in one job: rows with value v of ``column`` go to ``roots[v]``.
+
+    These must be the folders ``column=v`` of ``parent``. The days written are noted
+    during the write itself, so ``df`` is computed once.
+    """
+    spark, written, new_id = df.sparkSession, Observation(), _new_id()
+    for root in roots.values():
+        _open(spark, root, by)
+    outer = [column] if column else []
+    noted = df.observe(written, F.collect_set(F.struct(*[F.col(c) for c in [*outer, PARTITION_COL]])).alias("days"))
+    (
+        rebalanced(noted.withColumnRenamed(PARTITION_COL, by), *outer, by)
+        .withColumn(COMMIT, F.lit(new_id))
+        .write.mode("append")
+        .partitionBy(*outer, by, COMMIT)
+        .format(fmt)
+        .save(parent)
+    )
     try:
-        if kept:
-            present = {r[0] for r in df.select(PARTITION_COL).distinct().collect()}
-        (
-            rebalanced(df.withColumnRenamed(PARTITION_COL, by), by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(by)
-            .format(fmt)
-            .save(root)
-        )
-        blank = empty(spark, df.schema)
-        for d in sorted({as_date(x) for x in days or []} - (present or set())):
-            if files.exists(spark, day_folder(root, d, by)):
-                write_day(blank, root, d, fmt, by)
-    finally:
-        if kept:
-            df.unpersist()
+        found = [tuple(r) for r in written.get["days"]]
+    except Py4JJavaError:  # Spark keeps no notes of a plan that it finds to be empty while it runs.
+        every = [(v, root, d) for v, root in roots.items() for d in _day_folders(spark, root, by)]
+        found = [(v, d) for v, root, d in every if files.exists(spark, files.join(day_folder(root, d, by), f"{COMMIT}={new_id}"))]
+    if any(r[-1] is None for r in found):
+        raise ValueError(f"rows without a {PARTITION_COL} belong to no day")
+    for value, root in roots.items():
+        new = {r[-1]: f"{COMMIT}={new_id}" for r in found if not column or r[0] == value}
+        stale = {as_date(d) for d in days or []}
+        if span and new:
+            stale |= {d for d in stored_days(spark, root, by) if min(new) < d < max(new)}
+        commit(spark, root, {**dict.fromkeys(stale, ""), **new})
+
+
+def replace_files(
+    df: DataFrame, root: str, landed: DataFrame, days: list[dt.date], fmt: str = "parquet", by: str = PARTITION_COL
+) -> None:
+    """Replace what ``root`` holds of the ``landed`` files (start_date, file_name) with the rows of ``df``.
+
+    Rows that other files brought for the same ``days`` stay.
+    """
+    if set(days) & set(stored_days(df.sparkSession, root, by)):
+        stored = read_days(df.sparkSession, root, days, df.schema, fmt, by)
+        df = df.unionByName(stored.join(landed, [PARTITION_COL, "file_name"], "left_anti").select(df.columns))
+    write_days(df, root, fmt, days=days, by=by)

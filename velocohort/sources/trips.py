@@ -14,6 +14,7 @@ from velocohort.functions.time import parse_instant
 from velocohort.sources import files, tables
 from velocohort.sources.schemas import (
     COLUMN_SETS,
+    LANDED_RECORD,
     PARTITION_COL,
     STATION,
     TRIP,
@@ -36,24 +37,24 @@ def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 
 def late_root(root: str) -> str:
-    """Records that landed later, beside the trip log ``root`` and part of it for every reader.
+    """Records that landed as JSON lines, beside the trip log ``root`` and part of it for every reader.
 
-    They are stored by day and landed file, so landing a file again replaces its own
-    records and no others.
+    They keep the name of their file, so landing a file again replaces its own records and
+    no others, and filed trips are never touched.
     """
     return root.rstrip("/") + "-late"
 
 
-def add_late(records: DataFrame, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> None:
-    """Add raw ``records`` (with their ``file_name``) to the trip log ``root``."""
-    (
-        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames(), "file_name").withColumnRenamed(PARTITION_COL, by), by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by, "file_name")
-        .format(fmt)
-        .save(late_root(root))
-    )
+def read_landed(spark: SparkSession, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
+    """Raw records that landed as JSON lines, with their ``file_name``."""
+    return tables.read_all(spark, late_root(root), LANDED_RECORD, fmt, by)
+
+
+def add_landed(
+    records: DataFrame, root: str, landed: DataFrame, days: list, fmt: str = "parquet", by: str = PARTITION_COL
+) -> None:
+    """Put raw ``records`` (with ``file_name``) of the ``landed`` files into the trip log ``root``."""
+    tables.replace_files(records.select(*LANDED_RECORD.fieldNames()), late_root(root), landed, days, fmt, by)
 
 
 def read_log(spark: SparkSession, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
@@ -61,13 +62,13 @@ def read_log(spark: SparkSession, root: str, fmt: str = "parquet", by: str = PAR
     log = tables.read_all(spark, root, TRIP_RECORD, fmt, by)
     if not files.exists(spark, late_root(root)):
         return log
-    return log.unionByName(tables.read_all(spark, late_root(root), TRIP_RECORD, fmt, by))
+    return log.unionByName(read_landed(spark, root, fmt, by).drop("file_name"))
 
 
 def read_day(spark: SparkSession, root: str, day, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
     """Scanned trips filed under one day; a missing day folder gives zero typed rows."""
     records = tables.read_day(spark, root, day, TRIP_RECORD, fmt, by)
-    if files.exists(spark, tables.day_folder(late_root(root), day, by)):
+    if files.exists(spark, late_root(root)):
         records = records.unionByName(tables.read_day(spark, late_root(root), day, TRIP_RECORD, fmt, by))
     return scan(records)
 
