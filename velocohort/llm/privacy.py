@@ -21,6 +21,8 @@ from velocohort.operators.joins import hot_keys, lookup_join
 #: Titles by gender; a name is one or two capitalised words after one of them.
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "г-н")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "г-жа")
+#: Titles of either gender; here the last letter of the given name decides.
+EITHER = ("Dr", "Prof")
 #: Given names by gender and script, sixteen each.
 GIVEN = {
     ("male", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Karl Leon Martin Oscar Paul Simon Victor",
@@ -52,15 +54,19 @@ def _account(length: int, countries: str) -> str:
 
 
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    # Every repetition is of single characters and has a limit, so no text takes long or needs a deep stack.
+    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}][\p{L}\p{N}.-]{0,250}\.\p{L}{2,24}",
     "address": r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\p{N}]|\.\d)",
     # The last form is for countries that are not listed.
-    "bank": rf"(?=[A-Z]{{2}}\d{{2}})(?:{'|'.join(_account(*a) for a in ACCOUNT_LENGTHS.items())}|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?:[A-Z0-9]{{1,3}}| \d{{1,3}})?(?![\p{{L}}\p{{N}}]))",
+    "bank": rf"(?=[A-Z]{{2}}\d{{2}})(?:{'|'.join(_account(*a) for a in ACCOUNT_LENGTHS.items())}|[A-Z]{{2}}\d{{2}} ?[A-Z0-9]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?(?![\p{{L}}\p{{N}}]))",
     "card": r"(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{5}|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4})(?!\p{N})",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?!\p{N})",
+    # Without a country code or brackets, only the usual 3-3-4 digits: other groups of numbers are just numbers.
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}|\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\p{N})",
     "social": r"\d{3}-\d{2}-\d{4}(?!\p{N})",
-    "name": rf"(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?:{'|'.join(MALE + FEMALE + EITHER)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
+#: A word that may name someone whom the same text also names with a title.
+WORD = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}++(?![\p{L}\p{N}])"
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})|(?<![\p{{L}}\p{{N}}])\+\d[\d ().-]{{7,}}\d"
 
 
@@ -111,7 +117,8 @@ def _entities(value: Column) -> tuple[Column, Column]:
     """
     words = F.split(value, " ")
     is_name = value.rlike(f"^{PATTERNS['name']}$")
-    gender = F.when(F.regexp_replace(words[0], r"\.$", "").isin(*MALE), "male:").otherwise("female:")
+    title = F.regexp_replace(words[0], r"\.$", "")
+    gender = F.when(title.isin(*MALE) | (title.isin(*EITHER) & ~words[1].rlike("[aeая]$")), "male:").otherwise("female:")
     entity = (
         F.when(value.contains("@"), F.lower(value))
         .when(is_name, F.concat(F.lit("family:"), F.lower(F.element_at(words, -1))))
@@ -197,20 +204,34 @@ def surrogates(values: DataFrame, key: str, attempts: int = 40) -> DataFrame:
     raise ValueError(f"no free surrogates left after {attempts} attempts")
 
 
+def _by_text(found: DataFrame, key: str) -> DataFrame:
+    """What to write for each value in each text (digest, token, new), and for the bare names of people it names with a title."""
+    pairs = lookup_join(found, surrogates(found, key), "value", hot=hot_keys(found, "value", 0.01))
+    old, new = F.split("value", " "), F.split("surrogate", " ")
+    words = F.arrays_zip(F.slice(old, 2, 2).alias("token"), F.slice(new, 2, 2).alias("new"))
+    names = pairs.where(F.col("value").rlike(f"^{PATTERNS['name']}$")).select("digest", F.inline(words))
+    names = names.groupBy("digest", "token").agg(F.min("new").alias("new"))
+    return pairs.select("digest", F.col("value").alias("token"), F.col("surrogate").alias("new")).unionByName(names)
+
+
 def replaced(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, and n_replaced for every row of ``docs``.
 
-    A missing text becomes an empty one. Texts without personal data stay as they are.
+    Someone named with a title is also replaced where the same text gives only the given or
+    family name. A missing text becomes an empty one. Texts without personal data stay as
+    they are. Names that never follow a title and phone numbers of bare digits are not found.
     """
     rows = documents(docs).withColumn("digest", F.md5("text"))
-    found = rows.select("digest", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).where(F.size("found") > 0)
-    found = staged(found.select("digest", F.posexplode("found").alias("at", "value")).distinct(), "found")
-    pairs = lookup_join(found, surrogates(found, key), "value", hot=hot_keys(found, "value", 0.01))
-    by_text = pairs.groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
-    rows = marked(rows, found, "digest")
-    between = F.split("text", ANY, -1)
-    filled = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b.surrogate, F.lit("")))), "")
+    found = rows.select("digest", F.explode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("value")).distinct()
+    found = staged(found, "found")
+    rows, every = marked(rows, found, "digest"), f"{ANY}|{WORD}"
+    tokens = rows.where("__maybe").select("digest", F.posexplode(F.regexp_extract_all("text", F.lit(every), F.lit(0))).alias("at", "token"))
+    tokens = tokens.distinct().join(_by_text(found, key), ["digest", "token"], "left")
+    by_text = tokens.groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("at", "token", "new"))).alias("tokens"))
+    filled = F.zip_with(F.split("text", every, -1), "tokens", lambda a, b: F.concat(a, F.coalesce(b.new, b.token, F.lit(""))))
     changed = rows.where("__maybe").join(by_text, "digest", "left").select(
-        "doc_id", F.coalesce(filled, "text").alias("text"), F.greatest(F.size("new"), F.lit(0)).alias("n_replaced")
+        "doc_id",
+        F.coalesce(F.array_join(filled, ""), "text").alias("text"),
+        F.coalesce(F.size(F.filter("tokens", lambda t: t.new.isNotNull())), F.lit(0)).alias("n_replaced"),
     )
     return rows.where("not __maybe").select("doc_id", "text", F.lit(0).alias("n_replaced")).unionByName(changed)

@@ -9,6 +9,7 @@ DataFrame. Folders hold ``documents`` (doc_id, text, lang, source, n_chars),
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +96,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates for personal data, keyed by ``spark.velocohort.surrogateKey``."""
-    return privacy.replaced(table(spark, folder, "documents"), spark.conf.get("spark.velocohort.surrogateKey", "velocohort"))
+    """Every document with surrogates for personal data, keyed by ``spark.velocohort.surrogateKey``.
+
+    Without that setting every run draws a key of its own, so nobody can recompute surrogates.
+    """
+    key = spark.conf.get("spark.velocohort.surrogateKey", None) or secrets.token_hex(16)
+    return privacy.replaced(table(spark, folder, "documents"), key)
 
 
 def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
