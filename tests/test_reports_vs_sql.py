@@ -10,6 +10,7 @@ from tests.conftest import data_dir, duck, frames_equal, to_pandas
 from velocohort import reports
 from velocohort.operators.ages import TRIP_USER_AGE_SQL
 from velocohort.operators.audit import PARTITION_AUDIT_SQL
+from velocohort.operators.demand import STATION_BIKE_NEEDS_SQL
 from velocohort.operators.rates import COHORT_SIZES_SQL, RETENTION_RATES_SQL
 from velocohort.operators.registry import USERS_FIRST_SEEN_SQL
 from velocohort.operators.retention import (
@@ -18,6 +19,7 @@ from velocohort.operators.retention import (
     RETENTION_USER_FLAGS_SQL,
     RETURNING_USERS_SQL,
 )
+from velocohort.operators.returns import TIME_TO_RETURN_SQL
 from velocohort.operators.summary import DAILY_SUMMARY_SQL
 from velocohort.sources.landing import LINE_COUNTS_SQL
 
@@ -36,6 +38,8 @@ CASES = {
     "trip_partition_audit": PARTITION_AUDIT_SQL,
     "retention_backfill_as_filed": RETENTION_AS_FILED_SQL,
     "landing_line_counts": LINE_COUNTS_SQL,
+    "time_to_return": TIME_TO_RETURN_SQL.replace("{as_of}", "2021-05-30"),
+    "station_bike_needs": STATION_BIKE_NEEDS_SQL,
 }
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocohort.operators import ages, audit, growth, rates
+from velocohort.operators import ages, audit, demand, growth, rates, returns
 from velocohort.operators import registry as reg_ops
 from velocohort.operators import retention as ret
 from velocohort.operators.summary import daily_summary
@@ -239,3 +239,13 @@ def trip_log_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     root = shared_work_dir(spark, "clean-trips")
     trip_src.append(growth.deduplicated(trip_records(spark, folder)), root)
     return trip_src.read_log(spark, root)
+
+
+def time_to_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of new riders that has ridden again by each day since their first ride."""
+    return returns.time_to_return(scanned_trips(spark, folder), seed_registry(spark, folder))
+
+
+def station_bike_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight, by day."""
+    return demand.station_bike_needs(trip_records(spark, folder))
