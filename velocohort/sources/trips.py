@@ -57,16 +57,41 @@ def add_landed(
     tables.replace_files(records.select(*LANDED_RECORD.fieldNames()), late_root(root), landed, days, fmt, by)
 
 
+def _marks(root: str) -> str:
+    return root.rstrip("/") + "-withdrawn"
+
+
+def withdrawn_days(spark: SparkSession, root: str) -> set:
+    """Filed days that readers of the trip log ``root`` leave out for now; the newest mark of a day counts."""
+    marks = (name.split("@") for name in sorted(files.child_names(spark, _marks(root))))
+    state = {tables.as_date(day): kind for _, day, kind in marks}
+    return {day for day, kind in state.items() if kind == "out"}
+
+
+def mark_day(spark: SparkSession, root: str, day, out: bool) -> None:
+    """Take a filed day out of the trip log, or put it back; its records stay where they are."""
+    number = len(files.child_names(spark, _marks(root))) + 1
+    files.touch(spark, files.join(_marks(root), f"{number:010d}@{tables.as_date(day).isoformat()}@{'out' if out else 'in'}"))
+
+
 def read_log(spark: SparkSession, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
-    """Every raw record of a day-partitioned trip log, late ones included."""
+    """Every raw record of a day-partitioned trip log, landed ones included and withdrawn days left out."""
     log = tables.read_all(spark, root, TRIP_RECORD, fmt, by)
-    if not files.exists(spark, late_root(root)):
-        return log
-    return log.unionByName(read_landed(spark, root, fmt, by).drop("file_name"))
+    if files.exists(spark, late_root(root)):
+        log = log.unionByName(read_landed(spark, root, fmt, by).drop("file_name"))
+    gone = withdrawn_days(spark, root)
+    return log.where(~F.col(PARTITION_COL).isin(gone)) if gone else log
 
 
-def read_day(spark: SparkSession, root: str, day, fmt: str = "parquet", by: str = PARTITION_COL) -> DataFrame:
-    """Scanned trips filed under one day; a missing day folder gives zero typed rows."""
+def read_day(
+    spark: SparkSession, root: str, day, fmt: str = "parquet", by: str = PARTITION_COL, withdrawn: bool = False
+) -> DataFrame:
+    """Scanned trips filed under one day; a missing or withdrawn day gives zero typed rows.
+
+    ``withdrawn`` reads the day even then.
+    """
+    if not withdrawn and tables.as_date(day) in withdrawn_days(spark, root):
+        return empty_scan(spark)
     records = tables.read_day(spark, root, day, TRIP_RECORD, fmt, by)
     if files.exists(spark, late_root(root)):
         records = records.unionByName(tables.read_day(spark, late_root(root), day, TRIP_RECORD, fmt, by))
@@ -81,8 +106,13 @@ def read_range(spark: SparkSession, root: str, first, last, fmt: str = "parquet"
 
 def append(records: DataFrame, root: str, fmt: str = "parquet", by: str = PARTITION_COL) -> None:
     """Append raw records to the trip log under each row's ``start_date`` folder."""
+    records, spark = records.select(*TRIP_RECORD.fieldNames()), records.sparkSession
+    if tables.valid_folders(spark, root) is not None:  # A log with commits takes whole days.
+        days = [r[0] for r in records.select(PARTITION_COL).distinct().collect()]
+        tables.write_days(records.unionByName(tables.read_days(spark, root, days, TRIP_RECORD, fmt, by)), root, fmt, by=by)
+        return
     (
-        tables.rebalanced(records.select(*TRIP_RECORD.fieldNames()).withColumnRenamed(PARTITION_COL, by), by)
+        tables.rebalanced(records.withColumnRenamed(PARTITION_COL, by), by)
         .write.mode("append")
         .partitionBy(by)
         .format(fmt)
