@@ -297,6 +297,23 @@ def test_official_license_texts_and_common_notices(spark):
         "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
         "It is free.\n\nDedicated to the public domain under CC0 1.0.": "CC0-1.0",
     }
+    lesser, affero = (GPL_HEADER.replace("GNU General", f"GNU {kind} General") for kind in ("Lesser", "Affero"))
+    expected |= {
+        BSD_TEXT + BSD_NAMES.replace("the copyright holder", "Google Inc."): "BSD-3-Clause",
+        BSD_TEXT + BSD_NAMES.replace("the copyright holder", "the University of X, Y & Z").replace("its\n", "the\n"): "BSD-3-Clause",
+        lesser.format(";", ";", 2.1).replace("program", "library"): "LGPL-2.1-or-later",
+        lesser.format(":", ",", 3): "LGPL-3.0-or-later",
+        affero.format(":", ",", 3): "AGPL-3.0-or-later",
+        "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "// SPDX-License-Identifier: LGPL-2.1-only\n": "LGPL-2.1",
+        "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007": "LGPL-3.0",
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy": "Unlicense",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.\n\n"
+        + GPL_HEADER.format(":", ",", 3): "GPL-3.0",
+        "                                 Apache License\n                           Version 2.0, January 2004\n"
+        "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */": "GPL-2.0",
+    }
     found = {r.doc_id: r.licenses for r in licenses.found_licenses(frame(spark, list(expected))).collect()}
     assert found == {i: [name] for i, name in enumerate(expected.values())}
     assert set(expected.values()) == {name for name, _ in licenses.RULES}
@@ -311,6 +328,8 @@ def test_licenses_in_sentences_and_on_lines_are_united(spark):
         "A story. Dedicated to the public\ndomain under CC0 1.0. More.": ["CC0-1.0"],
         "Released under CC BY 4.0.": ["CC-BY-4.0"],
         comment: ["GPL-3.0-or-later"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\nx = 1": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: (MIT AND ISC) OR GPL-3.0-or-later": ["GPL-3.0-or-later", "ISC", "MIT"],
     }
     found = {r.doc_id: r.licenses for r in licenses.found_licenses(frame(spark, list(texts))).collect()}
     assert found == dict(enumerate(texts.values()))
