@@ -56,15 +56,15 @@ def test_token_counts_equal_the_library(spark, model):
     assert len(found) == len(texts)
 
 
-def test_shortest_path_is_the_cheapest_of_all_and_decodes(spark, model):
+def test_encoding_equals_the_library_and_decodes(spark, model):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
     t = lattice.Transducer(model)
-    cost = {p: -sentencepiece.SentencePieceProcessor(model_proto=model).get_score(i) for i, p in enumerate(t.pieces)}
-    for word in ("▁there", "▁abcde", "▁inner"):
-        cuts = itertools.chain.from_iterable(itertools.combinations(range(1, len(word)), n) for n in range(len(word)))
-        splits = ([word[a:b] for a, b in itertools.pairwise((0, *c, len(word)))] for c in cuts)
-        best = min(sum(cost[p] for p in s) for s in splits if all(p in cost for p in s))
-        assert sum(cost[t.pieces[i]] for i in t.encode(word[1:])) == best
+    words = ["".join(RANDOM.choices("aeinorst", k=RANDOM.randint(1, 14))) for _ in range(3000)]
+    strange = ["".join(RANDOM.choices(" \n\tab.é▁日<0x>", k=40)) for _ in range(300)]
+    for text in [*words, *strange]:
+        assert t.encode(text) == library.encode(text), text
     texts = [*ODD, prose(200)]
+    assert [t.encode(x or "") for x in texts] == [library.encode(x or "") for x in texts]
     encoded = lattice.encode(frame(spark, texts), model)
     assert {r.doc_id for r in encoded.collect() if not r.lossless} == {texts.index("▁a ▁")}
     for r in lattice.decode(encoded, model).collect():

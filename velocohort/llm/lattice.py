@@ -2,19 +2,19 @@
 
 Three transducers are compiled from a sentencepiece model: the normaliser (a space
 in front, spaces become the visible mark), the pieces (a tree of characters whose
-leaves give piece ids at the cost of their negated scores), and the byte fallback
-(any single character as its UTF-8 bytes, dearer than every piece). A text composed
-with them is a lattice over its characters; the encoding is its cheapest path in the
-(min, +) semiring. No piece spans a space, so paths are found word by word and
-remembered. Decoding runs the transducers backwards.
-
-This is the segmentation of highest total score. For a model trained by pair merges
-it can differ from the merge order's segmentation, but decodes to the same text.
+leaves give piece ids), and the byte fallback (a character outside the vocabulary as its
+UTF-8 bytes). A text composed with them is a lattice over its characters.
+
+The model was trained by merging pairs, cheapest first. A step from one piece to the next
+costs nothing where these merges would have kept the two apart, and is barred (infinitely
+dear) elsewhere. In the (min, +) semiring one path of finite cost is left, and its ids are
+those of the sentencepiece library. No piece spans a space or a line break, so paths are
+found word by word and remembered. Decoding runs the transducers backwards.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import chain, pairwise
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 from velocohort.llm.common import documents, map_batches
 
 MARK = "▁"
-#: How much dearer than the worst piece a character outside the vocabulary is.
-FALLBACK_COST = 10.0
 REMEMBERED = 300_000
+NEVER = float("inf")
 
 
 class Transducer(dict):
@@ -33,7 +32,8 @@ class Transducer(dict):
     def __init__(self, model: bytes):
         super().__init__()
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_from, self.pieces, self.tree, worst = {}, [], {}, 0.0
+        self.bytes_from, self.pieces, self.tree = {}, [], {}
+        self.cost, self.edges, self.apart = {}, {}, {}
         for i in range(source.get_piece_size()):
             piece = source.id_to_piece(i)
             self.pieces.append(piece)
@@ -43,10 +43,12 @@ class Transducer(dict):
                 state = self.tree
                 for c in piece:
                     state = state.setdefault(c, {})
-                state[""] = (i, -source.get_score(i))
-                worst = max(worst, -source.get_score(i))
-        self.fallback = worst + FALLBACK_COST
-        self.byte_at = {i: b for b, i in self.bytes_from.items()}
+                state[""] = i
+                self.cost[piece] = -source.get_score(i)
+        # Bytes that are no character of their own are shown as stand-ins, which decoding joins up.
+        self.shown = list(self.pieces)
+        for byte, i in self.bytes_from.items():
+            self.shown[i] = bytes([byte]).decode("utf-8", "surrogateescape")
 
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= REMEMBERED:
@@ -56,30 +58,81 @@ class Transducer(dict):
             self[word] = path
         return path
 
+    def grown(self, piece: str) -> tuple[list, list]:
+        """What stood at the left and at the right end of ``piece`` while merges built it, and the cost of the merge that ended it."""
+        if piece not in self.edges:
+            parts, left, right = list(piece), [], []
+            while len(parts) > 1:
+                cost, at = min((self.cost.get(a + b, NEVER), i) for i, (a, b) in enumerate(pairwise(parts)))
+                if cost == NEVER:
+                    break
+                if at == 0:
+                    left.append((parts[0], cost))
+                if at == len(parts) - 2:
+                    right.append((parts[-1], cost))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.edges[piece] = [*left, (parts[0], NEVER)], [*right, (parts[-1], NEVER)]
+        return self.edges[piece]
+
+    def kept_apart(self, first: int, second: int) -> bool:
+        """Whether merges in the joined text of two pieces never cross the place where they meet."""
+        right, left = iter(self.grown(self.pieces[first])[1]), iter(self.grown(self.pieces[second])[0])
+        (a, a_ends), (b, b_ends) = next(right), next(left)
+        while True:
+            # Of equally cheap merges the leftmost comes first.
+            across = self.cost.get(a + b, NEVER)
+            if across < a_ends and across <= b_ends and across < NEVER:
+                return False
+            if a_ends == b_ends == NEVER:
+                return True
+            if a_ends <= b_ends:
+                a, a_ends = next(right)
+            else:
+                b, b_ends = next(left)
+
     def shortest_path(self, word: str) -> list[int]:
-        """Piece ids on the cheapest path; of equal ones, that with the longest last piece."""
-        n, infinite = len(word), float("inf")
-        cost, back = [0.0] + [infinite] * n, [(0, None)] * (n + 1)
-        for start in range(n):
-            here, state, end = cost[start], self.tree, start
-            single = False
-            while end < n and (state := state.get(word[end])) is not None:
-                end += 1
-                if leaf := state.get(""):
-                    single = single or end == start + 1
-                    if here + leaf[1] < cost[end]:
-                        cost[end], back[end] = here + leaf[1], (start, leaf[0])
-            if not single and here + self.fallback < cost[start + 1]:
-                cost[start + 1], back[start + 1] = here + self.fallback, (start, None)
-        ids, end = [], n
-        while end:
-            start, piece = back[end]
-            if piece is None:
-                ids += [self.bytes_from[b] for b in reversed(word[start:end].encode("utf-8"))]
+        """Piece ids on the path through ``word`` whose neighbours merges keep apart.
+
+        All other paths hold a barred step. The search follows the longest piece first and turns back at dead ends,
+        each of which it meets once.
+        """
+        n, tree, apart, size = len(word), self.tree, self.apart, len(self.pieces)
+        if len(apart) > REMEMBERED:
+            apart.clear()
+        path, ends, left, dead = [], [0], [], set()
+        while (start := ends[-1]) < n:
+            if len(left) < len(ends):  # A place met for the first time: all pieces that begin here.
+                state, end, options = tree, start, []
+                while end < n and (state := state.get(word[end])) is not None:
+                    end += 1
+                    if (piece := state.get("")) is not None:
+                        options.append((end, piece))
+                if not options or options[0][0] > start + 1:
+                    options.insert(0, (start + 1, None))  # A character outside the vocabulary, as bytes.
+                left.append(options)
+            options, before = left[-1], path[-1] if path else None
+            while options:
+                end, piece = options.pop()
+                if end in dead:
+                    continue
+                if before is not None and piece is not None:
+                    pair = before * size + piece
+                    if (free := apart.get(pair)) is None:
+                        free = apart[pair] = self.kept_apart(before, piece)
+                    if not free:
+                        continue
+                path.append(piece)
+                ends.append(end)
+                break
             else:
-                ids.append(piece)
-            end = start
-        return ids[::-1]
+                dead.add(start)
+                left.pop()
+                ends.pop()
+                path.pop()
+        if None not in path:
+            return path
+        raw = [[self.bytes_from[b] for b in word[i].encode("utf-8")] if p is None else [p] for i, p in zip(ends, path, strict=False)]
+        return list(chain.from_iterable(raw))
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of a text; an empty text has none."""
@@ -88,15 +141,13 @@ class Transducer(dict):
         normal = MARK + text.replace(" ", MARK)
         if MARK + MARK in normal:
             return self.shortest_path(normal)
-        return list(chain.from_iterable(map(self.__getitem__, [MARK + w for w in normal[1:].split(MARK)])))
+        # No piece holds a line break or, but at its start, a mark: the parts between them stand alone.
+        parts = (MARK + text.replace(MARK, " ").replace(" ", f" {MARK}")).replace("\n", " \n ").split(" ")
+        return list(chain.from_iterable(map(self.__getitem__, parts)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids: the marks become spaces, and the space in front goes."""
-        if not self.byte_at.keys().isdisjoint(ids):
-            raw = b"".join(bytes([self.byte_at[i]]) if i in self.byte_at else self.pieces[i].encode() for i in ids)
-            text = raw.decode("utf-8", "replace")
-        else:
-            text = "".join(map(self.pieces.__getitem__, ids))
+        text = "".join(map(self.shown.__getitem__, ids)).encode("utf-8", "surrogateescape").decode("utf-8", "replace")
         return text.replace(MARK, " ")[1:]
 
 
