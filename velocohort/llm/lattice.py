@@ -93,8 +93,8 @@ class Transducer(dict):
     def shortest_path(self, word: str) -> list[int]:
         """Piece ids on the path through ``word`` whose neighbours merges keep apart.
 
-        All other paths hold a barred step. The search follows the longest piece first and turns back at dead ends,
-        each of which it meets once.
+        All other paths hold a barred step. The search follows the longest piece first and
+        turns back at dead ends, each of which it meets once.
         """
         n, tree, apart, size = len(word), self.tree, self.apart, len(self.pieces)
         if len(apart) > REMEMBERED:
