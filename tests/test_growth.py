@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
+import pytest
 
-from tests.conftest import data_dir, frames_equal, to_pandas
+from tests.conftest import data_dir, duck, frames_equal, to_pandas
 from velocohort import reports
+from velocohort.operators.growth import STATION_RETENTION_SQL
 
 
 def test_types_add_up_to_the_cohort_rates(spark):
@@ -40,10 +44,15 @@ def test_weeks_equal_a_recount(spark):
     assert found.kept_riders.isna().tolist() == [True] + [False] * (len(found) - 1)
 
 
-def test_stations_and_clean_log(spark):
+@pytest.mark.parametrize("scale", [s for s in ("sf0.001", "odd") if os.path.isdir(data_dir(s))])
+def test_stations_equal_the_reference_sql(spark, scale):
+    folder = data_dir(scale)
+    want = duck(folder).execute(STATION_RETENTION_SQL.replace("{as_of}", "2021-05-30")).fetchdf()
+    frames_equal(to_pandas(reports.station_retention(spark, folder, as_of="2021-05-30")), want)
+
+
+def test_clean_log_keeps_the_last_delivery(spark):
     folder = data_dir("sf0.001")
-    stations = to_pandas(reports.station_retention(spark, folder))
-    assert not stations.duplicated(["station_id", "horizon"]).any() and (stations.retained_riders <= stations.new_riders).all()
     raw = to_pandas(reports.trip_records(spark, folder))
     clean = to_pandas(reports.trip_log_dedupe(spark, folder)).set_index("trip_id")
     assert len(clean) == raw.trip_id.nunique()

@@ -10,10 +10,11 @@ from tests.conftest import frames_equal, to_pandas
 from tests.test_golden import expected_final
 from velocohort.operators import rates
 from velocohort.plans.layout import shared_work_dir
-from velocohort.sources import tables
+from velocohort.sources import files, tables
 from velocohort.sources import trips as trip_src
 from velocohort.sources.schemas import REGISTRY
 from velocohort.streaming import jobs as sj
+from velocohort.streaming import state
 
 
 @pytest.mark.parametrize("compact_every", [0, 1])
@@ -56,3 +57,29 @@ def test_late_trip_moves_a_rider_to_an_earlier_cohort(spark):
     assert cohorts == {"2014-01-30"}
     flags = to_pandas(sj.read_retention(spark, st)).set_index("start_date")
     assert int(flags["retention_1"].max()) == 1
+
+
+def test_a_batch_writes_only_changed_rows_and_old_copies_go(spark):
+    st = sj.StreamTables(shared_work_dir(spark, "stream-changes"), buckets=4)
+    sj.seed_registry(st, tables.empty(spark, REGISTRY))
+    maintain = sj.TripBatchMaintainer(st, ("retention",), compact_every=2)
+    # Made up for the test: a shared account and trips without a rider, once a day for four days.
+    days = [f"2014-03-0{d}" for d in range(1, 5)]
+    for batch, day in enumerate(days):
+        rides = [(who, "Customer", 60, "1", None, "2", f"{day}T08:00:00") for who in ("shared", None)]
+        maintain(golden.records(spark, rides), batch)
+        written = spark.read.parquet(files.join(st.output("retention"), f"batch={batch}"))
+        # The rider returns after 1 and 3 days, which changes one earlier row each time.
+        changed = {day} | ({days[0]} if batch in (1, 3) else set())
+        assert sorted(str(r[0]) for r in written.where("user_id = 'shared'").select("start_date").collect()) == sorted(changed)
+        assert written.where("user_id is null").count() == 1
+    for root in (st.output("retention"), st.span_partials, st.daily_partials):
+        assert state.compacted_versions(spark, root) == [1, 3]
+        assert sorted(files.child_dirs(spark, root)) == ["batch=2", "batch=3"]
+    rows = to_pandas(sj.read_retention(spark, st))
+    assert len(rows) == 8 and rows.retention_1.sum() == 1 and rows.retention_3.sum() == 1
+    # A later run leaves the folders of earlier runs alone.
+    later = sj.TripBatchMaintainer(st, ("retention",), compact_every=1)
+    later(golden.records(spark, [("u9", "Customer", 60, "1", None, "2", "2014-03-09T08:00:00")]), 4)
+    assert state.compacted_versions(spark, st.span_partials) == [1, 3, 4]
+    assert sorted(files.child_dirs(spark, st.span_partials)) == ["batch=2", "batch=3", "batch=4"]

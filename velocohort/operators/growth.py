@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocohort.functions.time import utc_date
+from velocohort.functions.time import TRIPS_CTE_SQL, utc_date
 from velocohort.operators.rates import cohort_status
 from velocohort.operators.retention import rider_day_spans, rider_first_seen
 from velocohort.sources.schemas import HORIZONS, PARTITION_COL, TRIP_RECORD
@@ -29,16 +29,13 @@ def _riders(trips: DataFrame, registry: DataFrame, trait: F.Column) -> DataFrame
     Of several known traits at that instant the first by code point counts; riders
     first seen in the registry have none.
     """
-    spans = rider_day_spans(trips)
-    first_seen = rider_first_seen(registry, spans)
-    timed = trips.where("user_id is not null and start_timestamp is not null")
-    first_trip = timed.groupBy("user_id").agg(
-        F.min(F.struct("start_timestamp", trait.isNull().alias("unknown"), trait.alias("trait"))).alias("trip")
+    trip = F.struct(F.col("start_timestamp").alias("first_seen"), trait.isNull().alias("unknown"), trait.alias("trait"))
+    spans = rider_day_spans(trips, more=[F.min(trip).alias("trip")])
+    listed = registry.where("user_id is not null and first_timestamp is not null").select(
+        "user_id", F.struct(F.col("first_timestamp").alias("first_seen"), F.lit(True).alias("unknown"), F.lit(None).cast("string").alias("trait")).alias("trip")
     )
-    known = first_seen.join(first_trip, "user_id", "left").select(
-        "user_id", F.when(F.col("trip.start_timestamp") == F.col("first_seen"), F.col("trip.trait")).alias("trait")
-    )
-    return cohort_status(spans, first_seen).join(known, "user_id")
+    first = spans.select("user_id", "trip").unionByName(listed).groupBy("user_id").agg(F.min("trip").alias("trip"))
+    return cohort_status(spans.drop("trip"), first.select("user_id", "trip.first_seen", "trip.trait"))
 
 
 def _by_horizon(riders: DataFrame) -> DataFrame:
@@ -125,3 +122,18 @@ def deduplicated(records: DataFrame) -> DataFrame:
     rest = [c for c in TRIP_RECORD.fieldNames() if c not in ("trip_id", "ingested_at", PARTITION_COL)]
     last = F.max(F.struct("ingested_at", *rest, PARTITION_COL)).alias("last")
     return records.groupBy("trip_id").agg(last).select("trip_id", "last.*").select("trip_id", *rest, PARTITION_COL, "ingested_at")
+
+
+# DuckDB: riders by the station of their first ride and the share that came back (views: trips, user_registry, stations).
+STATION_RETENTION_SQL = (
+    "WITH " + TRIPS_CTE_SQL + ", riders AS (SELECT f.user_id, CAST(f.first_seen AS DATE) AS day, "
+    "min(p.start_station_id) AS station_id FROM first_seen f JOIN parsed p ON p.user_id = f.user_id AND p.ts = f.first_seen "
+    "WHERE p.start_station_id IS NOT NULL GROUP BY ALL), due AS (SELECT * FROM riders, (VALUES (1), (3), (7)) v(horizon) "
+    "WHERE day + horizon <= DATE '{as_of}'), counts AS (SELECT station_id, horizon, count(*) AS new_riders, "
+    "count(*) FILTER (WHERE EXISTS (SELECT 1 FROM aged a WHERE a.user_id = due.user_id AND a.age = horizon "
+    "AND a.start_date = day + horizon)) AS retained_riders FROM due GROUP BY ALL), "
+    "names AS (SELECT station_id, name FROM stations QUALIFY row_number() OVER "
+    "(PARTITION BY station_id ORDER BY installed_on DESC NULLS LAST, name NULLS LAST) = 1) "
+    "SELECT station_id, name, horizon, new_riders, retained_riders, retained_riders / new_riders AS retention_rate "
+    "FROM counts LEFT JOIN names USING (station_id)"
+)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocohort.functions.time import TRIPS_CTE_SQL, utc_date
+from velocohort.functions.time import TRIPS_CTE_SQL, age_days, utc_date
 from velocohort.operators.retention import (
     check_horizons,
     rider_day_spans,
@@ -34,9 +34,9 @@ from velocohort.sources.schemas import HORIZONS, PARTITION_COL
 RULES = ("strict", "elapsed", "calendar")
 
 
-def cohort_members(first_seen: DataFrame) -> DataFrame:
-    """(user_id, first_seen, cohort_date) for riders with a first-seen instant."""
-    return first_seen.select("user_id", "first_seen", utc_date("first_seen").alias("cohort_date"))
+def cohort_members(first_seen: DataFrame, *more: str) -> DataFrame:
+    """(user_id, first_seen, cohort_date) for riders with a first-seen instant, and the columns ``more``."""
+    return first_seen.select("user_id", "first_seen", utc_date("first_seen").alias("cohort_date"), *more)
 
 
 def cohort_sizes(trips: DataFrame, registry: DataFrame) -> DataFrame:
@@ -156,17 +156,21 @@ COHORT_COUNTS = T.StructType(
 
 
 def cohort_status(spans: DataFrame, first_seen: DataFrame) -> DataFrame:
-    """Per rider with a first-seen time: cohort_date and a strict 0/1 return per horizon."""
-    members = cohort_members(first_seen)
-    hits = (
-        _exact_age_returns(spans, members, HORIZONS)
-        .groupBy("user_id")
-        .agg(*[F.max(F.when(F.col("horizon") == n, 1).otherwise(0)).alias(f"r{n}") for n in HORIZONS])
-    )
-    out = members.select("user_id", "cohort_date").join(hits, "user_id", "left")
-    return out.select(
-        "user_id", "cohort_date", *[F.coalesce(F.col(f"r{n}"), F.lit(0)).cast("int").alias(f"r{n}") for n in HORIZONS]
-    )
+    """Per rider with a first-seen time: cohort_date and a strict 0/1 return per horizon.
+
+    Further columns of ``first_seen`` are kept. Riders are joined once, and the
+    aggregate after the join needs no further shuffle.
+    """
+    members = cohort_members(first_seen, *[c for c in first_seen.columns if c not in ("user_id", "first_seen")])
+    aged = members.join(spans, "user_id", "left")
+    low, high = age_days("min_t", "first_seen"), age_days("max_t", "first_seen")
+
+    def returned(n: int) -> F.Column:
+        hit = (F.col(PARTITION_COL) == F.date_add("cohort_date", n)) & ((low == n) | (high == n))
+        return F.max(F.when(hit, 1).otherwise(0)).cast("int").alias(f"r{n}")
+
+    kept = [c for c in members.columns if c != "first_seen"]
+    return aged.groupBy(*kept).agg(*[returned(n) for n in HORIZONS])
 
 
 def counts_from_status(status: DataFrame) -> DataFrame:

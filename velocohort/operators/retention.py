@@ -47,13 +47,14 @@ def check_horizons(horizons: Sequence[int], allowed: Sequence[int] = HORIZONS) -
     return hs
 
 
-def rider_day_spans(trips: DataFrame, keep_bucket: bool = False) -> DataFrame:
+def rider_day_spans(trips: DataFrame, keep_bucket: bool = False, more: Sequence[F.Column] = ()) -> DataFrame:
     """(user_id, start_date, min_t, max_t) per rider, filed day and 24-hour start bucket.
 
     Trips without a rider or without a readable time can never produce an
     age, so they are left out here (they still count in summaries).
     ``keep_bucket`` keeps the 24-hour bucket number (``tb``) so spans computed
-    separately (per micro-batch) can later be folded with min/max.
+    separately (per micro-batch) can later be folded with min/max. ``more`` are
+    further aggregates over the trips of each span.
     """
     start = F.col("start_timestamp")
     bucket = floor_div(F.unix_micros(start), DAY_MICROS)
@@ -63,7 +64,7 @@ def rider_day_spans(trips: DataFrame, keep_bucket: bool = False) -> DataFrame:
     spans = (
         trips.where(F.col("user_id").isNotNull())
         .groupBy("user_id", PARTITION_COL, bucket.alias("tb"))
-        .agg(F.min(start).alias("min_t"), F.max(start).alias("max_t"))
+        .agg(F.min(start).alias("min_t"), F.max(start).alias("max_t"), *more)
         .where(F.col("tb").isNotNull())
     )
     return spans if keep_bucket else spans.drop("tb")

@@ -1,7 +1,7 @@
 """File-system checks through Spark's own Hadoop configuration.
 
 Used only for metadata (does a folder exist, which snapshot versions are
-complete); data always moves through DataFrame readers and writers, so any
+complete) and to remove a run's own leftovers; data always moves through DataFrame readers and writers, so any
 URI scheme Spark can open works here too.
 """
 
@@ -69,6 +69,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling run created itself; never pass one that came from elsewhere."""
+    fs, p = _fs_path(spark, folder)
+    fs.delete(p, True)
+
+
 def join(root: str, *parts: str) -> str:
     """Join path parts with ``/`` (works for any URI scheme)."""
     return "/".join([root.rstrip("/"), *parts])

@@ -7,8 +7,9 @@
 
 Late rows are never dropped: there is no watermark, because a trip filed days
 late must still update its day's groups and may lower its rider's first-seen
-time, which revises flags on earlier days. Per-batch work stays proportional to
-the riders in the batch: only their hash buckets of state are read, and only their rows are written.
+time, which revises flags on earlier days. Only the hash buckets of a batch's riders
+are read. Of the retention table, a batch writes the summary rows of its own trips and
+those rows of earlier days whose flags it changes, however long its riders' history is.
 """
 
 from __future__ import annotations
@@ -226,17 +227,17 @@ def _first_seen_of(spark, st, users: DataFrame | None, touched, before: int | No
     return parts.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
 
 
-def _spans_of(spark, st, users: DataFrame | None, touched) -> DataFrame:
-    parts = state.read_partials(spark, st.span_partials, SPAN_PARTIAL, st.fmt, touched)
+def _spans_of(spark, st, users: DataFrame | None, touched, before: int | None = None) -> DataFrame:
+    parts = state.read_partials(spark, st.span_partials, SPAN_PARTIAL, st.fmt, touched, before)
     if users is not None:
         parts = parts.join(users.where(F.col("user_id").isNotNull()), "user_id", "left_semi")
     return fold_spans(parts)
 
 
-def _daily_of(spark, st, keys: DataFrame | None, match: list[str], touched) -> DataFrame:
+def _daily_of(spark, st, groups: DataFrame, touched) -> DataFrame:
+    """The summary rows of ``groups``, folded from all batches."""
     parts = state.read_partials(spark, st.daily_partials, DAILY_PARTIAL, st.fmt, touched)
-    if keys is not None:
-        parts = state.null_safe_match(parts, keys, match, "left_semi")
+    parts = state.null_safe_match(parts, groups, DAILY_KEY, "left_semi")
     n = F.sum("dur_n")
     return (
         parts.groupBy(PARTITION_COL, *KEYS)
@@ -265,26 +266,33 @@ def _fold_daily(df: DataFrame) -> DataFrame:
     )
 
 
-def compact_state(spark: SparkSession, st: StreamTables, upto: int) -> None:
-    """Fold every partial table up to batch ``upto`` so later reads skip the folded batches."""
-    state.compact(spark, st.first_partials, FIRST_PARTIAL, _fold_first, upto, st.fmt)
-    state.compact(spark, st.span_partials, SPAN_PARTIAL, _fold_spans, upto, st.fmt)
-    state.compact(spark, st.daily_partials, DAILY_PARTIAL, _fold_daily, upto, st.fmt)
-    for root, schema, key in (
-        (st.output("registry"), REGISTRY, ["user_id"]),
-        (st.output("daily"), DAILY, DAILY_KEY),
-        (st.output("retention"), RETENTION, ["user_id"]),
-        (st.cohort_status, rate_ops.COHORT_STATUS, ["user_id"]),
+def compact_state(spark: SparkSession, st: StreamTables, upto: int, made: state.Superseded | None = None) -> None:
+    """Fold every table up to batch ``upto`` so later reads skip the folded batches.
+
+    ``made`` knows the folders of this run; those that no reader needs any more are removed.
+    """
+    made = made or state.Superseded()
+    for root, schema, fold in (
+        (st.first_partials, FIRST_PARTIAL, _fold_first),
+        (st.span_partials, SPAN_PARTIAL, _fold_spans),
+        (st.daily_partials, DAILY_PARTIAL, _fold_daily),
+        (st.output("registry"), REGISTRY, partial(state.newest, key=["user_id"])),
+        (st.output("daily"), DAILY, partial(state.newest, key=DAILY_KEY)),
+        (st.output("retention"), RETENTION, partial(state.newest, key=DAILY_KEY)),
+        (st.cohort_status, rate_ops.COHORT_STATUS, partial(state.newest, key=["user_id"])),
     ):
         if files.exists(spark, root):
-            state.compact(spark, root, schema, partial(state.newest, key=key), upto, st.fmt)
+            made.will_compact(spark, root, upto)
+            state.compact(spark, root, schema, fold, upto, st.fmt)
+            made.clear(spark, root)
 
 
 class TripBatchMaintainer:
     """``foreachBatch`` body: write the batch's partials, then the changed rows of the chosen outputs.
 
     Every ``compact_every`` batches the partial tables are folded into a new
-    compacted version, so per-batch reads stay bounded by the live state.
+    compacted version, so per-batch reads stay bounded by the live state, and what
+    this run wrote earlier is removed as soon as no reader needs it.
     """
 
     def __init__(self, st: StreamTables, outputs=OUTPUTS, compact_every: int = 50):
@@ -294,6 +302,11 @@ class TripBatchMaintainer:
         self.st = st
         self.outputs = tuple(outputs)
         self.compact_every = compact_every
+        self.made = state.Superseded()
+
+    def _write(self, rows: DataFrame, root: str, batch_id: int) -> None:
+        self.made.will_write(rows.sparkSession, root, batch_id)
+        state.write_partial(rows, root, batch_id, self.st.buckets, self.st.fmt)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         st, spark = self.st, batch.sparkSession
@@ -306,38 +319,54 @@ class TripBatchMaintainer:
             users = trips.select("user_id").distinct()
             if "registry" in self.outputs:
                 seen = _first_seen_of(spark, st, users, touched).withColumnRenamed("first_seen", "first_timestamp")
-                state.write_partial(seen, st.output("registry"), batch_id, st.buckets, st.fmt)
+                self._write(seen, st.output("registry"), batch_id)
             if "daily" in self.outputs:
                 groups = trips.select(*DAILY_KEY).distinct()
-                daily = _daily_of(spark, st, groups, DAILY_KEY, touched)
-                state.write_partial(daily, st.output("daily"), batch_id, st.buckets, st.fmt)
+                daily = _daily_of(spark, st, groups, touched)
+                self._write(daily, st.output("daily"), batch_id)
             if "retention" in self.outputs:
-                rows = self._retention_rows(spark, users, touched)
-                state.write_partial(rows, st.output("retention"), batch_id, st.buckets, st.fmt)
+                self._write(self._retention_rows(trips, users, touched, batch_id), st.output("retention"), batch_id)
             if "rates" in self.outputs:
                 self._update_rates(spark, trips, users, touched, batch_id)
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                compact_state(spark, st, batch_id)
+                compact_state(spark, st, batch_id, self.made)
         finally:
             trips.unpersist()
 
     def _write_partials(self, trips: DataFrame, batch_id: int) -> None:
         st = self.st
         first = trips.groupBy("user_id").agg(F.min("start_timestamp").alias("first_seen"))
-        state.write_partial(first, st.first_partials, batch_id, st.buckets, st.fmt)
-        state.write_partial(rider_day_spans(trips, keep_bucket=True), st.span_partials, batch_id, st.buckets, st.fmt)
+        self._write(first, st.first_partials, batch_id)
+        self._write(rider_day_spans(trips, keep_bucket=True), st.span_partials, batch_id)
         acc = trips.groupBy(PARTITION_COL, *KEYS).agg(
             F.sum("duration_sec").alias("dur_sum"), F.count("duration_sec").alias("dur_n")
         )
-        state.write_partial(acc, st.daily_partials, batch_id, st.buckets, st.fmt)
+        self._write(acc, st.daily_partials, batch_id)
 
-    def _retention_rows(self, spark, users: DataFrame, touched) -> DataFrame:
-        """Every summary row of the batch's riders, with flags recomputed from their whole history."""
-        st = self.st
-        spans = _spans_of(spark, st, users, touched)
-        aged = span_ages(spans, _known(_first_seen_of(spark, st, users, touched)))
-        daily = _daily_of(spark, st, users, ["user_id"], touched)
-        return attach_flags(daily, flags(returners(aged))).select(*RETENTION.fieldNames())
+    def _flags_of(self, spark, users: DataFrame, touched, before: int | None = None) -> DataFrame:
+        """Every flag of ``users`` that is set, by rider and day; ``before`` leaves later batches out."""
+        first_seen = _known(_first_seen_of(spark, self.st, users, touched, before))
+        return flags(returners(span_ages(_spans_of(spark, self.st, users, touched, before), first_seen)))
+
+    def _retention_rows(self, trips: DataFrame, users: DataFrame, touched, batch_id: int) -> DataFrame:
+        """The summary rows of the batch's own trips, and those of other days whose flags it changed.
+
+        Flags before the batch come from earlier batches only, so a replay finds the same rows.
+        """
+        st, spark = self.st, trips.sparkSession
+        now = self._flags_of(spark, users, touched)
+        was = self._flags_of(spark, users, touched, before=batch_id)
+        both = now.withColumn("sign", F.lit(1)).unionByName(was.withColumn("sign", F.lit(-1)))
+        changes = both.groupBy("user_id", PARTITION_COL).agg(
+            *[F.sum(F.col(f"retention_{n}") * F.col("sign")).alias(f"retention_{n}") for n in HORIZONS]
+        )
+        revised = changes.where(" or ".join(f"retention_{n} != 0" for n in HORIZONS))
+        stored = state.read_partials(spark, st.daily_partials, DAILY_PARTIAL, st.fmt, touched)
+        groups = trips.select(*DAILY_KEY).union(
+            stored.join(revised, ["user_id", PARTITION_COL], "left_semi").select(*DAILY_KEY)
+        )
+        daily = _daily_of(spark, st, groups, touched)
+        return attach_flags(daily, now).select(*RETENTION.fieldNames())
 
     def _update_rates(self, spark, trips: DataFrame, users: DataFrame, touched, batch_id: int) -> None:
         """Refresh cohort status of the riders this batch can change, as rows of this batch.
@@ -375,7 +404,7 @@ class TripBatchMaintainer:
             status = rate_ops.cohort_status(
                 _spans_of(spark, st, riders, touched), changed.select("user_id", "first_seen")
             )
-            state.write_partial(status, st.cohort_status, batch_id, st.buckets, st.fmt)
+            self._write(status, st.cohort_status, batch_id)
         finally:
             changed.unpersist()
 
@@ -418,7 +447,7 @@ def read_daily(spark: SparkSession, st: StreamTables) -> DataFrame:
 
 def read_retention(spark: SparkSession, st: StreamTables) -> DataFrame:
     """The streamed final retention table."""
-    return state.read_table(spark, st.output("retention"), RETENTION, ["user_id"], st.fmt)
+    return state.read_table(spark, st.output("retention"), RETENTION, DAILY_KEY, st.fmt)
 
 
 def read_rates(spark: SparkSession, st: StreamTables) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Partials: each micro-batch writes its own compact aggregates (per rider
 first-seen minimum, rider-day spans, duration sums and counts per daily
-group) under ``ubucket=B/batch=K``. A replayed batch overwrites exactly the
+group) under ``batch=K/ubucket=B``. A replayed batch overwrites exactly the
 same partitions, so nothing is counted twice; readers fold the partials of
 the buckets they need (min/max/sum are associative).
 
@@ -10,6 +10,9 @@ Output tables are stored in the same way: a batch writes only the rows it
 changed, all rows of a key together, and readers take each key's rows from the last
 batch that wrote it. No stored file is ever replaced but by a replay of its own
 batch, so a stop at any point loses nothing.
+
+A run removes what it wrote itself once two later compactions cover it (see
+:class:`Superseded`).
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def bucket_of(user_col: str = "user_id", buckets: int = 64):
 
 
 def write_partial(df: DataFrame, root: str, batch_id: int, buckets: int, fmt: str = "parquet") -> None:
-    """Write one batch's partial rows under ``ubucket=B/batch=K`` (idempotent per batch)."""
+    """Write one batch's partial rows under ``batch=K/ubucket=B`` (idempotent per batch)."""
     (
         rebalanced(
             df.withColumn(BUCKET, bucket_of("user_id", buckets)).withColumn(
@@ -43,7 +46,7 @@ def write_partial(df: DataFrame, root: str, batch_id: int, buckets: int, fmt: st
         )
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, BATCH)
+        .partitionBy(BATCH, BUCKET)
         .format(fmt)
         .save(root)
     )
@@ -119,9 +122,11 @@ def compact(
     """Fold all partials of batches up to ``upto`` into a new complete version ``upto=K``.
 
     ``fold`` aggregates a partial frame (which keeps its bucket column) by the
-    table's key. Nothing is removed: readers simply stop reading the folded
-    batch partials, and rewriting the same version after a replay is harmless.
+    table's key. Nothing is removed here: readers simply stop reading the folded
+    batch partials. After a replay the version exists already and stays as it is.
     """
+    if upto in compacted_versions(spark, root):
+        return
     folded = fold(read_partials(spark, root, schema, fmt, before=upto + 1))
     (
         rebalanced(folded.withColumn(BATCH, F.lit(int(upto)).cast("long")), BUCKET)
@@ -133,6 +138,42 @@ def compact(
     )
 
 
+class Superseded:
+    """Remembers the folders that one run creates, and removes those that no reader needs any more.
+
+    After compaction ``K`` the one before it, ``P``, is still needed: batch ``K`` may be
+    replayed, and running readers may have chosen ``P``. Batches up to ``P`` and compactions
+    older than ``P`` are not. Folders that were there before this run are never removed.
+    """
+
+    def __init__(self) -> None:
+        self.batches: dict[str, dict[int, str]] = {}
+        self.compactions: dict[str, dict[int, str]] = {}
+
+    def _note(self, spark: SparkSession, made: dict, root: str, number: int, path: str) -> None:
+        if not files.exists(spark, path):
+            made.setdefault(root, {})[number] = path
+
+    def will_write(self, spark: SparkSession, root: str, batch_id: int) -> None:
+        """Call before batch ``batch_id`` is written to ``root``."""
+        self._note(spark, self.batches, root, batch_id, files.join(root, f"{BATCH}={batch_id}"))
+
+    def will_compact(self, spark: SparkSession, root: str, upto: int) -> None:
+        """Call before ``root`` is compacted up to ``upto``."""
+        self._note(spark, self.compactions, root, upto, files.join(compacted_root(root), f"upto={upto}"))
+
+    def clear(self, spark: SparkSession, root: str) -> None:
+        """Remove this run's folders of ``root`` that the last two compactions make useless."""
+        versions = compacted_versions(spark, root)
+        if len(versions) < 2:
+            return
+        previous = versions[-2]
+        for made, last in ((self.batches, previous), (self.compactions, previous - 1)):
+            own = made.get(root, {})
+            for number in [n for n in own if n <= last]:
+                files.remove_own(spark, own.pop(number))
+
+
 def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     """Join on ``cols`` where NULL equals NULL (rows of the NULL rider are table rows too)."""
     r = right.select(*[F.col(c).alias(f"__k_{c}") for c in cols]).distinct()
