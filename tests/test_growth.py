@@ -47,8 +47,10 @@ def test_weeks_equal_a_recount(spark):
 @pytest.mark.parametrize("scale", [s for s in ("sf0.001", "odd") if os.path.isdir(data_dir(s))])
 def test_stations_equal_the_reference_sql(spark, scale):
     folder = data_dir(scale)
-    want = duck(folder).execute(STATION_RETENTION_SQL.replace("{as_of}", "2021-05-30")).fetchdf()
-    frames_equal(to_pandas(reports.station_retention(spark, folder, as_of="2021-05-30")), want)
+    con = duck(folder)
+    last = str(con.execute("SELECT max(start_date) FROM trips").fetchone()[0])
+    want = con.execute(STATION_RETENTION_SQL.replace("{as_of}", last)).fetchdf()
+    frames_equal(to_pandas(reports.station_retention(spark, folder)), want)
 
 
 def test_clean_log_keeps_the_last_delivery(spark):
