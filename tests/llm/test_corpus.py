@@ -76,8 +76,11 @@ def test_pieces_equal_the_library_and_sequences_hold_them(spark):
     texts = [*ODD, *(prose(RANDOM.randint(1, 60)) for _ in range(60))]
     docs = frame(spark, texts)
     cut = packing.pieces(docs, packing.read_vocabulary(docs, path), capacity=64, with_ids=True)
-    placed = packing.pack(cut.drop("ids"), capacity=64).collect()
-    library, sequences = Tokenizer.from_file(path), {r.sequence_id: r.ids for r in packing.sequences(cut, packing.pack(cut.drop("ids"), 64)).collect()}
+    packed = common.staged(packing.pack(cut, capacity=64), "packed")
+    placed = packed.collect()
+    library, sequences = Tokenizer.from_file(path), {r.sequence_id: r.ids for r in packing.sequences(packed).collect()}
+    plain = packing.pack(cut.drop("ids"), capacity=64)
+    assert sorted(plain.collect()) == sorted(packed.drop("ids").collect())
     assert sum(map(len, sequences.values())) == sum(r.length for r in placed)
     filled: dict = {}
     for r in placed:
@@ -92,6 +95,21 @@ def test_pieces_equal_the_library_and_sequences_hold_them(spark):
         assert [o for o, _ in spans] == [0, *itertools.accumulate(n for _, n in spans[:-1])] and sum(n for _, n in spans) <= 64
 
 
+def test_hardly_more_sequences_than_first_fit():
+    rng = np.random.default_rng(5)
+    for high in (300, 900, 2048):
+        lengths = rng.integers(1, high + 1, 3000)
+        found, _ = packing.place(lengths, 2048)
+        free: list[int] = []
+        for size in sorted(lengths.tolist(), reverse=True):
+            at = next((i for i, gap in enumerate(free) if gap >= size), None)
+            if at is None:
+                free.append(2048 - size)
+            else:
+                free[at] -= size
+        assert len(set(found.tolist())) <= len(free) * 1.01
+
+
 def test_exact_groups_equal_a_dictionary(spark):
     texts = [None, "", "a b", "a \t\nb", "a b", "A b", "a b", " ", "\n", "b " * 9000, "b\n" * 9000]
     groups: dict = {}
@@ -335,6 +353,19 @@ def test_licenses_in_sentences_and_on_lines_are_united(spark):
     assert found == dict(enumerate(texts.values()))
 
 
+def test_quality_features_are_words_pairs_and_repetitions():
+    text = "The cat, the the Cat 42 !!"
+    words = quality.TOKEN.findall(text)
+    pairs = set(zip(map(str.lower, words), map(str.lower, words[1:]), strict=False))
+    shapes = set(zip(map(quality._shape, words), map(quality._shape, words[1:]), strict=False))
+    slots, values = quality.features(text, quality._Hashes())
+    # One slot each, one for the word repeated at once, and the constant.
+    assert len(slots) == len({w.lower() for w in words}) + len(pairs) + len(shapes) + 2
+    assert abs(float(values[:-1] @ values[:-1]) - 1) < 1e-5 and values[-1] == 1
+    other = set(quality.features("cat the, 42 Cat the !! The", quality._Hashes())[0].tolist())
+    assert set(slots.tolist()) - other  # Word order counts.
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [prose(40) + "." for _ in range(150)]
     bad = [" !! ".join(prose(20).upper().split()) for _ in range(150)]
@@ -400,3 +431,4 @@ def test_pipeline_keeps_the_columns_of_documents(spark):
         docs = common.staged(stage(spark, docs, folder), "stage")
         assert name == "packing" or docs.columns == columns
         assert name == "packing" or rows * 0.7 < docs.count() <= rows
+    assert docs.where("size(ids) != length").isEmpty() and packing.sequences(docs).where("size(ids) > 2048").isEmpty()

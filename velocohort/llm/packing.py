@@ -100,9 +100,14 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(cut: DataFrame, capacity: int = 2048, group: int = 100_000) -> DataFrame:
     """``cut`` (rows as from :func:`pieces`) with the sequence_id and offset of every piece.
 
-    Each group holds about ``group`` pieces. Rows that repeat are placed each on their own.
+    A piece opens a new sequence only when it fits into no open one. Each group holds
+    about ``group`` pieces. Rows that repeat are placed each on their own. Token ids,
+    where ``cut`` has them, stay on shared storage while pieces are placed, and join
+    their place afterwards.
     """
-    cut = staged(cut, "pieces")
+    with_ids = "ids" in cut.columns
+    # Stored with the rows, so that each number stays with its piece.
+    cut = staged(cut.withColumn("row", F.monotonically_increasing_id()) if with_ids else cut, "pieces")
     groups = max(1, -(-cut.count() // group))
 
     def fill(frame: pd.DataFrame) -> pd.DataFrame:
@@ -111,17 +116,15 @@ def pack(cut: DataFrame, capacity: int = 2048, group: int = 100_000) -> DataFram
         frame["sequence_id"] = number * groups + frame["group"]
         return frame.drop(columns="group")
 
-    keyed = cut.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    packed = keyed.groupBy("group").applyInPandas(fill, PIECE + ", offset long, sequence_id long")
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    keyed = cut.drop("ids").withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    packed = keyed.groupBy("group").applyInPandas(fill, PIECE + ", row long" * with_ids + ", offset long, sequence_id long")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    if with_ids:
+        return packed.join(cut.select("row", "ids"), "row").select(*columns, "ids")
+    return packed.select(*columns)
 
 
-def sequences(with_ids: DataFrame, packed: DataFrame) -> DataFrame:
-    """The token ids of every sequence: sequence_id and ids.
-
-    ``with_ids`` are the pieces with their ids, ``packed`` their places. Document
-    ids must not repeat here.
-    """
-    placed = packed.select("doc_id", "piece", "sequence_id", "offset").join(with_ids.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+def sequences(packed: DataFrame) -> DataFrame:
+    """The token ids of every sequence, sequence_id and ids, from packed pieces with their ids."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return placed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p.ids)).alias("ids"))
+    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p.ids)).alias("ids"))

@@ -1,7 +1,7 @@
 """Quality scores: hashed word n-grams and a logistic regression trained online.
 
 A text is cut into words and runs of punctuation. Its features are single words,
-pairs of neighbouring word shapes (capitals, lower case, digits, the punctuation
+pairs of neighbouring words, pairs of neighbouring word shapes (capitals, lower case, digits, the punctuation
 itself) and immediate repetitions, hashed into a fixed number of slots. The model
 is trained one document at a time with follow-the-regularised-leader updates,
 which leave most weights at exactly zero, and a score is a sparse dot product.
@@ -52,10 +52,10 @@ def features(text: str, hashes: dict) -> tuple[np.ndarray, np.ndarray]:
     both = np.fromiter(map(hashes.__getitem__, words), np.int64, len(words))
     word, shape = both >> 31, both & 0x7FFFFFFF
     pairs = (shape[:-1] * 1_000_003 + shape[1:] * 7_919 + 17) & 0x7FFFFFFFFFFF
+    neighbours = word[:-1] * 1_000_033 + word[1:] * 7_927 + 29
     again = np.flatnonzero(word[1:] == word[:-1])
-    slots, counts = np.unique(
-        np.concatenate([word % (SLOTS - 2) + 2, pairs % (SLOTS - 2) + 2, np.ones(len(again), np.int64)]), return_counts=True
-    )
+    hashed = np.concatenate([word, pairs, neighbours]) % (SLOTS - 2) + 2
+    slots, counts = np.unique(np.append(hashed, np.ones(len(again), np.int64)), return_counts=True)
     values = np.log1p(counts)
     values /= max(np.sqrt(values @ values), 1e-9)
     return np.append(slots, 0).astype(np.int32), np.append(values, 1.0).astype(np.float32)
