@@ -34,9 +34,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its place in sequences of 2048 tokens."""
+    """Give every document its token ids and their place in sequences of 2048 tokens.
+
+    ``packing.sequences`` joins the result into one row of ids per sequence.
+    """
     vocabulary = packing.read_vocabulary(docs, reports.vocabulary_path("byte_bpe_50k.json"))
-    return packing.pack(packing.pieces(docs, vocabulary))
+    return packing.pack(packing.pieces(docs, vocabulary, with_ids=True))
 
 
 STAGES = [
