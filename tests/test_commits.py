@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
+import threading
 
 import pytest
 
@@ -117,6 +118,17 @@ def test_a_stop_between_two_stages_loses_nothing(spark, wh, monkeypatch):
     assert [rows(tables.read_all(spark, r, DAILY if r == wh.daily else RETENTION)) for r in roots] == before
 
 
+def test_the_stages_of_a_day_do_not_wait_for_each_other(spark, wh, monkeypatch):
+    all_three, run = threading.Barrier(3), increment.run_stage
+
+    def meeting(*args, **options):
+        all_three.wait(timeout=60)
+        run(*args, **options)
+
+    monkeypatch.setattr(increment, "run_stage", meeting)
+    increment.apply_day(spark, wh, "2014-01-31")
+
+
 def lines(spark, file_name: str, *texts: str):
     return spark.createDataFrame([(DAY, file_name, dt.datetime(2014, 2, 7), t) for t in texts], LINES)
 
