@@ -60,3 +60,16 @@ def test_trips_move_to_the_day_on_which_they_started(spark):
     assert partition_audit(trip_src.scan(log)).where("other_date_rows > 0").isEmpty()
     trip_src.append(golden.records(spark, [("u9", "Customer", 60, "1", None, "2", "2014-02-02T08:00:00")]), wh.trips)
     assert trip_src.read_day(spark, wh.trips, dt.date(2014, 2, 2)).count() == right.where("start_date = '2014-02-02'").count() + 1
+
+
+def test_a_log_in_order_of_arrival_is_filed_without_a_shuffle(spark):
+    root, records = shared_work_dir(spark, "in-order"), golden.records(spark).orderBy("start_date").coalesce(1)
+    trip_src.append(records, root, clustered=True)
+    assert sorted(map(str, trip_src.read_log(spark, root).collect())) == sorted(map(str, records.select(trip_src.TRIP_RECORD.fieldNames()).collect()))
+
+
+def test_a_bootstrap_joins_the_flags_once_for_all_stages(spark, monkeypatch):
+    joined, attach = [], bf.attach_flags
+    monkeypatch.setattr(bf, "attach_flags", lambda *args: joined.append(1) or attach(*args))
+    applied(spark, golden.records(spark))
+    assert len(joined) == 1
