@@ -58,7 +58,8 @@ def refile_trips(spark: SparkSession, wh: Warehouse, seed_registry: DataFrame, n
     moved = log.where(started != F.col(PARTITION_COL))
     pairs = moved.select(F.explode(F.array(PARTITION_COL, started)).alias("day")).distinct()
     days, riders = sorted(r[0] for r in pairs.collect()), _riders(moved)
-    tables.write_days(log.withColumn(PARTITION_COL, started), new_log, wh.fmt, by=wh.partition_col)
+    # Most trips stay in their day's folder, so the log is not shuffled.
+    tables.write_days(log.withColumn(PARTITION_COL, started), new_log, wh.fmt, by=wh.partition_col, clustered=True)
     wh = replace(wh, trip_log=new_log)
     if days:
         touched = trip_log.read_log(spark, new_log, wh.fmt, wh.partition_col).where(F.col(PARTITION_COL).isin(days))
