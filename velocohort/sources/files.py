@@ -37,6 +37,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, p = _fs_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Full path, size and time of the newest file of ``path``, in any store that Spark can open."""
     fs, p = _fs_path(spark, path)
