@@ -83,3 +83,16 @@ def test_a_batch_writes_only_changed_rows_and_old_copies_go(spark):
     later(golden.records(spark, [("u9", "Customer", 60, "1", None, "2", "2014-03-09T08:00:00")]), 4)
     assert state.compacted_versions(spark, st.span_partials) == [1, 3, 4]
     assert sorted(files.child_dirs(spark, st.span_partials)) == ["batch=2", "batch=3", "batch=4"]
+
+
+@pytest.mark.parametrize(
+    ("output", "unread"),
+    [
+        ("registry", ["span_partials", "daily_partials", "cohort_status"]),
+    ],
+)
+def test_a_stream_keeps_only_the_state_that_its_output_reads(spark, output, unread):
+    st = sj.StreamTables(shared_work_dir(spark, "stream-one"), buckets=2)
+    sj.seed_registry(st, tables.empty(spark, REGISTRY), (output,))
+    sj.TripBatchMaintainer(st, (output,))(golden.records(spark), 0)
+    assert not [name for name in unread if files.exists(spark, getattr(st, name))]

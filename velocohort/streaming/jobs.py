@@ -36,10 +36,15 @@ from velocohort.operators.retention import (
 from velocohort.sources import files, landing
 from velocohort.sources import trips as trip_src
 from velocohort.sources.schemas import DAILY, HORIZONS, KEYS, PARTITION_COL, REGISTRY, RETENTION, TRIP_RECORD
+from velocohort.sources.together import together
 from velocohort.streaming import state
 
 DAILY_KEY = [PARTITION_COL, *KEYS]
 OUTPUTS = ("registry", "daily", "retention", "rates")
+#: Outputs that are made from each kind of state; a stream keeps no state that its outputs never read.
+FROM_FIRST_SEEN = {"registry", "retention", "rates"}
+FROM_SPANS = {"retention", "rates"}
+FROM_DAILY = {"daily", "retention"}
 
 FIRST_PARTIAL = T.StructType(
     [T.StructField("user_id", T.StringType()), T.StructField("first_seen", T.TimestampType())]
@@ -206,17 +211,25 @@ def read_line_counts(spark: SparkSession, st: StreamTables) -> DataFrame:
 # --- maintenance ------------------------------------------------------------
 
 
-def seed_registry(st: StreamTables, registry: DataFrame) -> None:
+def seed_registry(st: StreamTables, registry: DataFrame, outputs=OUTPUTS) -> None:
     """Start from an existing registry: its rows become the partial of batch -1 and,
-    folded, the first contents of the registry table (both writes are idempotent)."""
+    folded, the first contents of the registry table (all writes are idempotent).
+
+    ``outputs`` are those that the stream will keep; others are not started.
+    """
     spark = registry.sparkSession
+    if not FROM_FIRST_SEEN & set(outputs):
+        return
     seed = registry.select("user_id", F.col("first_timestamp").alias("first_seen"))
     state.write_partial(seed, st.first_partials, -1, st.buckets, st.fmt)
     folded = _first_seen_of(spark, st, None, None, before=0)
-    named = folded.withColumnRenamed("first_seen", "first_timestamp")
-    state.write_partial(named, st.output("registry"), -1, st.buckets, st.fmt)
-    no_trips = spark.createDataFrame([], SPAN_PARTIAL)
-    state.write_partial(rate_ops.cohort_status(fold_spans(no_trips), _known(folded)), st.cohort_status, -1, st.buckets, st.fmt)
+    if "registry" in outputs:
+        named = folded.withColumnRenamed("first_seen", "first_timestamp")
+        state.write_partial(named, st.output("registry"), -1, st.buckets, st.fmt)
+    if "rates" in outputs:
+        no_trips = spark.createDataFrame([], SPAN_PARTIAL)
+        status = rate_ops.cohort_status(fold_spans(no_trips), _known(folded))
+        state.write_partial(status, st.cohort_status, -1, st.buckets, st.fmt)
 
 
 def _first_seen_of(spark, st, users: DataFrame | None, touched, before: int | None = None) -> DataFrame:
@@ -272,7 +285,13 @@ def compact_state(spark: SparkSession, st: StreamTables, upto: int, made: state.
     ``made`` knows the folders of this run; those that no reader needs any more are removed.
     """
     made = made or state.Superseded()
-    for root, schema, fold in (
+
+    def fold_table(root: str, schema: T.StructType, fold) -> None:
+        made.will_compact(spark, root, upto)
+        state.compact(spark, root, schema, fold, upto, st.fmt)
+        made.clear(spark, root)
+
+    found = (
         (st.first_partials, FIRST_PARTIAL, _fold_first),
         (st.span_partials, SPAN_PARTIAL, _fold_spans),
         (st.daily_partials, DAILY_PARTIAL, _fold_daily),
@@ -280,11 +299,10 @@ def compact_state(spark: SparkSession, st: StreamTables, upto: int, made: state.
         (st.output("daily"), DAILY, partial(state.newest, key=DAILY_KEY)),
         (st.output("retention"), RETENTION, partial(state.newest, key=DAILY_KEY)),
         (st.cohort_status, rate_ops.COHORT_STATUS, partial(state.newest, key=["user_id"])),
-    ):
-        if files.exists(spark, root):
-            made.will_compact(spark, root, upto)
-            state.compact(spark, root, schema, fold, upto, st.fmt)
-            made.clear(spark, root)
+    )
+    for table in found:
+        if files.exists(spark, table[0]):
+            fold_table(*table)
 
 
 class TripBatchMaintainer:
@@ -312,36 +330,45 @@ class TripBatchMaintainer:
         st, spark = self.st, batch.sparkSession
         trips = trip_src.scan(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if trips.isEmpty():
+            touched = state.touched_buckets(trips, st.buckets)
+            if not touched:
                 return
             self._write_partials(trips, batch_id)
-            touched = state.touched_buckets(trips, st.buckets)
             users = trips.select("user_id").distinct()
-            if "registry" in self.outputs:
-                seen = _first_seen_of(spark, st, users, touched).withColumnRenamed("first_seen", "first_timestamp")
-                self._write(seen, st.output("registry"), batch_id)
-            if "daily" in self.outputs:
-                groups = trips.select(*DAILY_KEY).distinct()
-                daily = _daily_of(spark, st, groups, touched)
-                self._write(daily, st.output("daily"), batch_id)
-            if "retention" in self.outputs:
-                self._write(self._retention_rows(trips, users, touched, batch_id), st.output("retention"), batch_id)
-            if "rates" in self.outputs:
-                self._update_rates(spark, trips, users, touched, batch_id)
+            makers = {
+                "registry": lambda: self._update_registry(spark, users, touched, batch_id),
+                "daily": lambda: self._update_daily(spark, trips, touched, batch_id),
+                "retention": lambda: self._write(self._retention_rows(trips, users, touched, batch_id), st.output("retention"), batch_id),
+                "rates": lambda: self._update_rates(spark, trips, users, touched, batch_id),
+            }
+            together(spark, *[make for name, make in makers.items() if name in self.outputs])
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 compact_state(spark, st, batch_id, self.made)
         finally:
             trips.unpersist()
 
     def _write_partials(self, trips: DataFrame, batch_id: int) -> None:
-        st = self.st
-        first = trips.groupBy("user_id").agg(F.min("start_timestamp").alias("first_seen"))
-        self._write(first, st.first_partials, batch_id)
-        self._write(rider_day_spans(trips, keep_bucket=True), st.span_partials, batch_id)
-        acc = trips.groupBy(PARTITION_COL, *KEYS).agg(
-            F.sum("duration_sec").alias("dur_sum"), F.count("duration_sec").alias("dur_n")
-        )
-        self._write(acc, st.daily_partials, batch_id)
+        """The batch's own aggregates, as far as the chosen outputs are made from them."""
+        st, outputs, partials = self.st, set(self.outputs), []
+        if FROM_FIRST_SEEN & outputs:
+            first = trips.groupBy("user_id").agg(F.min("start_timestamp").alias("first_seen"))
+            partials.append((first, st.first_partials))
+        if FROM_SPANS & outputs:
+            partials.append((rider_day_spans(trips, keep_bucket=True), st.span_partials))
+        if FROM_DAILY & outputs:
+            acc = trips.groupBy(PARTITION_COL, *KEYS).agg(
+                F.sum("duration_sec").alias("dur_sum"), F.count("duration_sec").alias("dur_n")
+            )
+            partials.append((acc, st.daily_partials))
+        together(trips.sparkSession, *[partial(self._write, rows, root, batch_id) for rows, root in partials])
+
+    def _update_registry(self, spark, users: DataFrame, touched, batch_id: int) -> None:
+        seen = _first_seen_of(spark, self.st, users, touched).withColumnRenamed("first_seen", "first_timestamp")
+        self._write(seen, self.st.output("registry"), batch_id)
+
+    def _update_daily(self, spark, trips: DataFrame, touched, batch_id: int) -> None:
+        daily = _daily_of(spark, self.st, trips.select(*DAILY_KEY).distinct(), touched)
+        self._write(daily, self.st.output("daily"), batch_id)
 
     def _flags_of(self, spark, users: DataFrame, touched, before: int | None = None) -> DataFrame:
         """Every flag of ``users`` that is set, by rider and day; ``before`` leaves later batches out."""
