@@ -89,6 +89,7 @@ def test_a_batch_writes_only_changed_rows_and_old_copies_go(spark):
     ("output", "unread"),
     [
         ("registry", ["span_partials", "daily_partials", "cohort_status"]),
+        ("daily", ["first_partials", "span_partials", "cohort_status"]),
     ],
 )
 def test_a_stream_keeps_only_the_state_that_its_output_reads(spark, output, unread):
