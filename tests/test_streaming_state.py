@@ -91,6 +91,7 @@ def test_a_batch_writes_only_changed_rows_and_old_copies_go(spark):
         ("registry", ["span_partials", "daily_partials", "cohort_status"]),
         ("daily", ["first_partials", "span_partials", "cohort_status"]),
         ("retention", ["cohort_status"]),
+        ("rates", ["daily_partials"]),
     ],
 )
 def test_a_stream_keeps_only_the_state_that_its_output_reads(spark, output, unread):
