@@ -99,3 +99,16 @@ def test_a_stream_keeps_only_the_state_that_its_output_reads(spark, output, unre
     sj.seed_registry(st, tables.empty(spark, REGISTRY), (output,))
     sj.TripBatchMaintainer(st, (output,))(golden.records(spark), 0)
     assert not [name for name in unread if files.exists(spark, getattr(st, name))]
+
+
+def test_a_batch_reads_only_the_summary_rows_of_its_days(spark, monkeypatch):
+    st, asked, read = sj.StreamTables(shared_work_dir(spark, "stream-days"), buckets=2), [], state.read_partials
+    maintain = sj.TripBatchMaintainer(st, ("daily",))
+    # Made up for the test: a second trip of the same group arrives late, after another day's trips.
+    ride = ("u1", "Customer", 100, "1", None, "2", "2014-03-01T08:00:00")
+    maintain(golden.records(spark, [ride, ("u1", "Customer", 60, "1", None, "2", "2014-03-02T08:00:00")]), 0)
+    monkeypatch.setattr(state, "read_partials", lambda *a, **k: asked.append(read(*a, **k)) or asked[-1])
+    maintain(golden.records(spark, [(*ride[:2], 200, *ride[3:])]), 1)
+    assert {str(r[0]) for r in asked[0].select("start_date").collect()} == {"2014-03-01"}
+    monkeypatch.undo()
+    assert sorted(r[0] for r in sj.read_daily(spark, st).select("avg_duration_sec").collect()) == [60, 150]

@@ -70,15 +70,6 @@ def rider_day_spans(trips: DataFrame, keep_bucket: bool = False, more: Sequence[
     return spans if keep_bucket else spans.drop("tb")
 
 
-def fold_spans(partials: DataFrame) -> DataFrame:
-    """Merge span pieces of the same rider, day and bucket (min of starts, max of ends)."""
-    return (
-        partials.groupBy("user_id", PARTITION_COL, "tb")
-        .agg(F.min("min_t").alias("min_t"), F.max("max_t").alias("max_t"))
-        .drop("tb")
-    )
-
-
 def rider_first_seen(registry: DataFrame, spans: DataFrame) -> DataFrame:
     """(user_id, first_seen) for riders with an id and a known time: registry and trips together."""
     reg = registry.select("user_id", F.col("first_timestamp").alias("first_seen"))

@@ -49,7 +49,8 @@ def day_folder(root: str, day: DateLike, by: str = PARTITION_COL) -> str:
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """Zero rows with the given types (used when a partition or table is missing)."""
-    return spark.createDataFrame([], schema)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(0).select(*columns).limit(0)  # Known to be empty before it runs, so it costs no task.
 
 
 def valid_folders(spark: SparkSession, root: str) -> dict[dt.date, str] | None:

@@ -7,9 +7,13 @@
 
 Late rows are never dropped: there is no watermark, because a trip filed days
 late must still update its day's groups and may lower its rider's first-seen
-time, which revises flags on earlier days. Only the hash buckets of a batch's riders
-are read. Of the retention table, a batch writes the summary rows of its own trips and
-those rows of earlier days whose flags it changes, however long its riders' history is.
+time, which revises flags on earlier days. Of what is stored, a batch reads the hash buckets
+of its riders and the days of its trips. Of the retention table, it writes the summary rows of
+its own trips and those rows of earlier days whose flags it changes.
+
+Flags and rates ask for rides at an age of at most seven days, and a rider's age on a ride
+only grows when an earlier first ride turns up. So rides at a higher age are never stored
+as spans, however long their riders' history is.
 """
 
 from __future__ import annotations
@@ -23,17 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from velocohort.functions.time import utc_date
+from velocohort.functions.time import age_days, utc_date
 from velocohort.operators import rates as rate_ops
 from velocohort.operators.retention import (
     attach_flags,
     flags,
-    fold_spans,
     returners,
     rider_day_spans,
     span_ages,
 )
-from velocohort.sources import files, landing
+from velocohort.sources import files, landing, tables
 from velocohort.sources import trips as trip_src
 from velocohort.sources.schemas import DAILY, HORIZONS, KEYS, PARTITION_COL, REGISTRY, RETENTION, TRIP_RECORD
 from velocohort.sources.together import together
@@ -58,11 +61,8 @@ SPAN_PARTIAL = T.StructType(
         T.StructField("max_t", T.TimestampType()),
     ]
 )
-DAILY_PARTIAL = T.StructType(
-    [T.StructField(PARTITION_COL, T.DateType())]
-    + [T.StructField(k, T.StringType()) for k in KEYS]
-    + [T.StructField("dur_sum", T.DoubleType()), T.StructField("dur_n", T.LongType())]
-)
+#: Summary rows with the sums behind their means, to which later trips are added.
+DAILY_TOTALS = T.StructType([*DAILY.fields, T.StructField("dur_sum", T.DoubleType()), T.StructField("dur_n", T.LongType())])
 SEEN = T.StructType([T.StructField("last_day", T.DateType())])
 RATES = T.StructType(
     [
@@ -96,7 +96,8 @@ class StreamTables:
 
     @property
     def daily_partials(self) -> str:
-        return self._p("state", "daily")
+        """The daily summary table, which is also the state that it is kept up from."""
+        return self._p("daily_summary")
 
     @property
     def seen_days(self) -> str:
@@ -186,7 +187,7 @@ def start_line_parse(lines: DataFrame, st: StreamTables, trigger: dict | None =
 def read_batch_table(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """A batch-keyed table without its batch column."""
     if not files.exists(spark, root):
-        return spark.createDataFrame([], schema)
+        return tables.empty(spark, schema)
     full = T.StructType(schema.fields + [T.StructField(state.BATCH, T.LongType())])
     return spark.read.schema(full).format(fmt).load(root).select(*schema.fieldNames())
 
@@ -222,43 +223,22 @@ def seed_registry(st: StreamTables, registry: DataFrame, outputs=OUTPUTS) -> Non
         return
     seed = registry.select("user_id", F.col("first_timestamp").alias("first_seen"))
     state.write_partial(seed, st.first_partials, -1, st.buckets, st.fmt)
-    folded = _first_seen_of(spark, st, None, None, before=0)
+    folded = _first_seen_of(spark, st, None, before=0)
     if "registry" in outputs:
         named = folded.withColumnRenamed("first_seen", "first_timestamp")
         state.write_partial(named, st.output("registry"), -1, st.buckets, st.fmt)
     if "rates" in outputs:
-        no_trips = spark.createDataFrame([], SPAN_PARTIAL)
-        status = rate_ops.cohort_status(fold_spans(no_trips), _known(folded))
+        no_trips = tables.empty(spark, SPAN_PARTIAL)
+        status = rate_ops.cohort_status(no_trips, _known(folded))
         state.write_partial(status, st.cohort_status, -1, st.buckets, st.fmt)
 
 
-def _first_seen_of(spark, st, users: DataFrame | None, touched, before: int | None = None) -> DataFrame:
-    """Folded first-seen of ``users`` (all riders when None); ``before`` keeps batches below it."""
+def _first_seen_of(spark, st, touched, before: int | None = None) -> DataFrame:
+    """Folded first-seen of the riders in the ``touched`` buckets; ``before`` keeps batches below it."""
     parts = state.read_partials(spark, st.first_partials, FIRST_PARTIAL, st.fmt, touched, before)
-    if users is not None:
-        parts = state.null_safe_match(parts, users, ["user_id"], "left_semi")
     return parts.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
 
 
-def _spans_of(spark, st, users: DataFrame | None, touched, before: int | None = None) -> DataFrame:
-    parts = state.read_partials(spark, st.span_partials, SPAN_PARTIAL, st.fmt, touched, before)
-    if users is not None:
-        parts = parts.join(users.where(F.col("user_id").isNotNull()), "user_id", "left_semi")
-    return fold_spans(parts)
-
-
-def _daily_of(spark, st, groups: DataFrame, touched) -> DataFrame:
-    """The summary rows of ``groups``, folded from all batches."""
-    parts = state.read_partials(spark, st.daily_partials, DAILY_PARTIAL, st.fmt, touched)
-    parts = state.null_safe_match(parts, groups, DAILY_KEY, "left_semi")
-    n = F.sum("dur_n")
-    return (
-        parts.groupBy(PARTITION_COL, *KEYS)
-        .agg(F.when(n > 0, F.sum("dur_sum") / n).alias("avg_duration_sec"))
-        .select(*DAILY.fieldNames())
-    )
-
-
 def _known(first_seen: DataFrame) -> DataFrame:
     return first_seen.where(F.col("user_id").isNotNull() & F.col("first_seen").isNotNull())
 
@@ -273,12 +253,6 @@ def _fold_spans(df: DataFrame) -> DataFrame:
     )
 
 
-def _fold_daily(df: DataFrame) -> DataFrame:
-    return df.groupBy(state.BUCKET, PARTITION_COL, *KEYS).agg(
-        F.sum("dur_sum").alias("dur_sum"), F.sum("dur_n").alias("dur_n")
-    )
-
-
 def compact_state(spark: SparkSession, st: StreamTables, upto: int, made: state.Superseded | None = None) -> None:
     """Fold every table up to batch ``upto`` so later reads skip the folded batches.
 
@@ -286,23 +260,20 @@ def compact_state(spark: SparkSession, st: StreamTables, upto: int, made: state.
     """
     made = made or state.Superseded()
 
-    def fold_table(root: str, schema: T.StructType, fold) -> None:
+    def fold_table(root: str, schema: T.StructType, fold, by: str = state.BUCKET) -> None:
         made.will_compact(spark, root, upto)
-        state.compact(spark, root, schema, fold, upto, st.fmt)
+        state.compact(spark, root, schema, fold, upto, st.fmt, by)
         made.clear(spark, root)
 
     found = (
         (st.first_partials, FIRST_PARTIAL, _fold_first),
         (st.span_partials, SPAN_PARTIAL, _fold_spans),
-        (st.daily_partials, DAILY_PARTIAL, _fold_daily),
+        (st.daily_partials, DAILY_TOTALS, partial(state.newest, key=DAILY_KEY), PARTITION_COL),
         (st.output("registry"), REGISTRY, partial(state.newest, key=["user_id"])),
-        (st.output("daily"), DAILY, partial(state.newest, key=DAILY_KEY)),
-        (st.output("retention"), RETENTION, partial(state.newest, key=DAILY_KEY)),
+        (st.output("retention"), RETENTION, partial(state.newest, key=DAILY_KEY), PARTITION_COL),
         (st.cohort_status, rate_ops.COHORT_STATUS, partial(state.newest, key=["user_id"])),
     )
-    for table in found:
-        if files.exists(spark, table[0]):
-            fold_table(*table)
+    together(spark, *[partial(fold_table, *table) for table in found if files.exists(spark, table[0])])
 
 
 class TripBatchMaintainer:
@@ -326,76 +297,112 @@ class TripBatchMaintainer:
         self.made.will_write(rows.sparkSession, root, batch_id)
         state.write_partial(rows, root, batch_id, self.st.buckets, self.st.fmt)
 
+    def _write_by_day(self, rows: DataFrame, root: str, batch_id: int) -> None:
+        self.made.will_write(rows.sparkSession, root, batch_id)
+        state.write_by_day(rows, root, batch_id, self.st.fmt)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        st, spark = self.st, batch.sparkSession
-        trips = trip_src.scan(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        st, spark, outputs = self.st, batch.sparkSession, set(self.outputs)
+        trips = trip_src.scan(batch)
+        if outputs != {"daily"}:  # The summary alone reads the trips once and needs no parsed time.
+            trips = trips.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = state.touched_buckets(trips, st.buckets)
-            if not touched:
-                return
-            self._write_partials(trips, batch_id)
-            users = trips.select("user_id").distinct()
-            makers = {
-                "registry": lambda: self._update_registry(spark, users, touched, batch_id),
-                "daily": lambda: self._update_daily(spark, trips, touched, batch_id),
-                "retention": lambda: self._write(self._retention_rows(trips, users, touched, batch_id), st.output("retention"), batch_id),
-                "rates": lambda: self._update_rates(spark, trips, users, touched, batch_id),
-            }
-            together(spark, *[make for name, make in makers.items() if name in self.outputs])
+            makers = [partial(self._update_daily, trips, batch_id)] if FROM_DAILY & outputs else []
+            if FROM_FIRST_SEEN & outputs:
+                first = trips.groupBy("user_id").agg(F.min("start_timestamp").alias("first_seen"))
+                makers.append(partial(self._write, first, st.first_partials, batch_id))
+            together(spark, *makers)
+            if FROM_FIRST_SEEN & outputs:
+                self._update_riders(trips, state.batch_buckets(spark, st.first_partials, batch_id), batch_id)
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 compact_state(spark, st, batch_id, self.made)
         finally:
             trips.unpersist()
 
-    def _write_partials(self, trips: DataFrame, batch_id: int) -> None:
-        """The batch's own aggregates, as far as the chosen outputs are made from them."""
-        st, outputs, partials = self.st, set(self.outputs), []
-        if FROM_FIRST_SEEN & outputs:
-            first = trips.groupBy("user_id").agg(F.min("start_timestamp").alias("first_seen"))
-            partials.append((first, st.first_partials))
-        if FROM_SPANS & outputs:
-            partials.append((rider_day_spans(trips, keep_bucket=True), st.span_partials))
-        if FROM_DAILY & outputs:
-            acc = trips.groupBy(PARTITION_COL, *KEYS).agg(
-                F.sum("duration_sec").alias("dur_sum"), F.count("duration_sec").alias("dur_n")
-            )
-            partials.append((acc, st.daily_partials))
-        together(trips.sparkSession, *[partial(self._write, rows, root, batch_id) for rows, root in partials])
+    def _update_daily(self, trips: DataFrame, batch_id: int) -> None:
+        """Add the batch's trips to the summary rows of their groups.
 
-    def _update_registry(self, spark, users: DataFrame, touched, batch_id: int) -> None:
-        seen = _first_seen_of(spark, self.st, users, touched).withColumnRenamed("first_seen", "first_timestamp")
-        self._write(seen, self.st.output("registry"), batch_id)
+        Rows from before the batch come from earlier batches only, so a replay counts nothing twice.
+        """
+        st, spark = self.st, trips.sparkSession
+        days = [r[0] for r in trips.select(PARTITION_COL).distinct().collect()]
+        stored = state.read_partials(spark, st.daily_partials, DAILY_TOTALS, st.fmt, days, batch_id, PARTITION_COL)
+        both = trips.select(*DAILY_KEY, "duration_sec").unionByName(
+            stored.select(*DAILY_KEY, "dur_sum", "dur_n", state.BATCH), allowMissingColumns=True
+        )
+        groups = both.groupBy(*DAILY_KEY).agg(
+            F.max(F.col(state.BATCH).isNull()).alias("rode"),
+            (F.coalesce(F.max_by("dur_sum", state.BATCH), F.lit(0.0)) + F.coalesce(F.sum("duration_sec"), F.lit(0.0))).alias("dur_sum"),
+            (F.coalesce(F.max_by("dur_n", state.BATCH), F.lit(0)) + F.count("duration_sec")).alias("dur_n"),
+        )
+        mean = F.when(F.col("dur_n") > 0, F.col("dur_sum") / F.col("dur_n"))
+        rows = groups.where("rode").withColumn("avg_duration_sec", mean).select(*DAILY_TOTALS.fieldNames())
+        self._write_by_day(rows, st.daily_partials, batch_id)
 
-    def _update_daily(self, spark, trips: DataFrame, touched, batch_id: int) -> None:
-        daily = _daily_of(spark, self.st, trips.select(*DAILY_KEY).distinct(), touched)
-        self._write(daily, self.st.output("daily"), batch_id)
+    def _update_riders(self, trips: DataFrame, touched: list[int], batch_id: int) -> None:
+        """Bring the outputs in line that depend on when the batch's riders were first seen."""
+        st, spark = self.st, trips.sparkSession
+        old = _first_seen_of(spark, st, touched, batch_id).select(F.col("user_id").alias("known"), F.col("first_seen").alias("old_first"))
+        riders = (
+            state.read_batch(spark, st.first_partials, FIRST_PARTIAL, batch_id, st.fmt)
+            .join(old, F.col("user_id").eqNullSafe(F.col("known")), "left")
+            .select("user_id", "old_first", F.least("first_seen", "old_first").alias("first_seen"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        try:
+            if FROM_SPANS & set(self.outputs):
+                aged = rider_day_spans(trips, keep_bucket=True).join(_known(riders), "user_id")
+                young = aged.where(age_days("min_t", "first_seen") <= max(HORIZONS))
+                self._write(young.select(*SPAN_PARTIAL.fieldNames()), st.span_partials, batch_id)
+            makers = {
+                "registry": partial(self._update_registry, riders, batch_id),
+                "retention": partial(self._update_retention, riders, touched, batch_id),
+                "rates": partial(self._update_rates, trips, riders, touched, batch_id),
+            }
+            together(spark, *[make for name, make in makers.items() if name in self.outputs])
+        finally:
+            riders.unpersist()
 
-    def _flags_of(self, spark, users: DataFrame, touched, before: int | None = None) -> DataFrame:
-        """Every flag of ``users`` that is set, by rider and day; ``before`` leaves later batches out."""
-        first_seen = _known(_first_seen_of(spark, self.st, users, touched, before))
-        return flags(returners(span_ages(_spans_of(spark, self.st, users, touched, before), first_seen)))
+    def _update_registry(self, riders: DataFrame, batch_id: int) -> None:
+        seen = riders.select("user_id", F.col("first_seen").alias("first_timestamp"))
+        self._write(seen, self.st.output("registry"), batch_id)
+
+    def _spans(self, spark, touched: list[int], batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The spans stored before the batch, and its own."""
+        st = self.st
+        stored = state.read_partials(spark, st.span_partials, SPAN_PARTIAL, st.fmt, touched, batch_id)
+        return stored, state.read_batch(spark, st.span_partials, SPAN_PARTIAL, batch_id, st.fmt)
 
-    def _retention_rows(self, trips: DataFrame, users: DataFrame, touched, batch_id: int) -> DataFrame:
-        """The summary rows of the batch's own trips, and those of other days whose flags it changed.
+    def _update_retention(self, riders: DataFrame, touched: list[int], batch_id: int) -> None:
+        """Write the summary rows of the batch's own trips, and those of other days whose flags it changed.
 
         Flags before the batch come from earlier batches only, so a replay finds the same rows.
         """
-        st, spark = self.st, trips.sparkSession
-        now = self._flags_of(spark, users, touched)
-        was = self._flags_of(spark, users, touched, before=batch_id)
+        st, spark = self.st, riders.sparkSession
+        stored, own = self._spans(spark, touched, batch_id)
+        now = flags(returners(span_ages(stored.unionByName(own), _known(riders.select("user_id", "first_seen")))))
+        was = flags(returners(span_ages(stored, _known(riders.select("user_id", F.col("old_first").alias("first_seen"))))))
+        names = [f"retention_{n}" for n in HORIZONS]
         both = now.withColumn("sign", F.lit(1)).unionByName(was.withColumn("sign", F.lit(-1)))
-        changes = both.groupBy("user_id", PARTITION_COL).agg(
-            *[F.sum(F.col(f"retention_{n}") * F.col("sign")).alias(f"retention_{n}") for n in HORIZONS]
-        )
-        revised = changes.where(" or ".join(f"retention_{n} != 0" for n in HORIZONS))
-        stored = state.read_partials(spark, st.daily_partials, DAILY_PARTIAL, st.fmt, touched)
-        groups = trips.select(*DAILY_KEY).union(
-            stored.join(revised, ["user_id", PARTITION_COL], "left_semi").select(*DAILY_KEY)
+        changed = F.greatest(*[F.abs(F.sum(F.col(c) * F.col("sign"))) for c in names]) > 0
+        flagged = (
+            both.groupBy("user_id", PARTITION_COL)
+            .agg(*[F.max(F.when(F.col("sign") == 1, F.col(c)).otherwise(0)).alias(c) for c in names], changed.alias("changed"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        daily = _daily_of(spark, st, groups, touched)
-        return attach_flags(daily, now).select(*RETENTION.fieldNames())
+        try:
+            revised = flagged.where("changed").select("user_id", PARTITION_COL)
+            days = [r[0] for r in revised.select(PARTITION_COL).distinct().collect()]
+            former = state.read_partials(spark, st.daily_partials, DAILY, st.fmt, days, batch_id, PARTITION_COL)
+            rows = state.read_batch(spark, st.daily_partials, DAILY, batch_id, st.fmt, PARTITION_COL).unionByName(
+                former.join(revised, ["user_id", PARTITION_COL], "left_semi").select(former.columns)
+            )
+            final = attach_flags(state.newest(rows, DAILY_KEY), flagged).select(*RETENTION.fieldNames())
+            self._write_by_day(final, st.output("retention"), batch_id)
+        finally:
+            flagged.unpersist()
 
-    def _update_rates(self, spark, trips: DataFrame, users: DataFrame, touched, batch_id: int) -> None:
+    def _update_rates(self, trips: DataFrame, riders: DataFrame, touched: list[int], batch_id: int) -> None:
         """Refresh cohort status of the riders this batch can change, as rows of this batch.
 
         A rider's strict status changes only when their first-seen time moves
@@ -404,36 +411,17 @@ class TripBatchMaintainer:
         from partials of earlier batches, so a replayed batch does the same work.
         Counts do not depend on the latest day; the rate is derived when read.
         """
-        st = self.st
+        st, spark = self.st, riders.sparkSession
         seen = trips.agg(F.max(PARTITION_COL).alias("last_day"))
         _write_batch_table(seen, st.seen_days, batch_id, st.fmt)
 
-        new = _known(_first_seen_of(spark, st, users, touched))
-        old = _known(_first_seen_of(spark, st, users, touched, before=batch_id)).withColumnRenamed(
-            "first_seen", "old_first"
-        )
-        rider_days = trips.where(F.col("user_id").isNotNull()).select("user_id", PARTITION_COL).distinct()
+        stored, own = self._spans(spark, touched, batch_id)
         lag = F.datediff(F.col(PARTITION_COL), utc_date("first_seen"))
-        changed = (
-            new.join(old, "user_id", "left")
-            .join(rider_days, "user_id")
-            .where(
-                F.col("old_first").isNull()
-                | (F.col("old_first") != F.col("first_seen"))
-                | lag.isin(list(HORIZONS))
-            )
-            .select("user_id", "first_seen", "old_first")
-            .distinct()
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
-            riders = changed.select("user_id")
-            status = rate_ops.cohort_status(
-                _spans_of(spark, st, riders, touched), changed.select("user_id", "first_seen")
-            )
-            self._write(status, st.cohort_status, batch_id)
-        finally:
-            changed.unpersist()
+        known = _known(riders)
+        back = own.join(known, "user_id").where(lag.isin(list(HORIZONS))).select("user_id").distinct().withColumn("back", F.lit(True))
+        moved = F.col("old_first").isNull() | (F.col("old_first") != F.col("first_seen"))
+        changed = known.join(back, "user_id", "left").where(moved | F.col("back")).select("user_id", "first_seen")
+        self._write(rate_ops.cohort_status(stored.unionByName(own), changed), st.cohort_status, batch_id)
 
 
 def _write_batch_table(df: DataFrame, root: str, batch_id: int, fmt: str) -> None:
@@ -469,12 +457,12 @@ def read_registry(spark: SparkSession, st: StreamTables) -> DataFrame:
 
 def read_daily(spark: SparkSession, st: StreamTables) -> DataFrame:
     """The streamed daily summary table."""
-    return state.read_table(spark, st.output("daily"), DAILY, DAILY_KEY, st.fmt)
+    return state.read_table(spark, st.daily_partials, DAILY, DAILY_KEY, st.fmt, PARTITION_COL)
 
 
 def read_retention(spark: SparkSession, st: StreamTables) -> DataFrame:
     """The streamed final retention table."""
-    return state.read_table(spark, st.output("retention"), RETENTION, DAILY_KEY, st.fmt)
+    return state.read_table(spark, st.output("retention"), RETENTION, DAILY_KEY, st.fmt, PARTITION_COL)
 
 
 def read_rates(spark: SparkSession, st: StreamTables) -> DataFrame:

@@ -1,15 +1,16 @@
 """Batch-keyed partial tables and outputs: the state behind the streaming jobs.
 
 Partials: each micro-batch writes its own compact aggregates (per rider
-first-seen minimum, rider-day spans, duration sums and counts per daily
-group) under ``batch=K/ubucket=B``. A replayed batch overwrites exactly the
-same partitions, so nothing is counted twice; readers fold the partials of
-the buckets they need (min/max/sum are associative).
+first-seen minimum, rider-day spans) under ``batch=K/ubucket=B``. A replayed
+batch overwrites exactly the same partitions, so nothing is counted twice;
+readers fold the partials of the buckets they need (min/max are associative).
 
 Output tables are stored in the same way: a batch writes only the rows it
-changed, all rows of a key together, and readers take each key's rows from the last
+changed, one for each key, and readers take each key's row from the last
 batch that wrote it. No stored file is ever replaced but by a replay of its own
-batch, so a stop at any point loses nothing.
+batch, so a stop at any point loses nothing. Tables of summary rows are divided by
+filed day instead of rider bucket (``batch=K/start_date=D``): a batch brings few days,
+so it reads few of the stored ones.
 
 A run removes what it wrote itself once two later compactions cover it (see
 :class:`Superseded`).
@@ -17,14 +18,13 @@ A run removes what it wrote itself once two later compactions cover it (see
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocohort.sources import files
-from velocohort.sources.tables import rebalanced
+from velocohort.sources.schemas import PARTITION_COL
+from velocohort.sources.tables import empty, rebalanced
 
 BUCKET = "ubucket"
 BATCH = "batch"
@@ -37,25 +37,28 @@ def bucket_of(user_col: str = "user_id", buckets: int = 64):
 
 def write_partial(df: DataFrame, root: str, batch_id: int, buckets: int, fmt: str = "parquet") -> None:
     """Write one batch's partial rows under ``batch=K/ubucket=B`` (idempotent per batch)."""
+    _write(df.withColumn(BUCKET, bucket_of("user_id", buckets)), root, batch_id, BUCKET, fmt)
+
+
+def write_by_day(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one batch's summary rows under ``batch=K/start_date=D`` (idempotent per batch)."""
+    _write(df, root, batch_id, PARTITION_COL, fmt)
+
+
+def _write(df: DataFrame, root: str, batch_id: int, by: str, fmt: str) -> None:
     (
-        rebalanced(
-            df.withColumn(BUCKET, bucket_of("user_id", buckets)).withColumn(
-                BATCH, F.lit(int(batch_id)).cast("long")
-            ),
-            BUCKET,
-        )
+        rebalanced(df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")), by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH, BUCKET)
+        .partitionBy(BATCH, by)
         .format(fmt)
         .save(root)
     )
 
 
-def _full(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        schema.fields + [T.StructField(BUCKET, T.IntegerType()), T.StructField(BATCH, T.LongType())]
-    )
+def _full(schema: T.StructType, by: str) -> T.StructType:
+    bucket = [T.StructField(BUCKET, T.IntegerType())] if by == BUCKET else []
+    return T.StructType([*schema.fields, *bucket, T.StructField(BATCH, T.LongType())])
 
 
 def compacted_root(root: str) -> str:
@@ -78,15 +81,17 @@ def read_partials(
     root: str,
     schema: T.StructType,
     fmt: str = "parquet",
-    touched: list[int] | None = None,
+    touched: list | None = None,
     before: int | None = None,
+    by: str = BUCKET,
 ) -> DataFrame:
-    """Partial rows of every batch (or of batches below ``before``), optionally of some buckets only.
+    """Partial rows of every batch (or of batches below ``before``), optionally of the ``touched`` buckets only.
 
+    ``by`` is the column that divides the table: the bucket or, for summary rows, the day.
     The newest complete compaction that covers only batches in range replaces
     the batch partials it folded; later batches are read as they are.
     """
-    full = _full(schema)
+    full = _full(schema, by)
     bases = [k for k in compacted_versions(spark, root) if before is None or k < before]
     parts = []
     upto = None
@@ -104,13 +109,21 @@ def read_partials(
             df = df.where(F.col(BATCH) < F.lit(int(before)))
         parts.append(df)
     if not parts:
-        return spark.createDataFrame([], full)
+        return empty(spark, full)
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     if touched is not None:
-        out = out.where(F.col(BUCKET).isin(touched))
+        out = out.where(F.col(by).isin(touched))
     return out
 
 
+def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, fmt: str = "parquet", by: str = BUCKET) -> DataFrame:
+    """What one batch wrote to ``root``."""
+    full, path = _full(schema, by), files.join(root, f"{BATCH}={int(batch_id)}")
+    if not files.exists(spark, path):
+        return empty(spark, full)
+    return spark.read.schema(full).format(fmt).option("basePath", root).load(path).select(*full.fieldNames())
+
+
 def compact(
     spark: SparkSession,
     root: str,
@@ -118,21 +131,22 @@ def compact(
     fold,
     upto: int,
     fmt: str = "parquet",
+    by: str = BUCKET,
 ) -> None:
     """Fold all partials of batches up to ``upto`` into a new complete version ``upto=K``.
 
-    ``fold`` aggregates a partial frame (which keeps its bucket column) by the
+    ``fold`` aggregates a partial frame (which keeps its column ``by``) by the
     table's key. Nothing is removed here: readers simply stop reading the folded
     batch partials. After a replay the version exists already and stays as it is.
     """
     if upto in compacted_versions(spark, root):
         return
-    folded = fold(read_partials(spark, root, schema, fmt, before=upto + 1))
+    folded = fold(read_partials(spark, root, schema, fmt, before=upto + 1, by=by))
     (
-        rebalanced(folded.withColumn(BATCH, F.lit(int(upto)).cast("long")), BUCKET)
-        .select(*_full(schema).fieldNames())
+        rebalanced(folded.withColumn(BATCH, F.lit(int(upto)).cast("long")), by)
+        .select(*_full(schema, by).fieldNames())
         .write.mode("overwrite")
-        .partitionBy(BUCKET)
+        .partitionBy(by)
         .format(fmt)
         .save(files.join(compacted_root(root), f"upto={upto}"))
     )
@@ -174,26 +188,21 @@ class Superseded:
                 files.remove_own(spark, own.pop(number))
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    """Join on ``cols`` where NULL equals NULL (rows of the NULL rider are table rows too)."""
-    r = right.select(*[F.col(c).alias(f"__k_{c}") for c in cols]).distinct()
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in cols])
-    out = left.join(r, cond, how)
-    return out if how in ("left_anti", "left_semi") else out.drop(*[f"__k_{c}" for c in cols])
-
-
 def newest(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Of the ``rows`` of an output table, those that the last batch wrote for each ``key`` (NULL equals NULL)."""
-    last = rows.groupBy(*[F.col(c).alias(f"__k_{c}") for c in key]).agg(F.max(BATCH).alias("__last"))
-    match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in key])
-    return rows.join(last, match & (F.col(BATCH) == F.col("__last")), "left_semi")
+    """Of the ``rows`` of an output table, the one that the last batch wrote for each ``key`` (NULL equals NULL)."""
+    rest = [c for c in rows.columns if c not in (*key, BATCH)]
+    return rows.groupBy(*key).agg(*[F.max_by(c, BATCH).alias(c) for c in rest], F.max(BATCH).alias(BATCH))
 
 
-def read_table(spark: SparkSession, root: str, schema: T.StructType, key: list[str], fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, root: str, schema: T.StructType, key: list[str], fmt: str = "parquet", by: str = BUCKET
+) -> DataFrame:
     """An output table as it stands after its last batch."""
-    return newest(read_partials(spark, root, schema, fmt), key).select(*schema.fieldNames())
+    rows = read_partials(spark, root, schema, fmt, by=by).select(*schema.fieldNames(), BATCH)
+    return newest(rows, key).select(*schema.fieldNames())
 
 
-def touched_buckets(batch: DataFrame, buckets: int) -> list[int]:
-    """Buckets of the riders in a batch (at most ``buckets`` values reach the driver)."""
-    return [r[0] for r in batch.select(bucket_of("user_id", buckets).alias("b")).distinct().collect()]
+def batch_buckets(spark: SparkSession, root: str, batch_id: int) -> list[int]:
+    """The rider buckets for which a batch wrote rows to ``root``."""
+    names = files.child_dirs(spark, files.join(root, f"{BATCH}={int(batch_id)}"))
+    return [int(n.removeprefix(f"{BUCKET}=")) for n in names if n.startswith(f"{BUCKET}=")]
