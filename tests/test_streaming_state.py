@@ -112,3 +112,19 @@ def test_a_batch_reads_only_the_summary_rows_of_its_days(spark, monkeypatch):
     assert {str(r[0]) for r in asked[0].select("start_date").collect()} == {"2014-03-01"}
     monkeypatch.undo()
     assert sorted(r[0] for r in sj.read_daily(spark, st).select("avg_duration_sec").collect()) == [60, 150]
+
+
+@pytest.mark.parametrize("output", ["retention"])
+def test_rides_too_late_for_every_flag_are_not_stored_as_spans(spark, output):
+    st = sj.StreamTables(shared_work_dir(spark, "stream-young"), buckets=2)
+    sj.seed_registry(st, tables.empty(spark, REGISTRY), (output,))
+    # Made up for the test: a rider's first ride, a return after seven days and one after eight.
+    days = ["2014-03-01", "2014-03-08", "2014-03-09"]
+    for batch, day in enumerate(days):
+        sj.TripBatchMaintainer(st, (output,))(golden.records(spark, [("u1", "Customer", 60, "1", None, "2", f"{day}T08:00:00")]), batch)
+    stored = state.read_partials(spark, st.span_partials, sj.SPAN_PARTIAL)
+    assert sorted(str(r[0]) for r in stored.select("start_date").collect()) == days[:2]
+    if output == "retention":
+        assert [r[0] for r in sj.read_retention(spark, st).orderBy("start_date").select("retention_7").collect()] == [1, 0, 0]
+    else:
+        assert [r[0] for r in sj.read_rates(spark, st).orderBy("horizon").select("retained_users").collect()] == [0, 0, 1]
