@@ -114,7 +114,7 @@ def test_a_batch_reads_only_the_summary_rows_of_its_days(spark, monkeypatch):
     assert sorted(r[0] for r in sj.read_daily(spark, st).select("avg_duration_sec").collect()) == [60, 150]
 
 
-@pytest.mark.parametrize("output", ["retention"])
+@pytest.mark.parametrize("output", ["retention", "rates"])
 def test_rides_too_late_for_every_flag_are_not_stored_as_spans(spark, output):
     st = sj.StreamTables(shared_work_dir(spark, "stream-young"), buckets=2)
     sj.seed_registry(st, tables.empty(spark, REGISTRY), (output,))
