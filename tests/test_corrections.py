@@ -73,3 +73,10 @@ def test_a_bootstrap_joins_the_flags_once_for_all_stages(spark, monkeypatch):
     monkeypatch.setattr(bf, "attach_flags", lambda *args: joined.append(1) or attach(*args))
     applied(spark, golden.records(spark))
     assert len(joined) == 1
+
+
+def test_the_retention_table_reads_the_trips_once_for_ages_and_once_for_summaries(spark):
+    root = shared_work_dir(spark, "read-twice")
+    trip_src.append(golden.records(spark), root)
+    table = retention_table(trip_src.scan(trip_src.read_log(spark, root)), tables.empty(spark, REGISTRY))
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2

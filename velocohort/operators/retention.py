@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from velocohort.functions.time import (
     AGE_DAYS_SQL,
@@ -93,20 +94,15 @@ def span_ages(spans: DataFrame, first_seen: DataFrame) -> DataFrame:
     )
 
 
-def span_ages_as_of(spans: DataFrame, registry: DataFrame) -> DataFrame:
-    """As :func:`span_ages`, but first-seen is what was known when each day was filed.
+def _span_ages_by_rider(spans: DataFrame, registry: DataFrame, known: WindowSpec) -> DataFrame:
+    """Spans with the ages of both ends; first-seen is the earliest over the registry and the rider's spans in ``known``.
 
-    For a span filed on ``S`` the first-seen time is the earliest over the
-    registry and the rider's trips filed on or before ``S`` (a running
-    minimum over the rider's days), which is what a day-by-day run sees.
+    The spans bring their riders' times along, so the trips behind them are read once.
     """
-    by_day = Window.partitionBy("user_id").orderBy(PARTITION_COL)
-    reg = registry.where(F.col("user_id").isNotNull()).select(
-        "user_id", F.col("first_timestamp").alias("reg_first")
-    )
-    running = spans.withColumn("trip_first", F.min("min_t").over(by_day))
+    reg = registry.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("first_timestamp").alias("reg_first"))
     return (
-        running.join(reg, "user_id", "left")
+        spans.withColumn("trip_first", F.min("min_t").over(known))
+        .join(reg, "user_id", "left")
         .withColumn("first_seen", F.least("trip_first", "reg_first"))
         .select(
             "user_id",
@@ -118,6 +114,21 @@ def span_ages_as_of(spans: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def span_ages_over_all(spans: DataFrame, registry: DataFrame) -> DataFrame:
+    """As :func:`span_ages`, with first-seen over the registry and all ``spans``."""
+    return _span_ages_by_rider(spans, registry, Window.partitionBy("user_id"))
+
+
+def span_ages_as_of(spans: DataFrame, registry: DataFrame) -> DataFrame:
+    """As :func:`span_ages`, but first-seen is what was known when each day was filed.
+
+    For a span filed on ``S`` the first-seen time is the earliest over the
+    registry and the rider's trips filed on or before ``S`` (a running
+    minimum over the rider's days), which is what a day-by-day run sees.
+    """
+    return _span_ages_by_rider(spans, registry, Window.partitionBy("user_id").orderBy(PARTITION_COL))
+
+
 def returners(aged: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """(start_date, user_id, horizon): rides filed on start_date at an age of exactly horizon."""
     hs = check_horizons(horizons, allowed=horizons)
@@ -164,10 +175,7 @@ def retention_table(trips: DataFrame, registry: DataFrame, as_of_filing: bool =
     every trip is filed on its own UTC start date.
     """
     spans = rider_day_spans(trips)
-    if as_of_filing:
-        aged = span_ages_as_of(spans, registry)
-    else:
-        aged = span_ages(spans, rider_first_seen(registry, spans))
+    aged = (span_ages_as_of if as_of_filing else span_ages_over_all)(spans, registry)
     out = attach_flags(daily_summary(trips), flags(returners(aged)))
     return out.select(*RETENTION.fieldNames())
 
@@ -175,7 +183,7 @@ def retention_table(trips: DataFrame, registry: DataFrame, as_of_filing: bool =
 def user_flags(trips: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per (start_date, user_id) the rider was active, with the strict flags."""
     spans = rider_day_spans(trips)
-    aged = span_ages(spans, rider_first_seen(registry, spans))
+    aged = span_ages_over_all(spans, registry)
     rider_days = trips.where(F.col("user_id").isNotNull()).select(PARTITION_COL, "user_id").distinct()
     out = attach_flags(rider_days, flags(returners(aged)))
     return out.select(PARTITION_COL, "user_id", *[FLAG(n) for n in HORIZONS])
