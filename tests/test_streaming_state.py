@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import golden
 from tests.conftest import frames_equal, to_pandas
@@ -128,3 +129,31 @@ def test_rides_too_late_for_every_flag_are_not_stored_as_spans(spark, output):
         assert [r[0] for r in sj.read_retention(spark, st).orderBy("start_date").select("retention_7").collect()] == [1, 0, 0]
     else:
         assert [r[0] for r in sj.read_rates(spark, st).orderBy("horizon").select("retained_users").collect()] == [0, 0, 1]
+
+
+def test_the_files_of_a_batch_do_not_grow_with_its_days(spark):
+    st = sj.StreamTables(shared_work_dir(spark, "stream-files"), buckets=16)
+    sj.seed_registry(st, tables.empty(spark, REGISTRY), ("retention",))
+    # Made up for the test: one batch with a new rider on each of 28 days; the first one returns a day later.
+    rides = [(f"n{d}", "Customer", 60, "1", None, "2", f"2014-03-{d:02d}T08:00:00") for d in range(1, 29)]
+    rides.append(("n1", "Customer", 60, "1", None, "2", "2014-03-02T09:00:00"))
+    sj.TripBatchMaintainer(st, ("retention",))(golden.records(spark, rides), 0)
+    for root in (st.output("retention"), st.daily_partials, st.span_partials):
+        names = files.child_names(spark, files.join(root, "batch=0"))
+        assert len([n for n in names if not n.startswith(("_", "."))]) <= spark.sparkContext.defaultParallelism
+    rows = sj.read_retention(spark, st)
+    assert rows.count() == 29
+    assert [(r.user_id, r.start_date.day) for r in rows.where("retention_1 = 1").collect()] == [("n1", 1)]
+
+
+def test_a_late_trip_without_a_readable_time_gets_the_flags_of_its_day(spark):
+    st = sj.StreamTables(shared_work_dir(spark, "stream-unread"), buckets=2)
+    sj.seed_registry(st, tables.empty(spark, REGISTRY), ("retention",))
+    maintain = sj.TripBatchMaintainer(st, ("retention",))
+    # Made up for the test: a rider returns after a day; a record of the first day on another route arrives late, with no time.
+    ride = ("u1", "Customer", 60, "1", None, "2", "2014-03-01T08:00:00")
+    maintain(golden.records(spark, [ride, (*ride[:6], "2014-03-02T08:00:00")]), 0)
+    late = golden.records(spark, [("u1", "Customer", 60, "5", None, "2", "2014-03-01T09:00:00")])
+    maintain(late.withColumn("start_timestamp", F.lit("unknown")), 1)
+    rows = sj.read_retention(spark, st).where("start_date = '2014-03-01'")
+    assert [r.retention_1 for r in rows.collect()] == [1, 1]

@@ -7,13 +7,14 @@
 
 Late rows are never dropped: there is no watermark, because a trip filed days
 late must still update its day's groups and may lower its rider's first-seen
-time, which revises flags on earlier days. Of what is stored, a batch reads the hash buckets
+time, which revises flags on earlier days. Of what is stored, a batch uses the hash buckets
 of its riders and the days of its trips. Of the retention table, it writes the summary rows of
 its own trips and those rows of earlier days whose flags it changes.
 
 Flags and rates ask for rides at an age of at most seven days, and a rider's age on a ride
 only grows when an earlier first ride turns up. So rides at a higher age are never stored
-as spans, however long their riders' history is.
+as spans, however long their riders' history is. A rider's first ride has age zero, so the
+spans always tell when it was, and no other record of it is kept for flags and rates.
 """
 
 from __future__ import annotations
@@ -236,7 +237,9 @@ def seed_registry(st: StreamTables, registry: DataFrame, outputs=OUTPUTS) -> Non
 def _first_seen_of(spark, st, touched, before: int | None = None) -> DataFrame:
     """Folded first-seen of the riders in the ``touched`` buckets; ``before`` keeps batches below it."""
     parts = state.read_partials(spark, st.first_partials, FIRST_PARTIAL, st.fmt, touched, before)
-    return parts.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
+    spans = state.read_partials(spark, st.span_partials, SPAN_PARTIAL, st.fmt, touched, before)
+    seen = parts.select("user_id", "first_seen").unionByName(spans.select("user_id", F.col("min_t").alias("first_seen")))
+    return seen.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"))
 
 
 def _known(first_seen: DataFrame) -> DataFrame:
@@ -261,6 +264,8 @@ def compact_state(spark: SparkSession, st: StreamTables, upto: int, made: state.
     made = made or state.Superseded()
 
     def fold_table(root: str, schema: T.StructType, fold, by: str = state.BUCKET) -> None:
+        if files.child_dirs(spark, root) == [f"{state.BATCH}=-1"]:
+            return  # Only the registry that the stream started from: there is nothing to fold it with.
         made.will_compact(spark, root, upto)
         state.compact(spark, root, schema, fold, upto, st.fmt, by)
         made.clear(spark, root)
@@ -304,28 +309,50 @@ class TripBatchMaintainer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         st, spark, outputs = self.st, batch.sparkSession, set(self.outputs)
         trips = trip_src.scan(batch)
+        # What is held below is small: Spark may join its partitions, as it does for other results.
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        held = []
         if outputs != {"daily"}:  # The summary alone reads the trips once and needs no parsed time.
-            trips = trips.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(trips.persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            makers = [partial(self._update_daily, trips, batch_id)] if FROM_DAILY & outputs else []
+            bucket = state.bucket_of("user_id", st.buckets)
+            days, touched = trips.agg(F.collect_set(PARTITION_COL), F.collect_set(bucket)).first()
+            makers = [partial(self._update_daily, trips, days, batch_id)] if FROM_DAILY & outputs else []
             if FROM_FIRST_SEEN & outputs:
-                first = trips.groupBy("user_id").agg(F.min("start_timestamp").alias("first_seen"))
-                makers.append(partial(self._write, first, st.first_partials, batch_id))
-            together(spark, *makers)
-            if FROM_FIRST_SEEN & outputs:
-                self._update_riders(trips, state.batch_buckets(spark, st.first_partials, batch_id), batch_id)
+                # What is stored is looked up before anything is written beside it.
+                stored = state.read_partials(spark, st.span_partials, SPAN_PARTIAL, st.fmt, touched, batch_id)
+                riders = self._riders(trips, _first_seen_of(spark, st, touched, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(riders)
+            if FROM_SPANS & outputs:
+                aged = rider_day_spans(trips, keep_bucket=True).join(_known(riders), "user_id")
+                own = aged.where(age_days("min_t", "first_seen") <= max(HORIZONS)).persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(own)
+                makers.append(partial(self._write, own.select(*SPAN_PARTIAL.fieldNames()), st.span_partials, batch_id))
+            if "registry" in outputs:
+                for root, first in ((st.first_partials, "first_seen"), (st.output("registry"), "first_timestamp")):
+                    makers.append(partial(self._write, riders.select("user_id", F.col("first_seen").alias(first)), root, batch_id))
+            if "rates" in outputs:
+                makers.append(partial(self._update_rates, trips, stored, own, batch_id))
+            if "retention" in outputs:
+                flagged = self._changed_flags(stored, own, riders).persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(flagged)
+                revised = flagged.where("changed").select("user_id", PARTITION_COL)
+                makers.append(revised.agg(F.collect_set(PARTITION_COL)).first)
+            made = together(spark, *makers)
+            if "retention" in outputs:
+                self._update_retention(flagged, revised, made[-1][0], batch_id)
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 compact_state(spark, st, batch_id, self.made)
         finally:
-            trips.unpersist()
+            for df in held:
+                df.unpersist()
 
-    def _update_daily(self, trips: DataFrame, batch_id: int) -> None:
-        """Add the batch's trips to the summary rows of their groups.
+    def _update_daily(self, trips: DataFrame, days: list, batch_id: int) -> None:
+        """Add the batch's trips, filed on ``days``, to the summary rows of their groups.
 
         Rows from before the batch come from earlier batches only, so a replay counts nothing twice.
         """
         st, spark = self.st, trips.sparkSession
-        days = [r[0] for r in trips.select(PARTITION_COL).distinct().collect()]
         stored = state.read_partials(spark, st.daily_partials, DAILY_TOTALS, st.fmt, days, batch_id, PARTITION_COL)
         both = trips.select(*DAILY_KEY, "duration_sec").unionByName(
             stored.select(*DAILY_KEY, "dur_sum", "dur_n", state.BATCH), allowMissingColumns=True
@@ -339,70 +366,41 @@ class TripBatchMaintainer:
         rows = groups.where("rode").withColumn("avg_duration_sec", mean).select(*DAILY_TOTALS.fieldNames())
         self._write_by_day(rows, st.daily_partials, batch_id)
 
-    def _update_riders(self, trips: DataFrame, touched: list[int], batch_id: int) -> None:
-        """Bring the outputs in line that depend on when the batch's riders were first seen."""
-        st, spark = self.st, trips.sparkSession
-        old = _first_seen_of(spark, st, touched, batch_id).select(F.col("user_id").alias("known"), F.col("first_seen").alias("old_first"))
-        riders = (
-            state.read_batch(spark, st.first_partials, FIRST_PARTIAL, batch_id, st.fmt)
-            .join(old, F.col("user_id").eqNullSafe(F.col("known")), "left")
-            .select("user_id", "old_first", F.least("first_seen", "old_first").alias("first_seen"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
+    def _riders(self, trips: DataFrame, old: DataFrame) -> DataFrame:
+        """The batch's riders with their first-seen times before the batch (``old_first``) and after it."""
+        own = trips.groupBy("user_id").agg(F.min("start_timestamp").alias("own_first"))
+        known = old.select(F.col("user_id").alias("known"), F.col("first_seen").alias("old_first"))
+        return own.join(known, F.col("user_id").eqNullSafe(F.col("known")), "left").select(
+            "user_id", "old_first", F.least("own_first", "old_first").alias("first_seen")
         )
-        try:
-            if FROM_SPANS & set(self.outputs):
-                aged = rider_day_spans(trips, keep_bucket=True).join(_known(riders), "user_id")
-                young = aged.where(age_days("min_t", "first_seen") <= max(HORIZONS))
-                self._write(young.select(*SPAN_PARTIAL.fieldNames()), st.span_partials, batch_id)
-            makers = {
-                "registry": partial(self._update_registry, riders, batch_id),
-                "retention": partial(self._update_retention, riders, touched, batch_id),
-                "rates": partial(self._update_rates, trips, riders, touched, batch_id),
-            }
-            together(spark, *[make for name, make in makers.items() if name in self.outputs])
-        finally:
-            riders.unpersist()
-
-    def _update_registry(self, riders: DataFrame, batch_id: int) -> None:
-        seen = riders.select("user_id", F.col("first_seen").alias("first_timestamp"))
-        self._write(seen, self.st.output("registry"), batch_id)
 
-    def _spans(self, spark, touched: list[int], batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The spans stored before the batch, and its own."""
-        st = self.st
-        stored = state.read_partials(spark, st.span_partials, SPAN_PARTIAL, st.fmt, touched, batch_id)
-        return stored, state.read_batch(spark, st.span_partials, SPAN_PARTIAL, batch_id, st.fmt)
-
-    def _update_retention(self, riders: DataFrame, touched: list[int], batch_id: int) -> None:
-        """Write the summary rows of the batch's own trips, and those of other days whose flags it changed.
+    def _changed_flags(self, stored: DataFrame, own: DataFrame, riders: DataFrame) -> DataFrame:
+        """Flags of the batch's riders by day, and whether the batch ``changed`` them.
 
         Flags before the batch come from earlier batches only, so a replay finds the same rows.
         """
-        st, spark = self.st, riders.sparkSession
-        stored, own = self._spans(spark, touched, batch_id)
-        now = flags(returners(span_ages(stored.unionByName(own), _known(riders.select("user_id", "first_seen")))))
-        was = flags(returners(span_ages(stored, _known(riders.select("user_id", F.col("old_first").alias("first_seen"))))))
+        spans = stored.select(*SPAN_PARTIAL.fieldNames())
+        every = spans.unionByName(own.select(spans.columns))
+        now = flags(returners(span_ages(every, _known(riders.select("user_id", "first_seen")))))
+        was = flags(returners(span_ages(spans, _known(riders.select("user_id", F.col("old_first").alias("first_seen"))))))
         names = [f"retention_{n}" for n in HORIZONS]
         both = now.withColumn("sign", F.lit(1)).unionByName(was.withColumn("sign", F.lit(-1)))
         changed = F.greatest(*[F.abs(F.sum(F.col(c) * F.col("sign"))) for c in names]) > 0
-        flagged = (
-            both.groupBy("user_id", PARTITION_COL)
-            .agg(*[F.max(F.when(F.col("sign") == 1, F.col(c)).otherwise(0)).alias(c) for c in names], changed.alias("changed"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return both.groupBy("user_id", PARTITION_COL).agg(
+            *[F.max(F.when(F.col("sign") == 1, F.col(c)).otherwise(0)).alias(c) for c in names], changed.alias("changed")
         )
-        try:
-            revised = flagged.where("changed").select("user_id", PARTITION_COL)
-            days = [r[0] for r in revised.select(PARTITION_COL).distinct().collect()]
-            former = state.read_partials(spark, st.daily_partials, DAILY, st.fmt, days, batch_id, PARTITION_COL)
-            rows = state.read_batch(spark, st.daily_partials, DAILY, batch_id, st.fmt, PARTITION_COL).unionByName(
-                former.join(revised, ["user_id", PARTITION_COL], "left_semi").select(former.columns)
-            )
-            final = attach_flags(state.newest(rows, DAILY_KEY), flagged).select(*RETENTION.fieldNames())
-            self._write_by_day(final, st.output("retention"), batch_id)
-        finally:
-            flagged.unpersist()
 
-    def _update_rates(self, trips: DataFrame, riders: DataFrame, touched: list[int], batch_id: int) -> None:
+    def _update_retention(self, flagged: DataFrame, revised: DataFrame, days: list, batch_id: int) -> None:
+        """Write the summary rows of the batch's own trips, and those of the riders' ``revised`` days."""
+        st, spark = self.st, flagged.sparkSession
+        former = state.read_partials(spark, st.daily_partials, DAILY, st.fmt, days, batch_id, PARTITION_COL)
+        rows = state.read_batch(spark, st.daily_partials, DAILY, batch_id, st.fmt, PARTITION_COL).unionByName(
+            former.join(revised, ["user_id", PARTITION_COL], "left_semi").select(former.columns)
+        )
+        final = attach_flags(state.newest(rows, DAILY_KEY), flagged).select(*RETENTION.fieldNames())
+        self._write_by_day(final, st.output("retention"), batch_id)
+
+    def _update_rates(self, trips: DataFrame, stored: DataFrame, own: DataFrame, batch_id: int) -> None:
         """Refresh cohort status of the riders this batch can change, as rows of this batch.
 
         A rider's strict status changes only when their first-seen time moves
@@ -411,17 +409,15 @@ class TripBatchMaintainer:
         from partials of earlier batches, so a replayed batch does the same work.
         Counts do not depend on the latest day; the rate is derived when read.
         """
-        st, spark = self.st, riders.sparkSession
+        st = self.st
         seen = trips.agg(F.max(PARTITION_COL).alias("last_day"))
         _write_batch_table(seen, st.seen_days, batch_id, st.fmt)
 
-        stored, own = self._spans(spark, touched, batch_id)
         lag = F.datediff(F.col(PARTITION_COL), utc_date("first_seen"))
-        known = _known(riders)
-        back = own.join(known, "user_id").where(lag.isin(list(HORIZONS))).select("user_id").distinct().withColumn("back", F.lit(True))
         moved = F.col("old_first").isNull() | (F.col("old_first") != F.col("first_seen"))
-        changed = known.join(back, "user_id", "left").where(moved | F.col("back")).select("user_id", "first_seen")
-        self._write(rate_ops.cohort_status(stored.unionByName(own), changed), st.cohort_status, batch_id)
+        changed = own.where(moved | lag.isin(list(HORIZONS))).select("user_id", "first_seen").distinct()
+        spans = stored.select(*SPAN_PARTIAL.fieldNames()).unionByName(own.select(*SPAN_PARTIAL.fieldNames()))
+        self._write(rate_ops.cohort_status(spans, changed), st.cohort_status, batch_id)
 
 
 def _write_batch_table(df: DataFrame, root: str, batch_id: int, fmt: str) -> None:

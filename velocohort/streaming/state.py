@@ -1,16 +1,18 @@
 """Batch-keyed partial tables and outputs: the state behind the streaming jobs.
 
 Partials: each micro-batch writes its own compact aggregates (per rider
-first-seen minimum, rider-day spans) under ``batch=K/ubucket=B``. A replayed
-batch overwrites exactly the same partitions, so nothing is counted twice;
+first-seen minimum, rider-day spans) under ``batch=K``. A replayed
+batch overwrites exactly the same folder, so nothing is counted twice;
 readers fold the partials of the buckets they need (min/max are associative).
 
 Output tables are stored in the same way: a batch writes only the rows it
 changed, one for each key, and readers take each key's row from the last
 batch that wrote it. No stored file is ever replaced but by a replay of its own
-batch, so a stop at any point loses nothing. Tables of summary rows are divided by
-filed day instead of rider bucket (``batch=K/start_date=D``): a batch brings few days,
-so it reads few of the stored ones.
+batch, so a stop at any point loses nothing.
+
+Files hold their rows in order of rider bucket or, for summary rows, of filed day, so Parquet
+skips those of other buckets and days. A folder for each of them would give every batch as many
+small files as it has days or buckets, which take longer to commit and list than to fill.
 
 A run removes what it wrote itself once two later compactions cover it (see
 :class:`Superseded`).
@@ -36,24 +38,22 @@ def bucket_of(user_col: str = "user_id", buckets: int = 64):
 
 
 def write_partial(df: DataFrame, root: str, batch_id: int, buckets: int, fmt: str = "parquet") -> None:
-    """Write one batch's partial rows under ``batch=K/ubucket=B`` (idempotent per batch)."""
-    _write(df.withColumn(BUCKET, bucket_of("user_id", buckets)), root, batch_id, BUCKET, fmt)
+    """Write one batch's rows of riders to ``batch=K``, in order of rider bucket (idempotent per batch)."""
+    _write(df.withColumn(BUCKET, bucket_of("user_id", buckets)), batch_folder(root, batch_id), BUCKET, fmt)
 
 
 def write_by_day(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one batch's summary rows under ``batch=K/start_date=D`` (idempotent per batch)."""
-    _write(df, root, batch_id, PARTITION_COL, fmt)
+    """Write one batch's summary rows to ``batch=K``, in order of filed day (idempotent per batch)."""
+    _write(df, batch_folder(root, batch_id), PARTITION_COL, fmt)
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    """Where one batch writes its rows of the table ``root``."""
+    return files.join(root, f"{BATCH}={int(batch_id)}")
 
 
-def _write(df: DataFrame, root: str, batch_id: int, by: str, fmt: str) -> None:
-    (
-        rebalanced(df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")), by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH, by)
-        .format(fmt)
-        .save(root)
-    )
+def _write(df: DataFrame, folder: str, by: str, fmt: str) -> None:
+    rebalanced(df, by).sortWithinPartitions(by).write.mode("overwrite").format(fmt).save(folder)
 
 
 def _full(schema: T.StructType, by: str) -> T.StructType:
@@ -87,7 +87,7 @@ def read_partials(
 ) -> DataFrame:
     """Partial rows of every batch (or of batches below ``before``), optionally of the ``touched`` buckets only.
 
-    ``by`` is the column that divides the table: the bucket or, for summary rows, the day.
+    ``by`` is the column that orders the table: the bucket or, for summary rows, the day.
     The newest complete compaction that covers only batches in range replaces
     the batch partials it folded; later batches are read as they are.
     """
@@ -118,7 +118,7 @@ def read_partials(
 
 def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, fmt: str = "parquet", by: str = BUCKET) -> DataFrame:
     """What one batch wrote to ``root``."""
-    full, path = _full(schema, by), files.join(root, f"{BATCH}={int(batch_id)}")
+    full, path = _full(schema, by), batch_folder(root, batch_id)
     if not files.exists(spark, path):
         return empty(spark, full)
     return spark.read.schema(full).format(fmt).option("basePath", root).load(path).select(*full.fieldNames())
@@ -142,14 +142,8 @@ def compact(
     if upto in compacted_versions(spark, root):
         return
     folded = fold(read_partials(spark, root, schema, fmt, before=upto + 1, by=by))
-    (
-        rebalanced(folded.withColumn(BATCH, F.lit(int(upto)).cast("long")), by)
-        .select(*_full(schema, by).fieldNames())
-        .write.mode("overwrite")
-        .partitionBy(by)
-        .format(fmt)
-        .save(files.join(compacted_root(root), f"upto={upto}"))
-    )
+    rows = folded.withColumn(BATCH, F.lit(int(upto)).cast("long")).select(*_full(schema, by).fieldNames())
+    _write(rows, files.join(compacted_root(root), f"upto={upto}"), by, fmt)
 
 
 class Superseded:
@@ -170,7 +164,7 @@ class Superseded:
 
     def will_write(self, spark: SparkSession, root: str, batch_id: int) -> None:
         """Call before batch ``batch_id`` is written to ``root``."""
-        self._note(spark, self.batches, root, batch_id, files.join(root, f"{BATCH}={batch_id}"))
+        self._note(spark, self.batches, root, batch_id, batch_folder(root, batch_id))
 
     def will_compact(self, spark: SparkSession, root: str, upto: int) -> None:
         """Call before ``root`` is compacted up to ``upto``."""
@@ -200,9 +194,3 @@ def read_table(
     """An output table as it stands after its last batch."""
     rows = read_partials(spark, root, schema, fmt, by=by).select(*schema.fieldNames(), BATCH)
     return newest(rows, key).select(*schema.fieldNames())
-
-
-def batch_buckets(spark: SparkSession, root: str, batch_id: int) -> list[int]:
-    """The rider buckets for which a batch wrote rows to ``root``."""
-    names = files.child_dirs(spark, files.join(root, f"{BATCH}={int(batch_id)}"))
-    return [int(n.removeprefix(f"{BUCKET}=")) for n in names if n.startswith(f"{BUCKET}=")]
