@@ -157,3 +157,17 @@ def test_a_late_trip_without_a_readable_time_gets_the_flags_of_its_day(spark):
     maintain(late.withColumn("start_timestamp", F.lit("unknown")), 1)
     rows = sj.read_retention(spark, st).where("start_date = '2014-03-01'")
     assert [r.retention_1 for r in rows.collect()] == [1, 1]
+
+
+def test_rates_need_no_record_of_first_rides_beside_the_spans(spark):
+    st = sj.StreamTables(shared_work_dir(spark, "stream-first"), buckets=2)
+    sj.seed_registry(st, tables.empty(spark, REGISTRY), ("rates",))
+    maintain = sj.TripBatchMaintainer(st, ("rates",))
+    # Made up for the test: a rider's second ride arrives in a later batch than the first.
+    for batch, day in enumerate(["2014-03-01", "2014-03-04"]):
+        maintain(golden.records(spark, [("u1", "Customer", 60, "1", None, "2", f"{day}T08:00:00")]), batch)
+    assert files.child_dirs(spark, st.first_partials) == ["batch=-1"]
+    rates_now = sj.read_rates(spark, st).orderBy("horizon").collect()
+    assert [(str(r.cohort_date), r.retained_users, r.retention_rate) for r in rates_now] == [
+        ("2014-03-01", 0, 0.0), ("2014-03-01", 1, 1.0), ("2014-03-01", 0, None)
+    ]

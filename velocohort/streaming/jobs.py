@@ -332,7 +332,9 @@ class TripBatchMaintainer:
                 for root, first in ((st.first_partials, "first_seen"), (st.output("registry"), "first_timestamp")):
                     makers.append(partial(self._write, riders.select("user_id", F.col("first_seen").alias(first)), root, batch_id))
             if "rates" in outputs:
-                makers.append(partial(self._update_rates, trips, stored, own, batch_id))
+                makers.append(partial(self._update_rates, stored, own, batch_id))
+                last_day = spark.range(1).select(F.lit(max(days, default=None)).cast("date").alias("last_day"))
+                makers.append(partial(_write_batch_table, last_day, st.seen_days, batch_id, st.fmt))
             if "retention" in outputs:
                 flagged = self._changed_flags(stored, own, riders).persist(StorageLevel.MEMORY_AND_DISK)
                 held.append(flagged)
@@ -400,7 +402,7 @@ class TripBatchMaintainer:
         final = attach_flags(state.newest(rows, DAILY_KEY), flagged).select(*RETENTION.fieldNames())
         self._write_by_day(final, st.output("retention"), batch_id)
 
-    def _update_rates(self, trips: DataFrame, stored: DataFrame, own: DataFrame, batch_id: int) -> None:
+    def _update_rates(self, stored: DataFrame, own: DataFrame, batch_id: int) -> None:
         """Refresh cohort status of the riders this batch can change, as rows of this batch.
 
         A rider's strict status changes only when their first-seen time moves
@@ -409,15 +411,11 @@ class TripBatchMaintainer:
         from partials of earlier batches, so a replayed batch does the same work.
         Counts do not depend on the latest day; the rate is derived when read.
         """
-        st = self.st
-        seen = trips.agg(F.max(PARTITION_COL).alias("last_day"))
-        _write_batch_table(seen, st.seen_days, batch_id, st.fmt)
-
         lag = F.datediff(F.col(PARTITION_COL), utc_date("first_seen"))
         moved = F.col("old_first").isNull() | (F.col("old_first") != F.col("first_seen"))
         changed = own.where(moved | lag.isin(list(HORIZONS))).select("user_id", "first_seen").distinct()
         spans = stored.select(*SPAN_PARTIAL.fieldNames()).unionByName(own.select(*SPAN_PARTIAL.fieldNames()))
-        self._write(rate_ops.cohort_status(spans, changed), st.cohort_status, batch_id)
+        self._write(rate_ops.cohort_status(spans, changed), self.st.cohort_status, batch_id)
 
 
 def _write_batch_table(df: DataFrame, root: str, batch_id: int, fmt: str) -> None:
